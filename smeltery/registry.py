@@ -15,6 +15,11 @@ type Query = Callable[[SparkSession, str], DataFrame]
 PACKAGES = (
     "loads",
     "quality",
+    "identity",
+    "incremental",
+    "reports",
+    "streaming",
+    "models",
 )
 
 

@@ -38,13 +38,13 @@ class StoredTable:
         """
         return replace(self, bookkeeping=columns)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
+    def read(self, label: str | None = None) -> DataFrame:
+        """All rows, or those of one write. Later writes do not change the returned DataFrame."""
         version = self._versions.current()
         if version is None:
             return literal_rows(self.spark, [], self._stored_schema)
-        reader = self.spark.read.schema(self._stored_schema)
-        return reader.parquet(version.path, recursiveFileLookup=True)
+        path = (version / label if label else version).path
+        return self.spark.read.schema(self._stored_schema).parquet(path, recursiveFileLookup=True)
 
     def parts(self) -> list[str]:
         """The labels of the writes that make up the table."""
