@@ -16,6 +16,7 @@ from smeltery.operators.relational import union_all
 from smeltery.session import in_parallel
 from smeltery.sources import csv_lines
 from smeltery.sources.csv_files import read_csv_folder, read_csv_paths
+from smeltery.sources.extracts import read_extract, verify_extracts
 from smeltery.storage.scratch import materialize
 from smeltery.storage.warehouse import Warehouse
 
@@ -109,6 +110,17 @@ def load_bronze(
     return delivery.report()
 
 
+def load_typed_extracts(warehouse: Warehouse, data_dir: str) -> None:
+    """Replace the bronze tables with extracts that come as Parquet and so need no parsing."""
+    verify_extracts(warehouse.spark, data_dir)
+
+    def load(table: str) -> None:
+        warehouse.bronze(table).full_refresh(read_extract(warehouse.spark, data_dir, table))
+        log.info("loaded bronze %s", table)
+
+    in_parallel(warehouse.spark, load, ALL_TABLES)
+
+
 def store_quarantine(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Replace `ops.quarantine` with the delivery's bad lines, and return what was stored."""
     return warehouse.store("ops", "quarantine", delivery.quarantine())

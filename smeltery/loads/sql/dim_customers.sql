@@ -5,6 +5,4 @@ SELECT
     cst_lastname AS last_name, cntry AS country, cst_marital_status AS marital_status,
     coalesce(nullif(cst_gndr, 'N/A'), gen, 'n/a') AS gender, bdate AS birthdate,
     cst_create_date AS create_date
-FROM $silver_customers
-LEFT JOIN $silver_demographics AS person ON upper(rtrim(person.cid, ' ')) = upper(rtrim(cst_key, ' '))
-LEFT JOIN $silver_locations AS home ON upper(rtrim(home.cid, ' ')) = upper(rtrim(cst_key, ' '))
+FROM $customer_sources

@@ -30,6 +30,12 @@ def preview_rules(
     return df.select(*keep, *(rule.alias(name) for name, rule in rules.items()))
 
 
+def rule_outcomes(df: DataFrame, inputs: Sequence[str], rule: Column) -> DataFrame:
+    """Each exact combination of a rule's inputs with its result and row_count."""
+    counted = df.groupBy(*inputs).count()
+    return preview_rules(counted, {"result": rule, "row_count": F.col("count")}, keep=inputs)
+
+
 def compare_layers(
     layers: Mapping[str, DataFrame], columns: Sequence[str], predicate: Column
 ) -> DataFrame:

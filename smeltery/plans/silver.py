@@ -37,11 +37,10 @@ def latest_customer_records(feed: DataFrame) -> DataFrame:
 
 def sales_rules() -> dict[str, Column]:
     """The cleansed value of each order-line column that has a rule."""
-    measures = ("sls_sales", "sls_quantity", "sls_price")
     return {
         **{column: int_to_date(column) for column in schemas.SALES_DATES},
-        "sls_sales": rules.repair_sales_amount(*measures),
-        "sls_price": rules.repair_unit_price(*measures),
+        "sls_sales": rules.repair_sales_amount(*schemas.SALES_MEASURES),
+        "sls_price": rules.repair_unit_price(*schemas.SALES_MEASURES),
     }
 
 

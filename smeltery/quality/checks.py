@@ -21,6 +21,7 @@ from smeltery.schemas import (
     PRODUCTS,
     SALES,
     SALES_DATES,
+    SALES_MEASURES,
 )
 
 # The id of each raw CRM table, its text columns that must not be padded, and the earliest
@@ -117,7 +118,7 @@ def date_order(layers: Layers) -> DataFrame:
 
 def measure_consistency(layers: Layers) -> DataFrame:
     """Order lines whose amount, quantity and price still do not fit together after repair."""
-    measures = amount, quantity, price = [*map(F.col, ["sls_sales", "sls_quantity", "sls_price"])]
+    measures = amount, quantity, price = [*map(F.col, SALES_MEASURES)]
     problem = case_when(
         [
             (any_of(measure.isNull() for measure in measures), "missing"),

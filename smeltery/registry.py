@@ -1,7 +1,7 @@
 """All queries by name.
 
-A query is a public function of `(spark, data_dir)` in a package's `queries` module. It runs one
-job over a folder of extracts and returns the outcome as a DataFrame.
+A query is a function of `(spark, data_dir)` that runs one job over a folder of extracts and
+returns the outcome as a DataFrame.
 """
 
 import inspect
@@ -12,25 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 type Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = (
-    "loads",
-    "quality",
-    "identity",
-    "incremental",
-    "reports",
-    "streaming",
-    "models",
+# Every public function that one of these modules defines is a query.
+QUERY_MODULES = (
+    "smeltery.loads.queries",
+    "smeltery.quality.queries",
+    "smeltery.identity.queries",
+    "smeltery.incremental.queries",
+    "smeltery.reports.queries",
+    "smeltery.streaming.queries",
+    "smeltery.models.queries",
+    "smeltery.worksheets.scalars",
+    "smeltery.worksheets.cleansing",
+    "smeltery.worksheets.selection",
+    "smeltery.worksheets.combining",
+    "smeltery.worksheets.inspection",
 )
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query under its function's name, package by package."""
-    modules = [import_module(f"smeltery.{package}.queries") for package in PACKAGES]
+    """Every query under its function's name, module by module."""
     return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
+        name: member
+        for module in QUERY_MODULES
+        for name, member in vars(import_module(module)).items()
+        if inspect.isfunction(member) and member.__module__ == module and not name.startswith("_")
     }

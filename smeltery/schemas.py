@@ -39,6 +39,7 @@ CSV_LINES = "extract_lines"
 
 LOADED_AT = "dwh_create_date"
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
+SALES_MEASURES = ("sls_sales", "sls_quantity", "sls_price")
 
 
 def schema_of(**columns: DataType) -> StructType:
