@@ -6,6 +6,8 @@ garbled throughout, so it is refused whole.
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
+from operator import call
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,26 +69,26 @@ class Delivery:
         tables: Sequence[str] = ALL_TABLES,
         max_errors: int = csv_lines.MAX_BAD_LINES,
     ):
-        self._lines = lines
+        self._lines, self._tables, self._max_errors = lines, tables, max_errors
         self._rejects = materialize(rejected_lines(lines, tables), "rejects")
-        tallies = file_tallies(lines, self._rejects, tables)
-        verdicts = tallies.withColumn("file_refused", F.col("bad_lines") > max_errors)
-        self._files = materialize(verdicts, "files")
+        self._refused = materialize(csv_lines.refused_files(self._rejects, max_errors), "refused")
 
     def accepted_rows(self, table: str) -> DataFrame:
         """The rows for one bronze table: every good line of the files that are not refused."""
-        refused = self._files.where("file_refused")
-        return typed_rows(self._lines, table).join(refused, "file_path", "anti").drop("file_path")
+        rows = typed_rows(self._lines, table)
+        return rows.join(self._refused, "file_path", "left_anti").drop("file_path")
 
     def quarantine(self) -> DataFrame:
         """Every bad line with its place, the reason and whether its file was refused."""
-        return self._rejects.join(self._files.select("file_path", "file_refused"), "file_path")
+        refused = self._refused.withColumn("file_refused", F.lit(True))
+        return self._rejects.join(refused, "file_path", "left").fillna(False, "file_refused")
 
     def report(self) -> DataFrame:
         """Per file, how many data lines it has, how many are bad and how many rows it gives."""
-        good_lines = F.col("data_lines") - F.col("bad_lines")
-        loaded = F.when(F.col("file_refused"), 0).otherwise(good_lines)
-        return self._files.withColumn("loaded_rows", loaded).drop("file_refused")
+        bad_lines = F.col("bad_lines")
+        loaded = F.when(bad_lines > self._max_errors, 0).otherwise(F.col("data_lines") - bad_lines)
+        tallies = file_tallies(self._lines, self._rejects, self._tables)
+        return tallies.withColumn("loaded_rows", loaded)
 
 
 def load_bronze(
@@ -105,8 +107,8 @@ def load_bronze(
         warehouse.bronze(table).full_refresh(delivery.accepted_rows(table))
         log.info("loaded bronze %s", table)
 
-    store_quarantine(warehouse, delivery)
-    in_parallel(warehouse.spark, load, tables)
+    writes = [partial(load, table) for table in tables]
+    in_parallel(warehouse.spark, call, [*writes, partial(store_quarantine, warehouse, delivery)])
     return delivery.report()
 
 

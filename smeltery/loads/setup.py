@@ -1,17 +1,18 @@
 """Creating, reopening and describing the warehouse's tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from smeltery import schemas
-from smeltery.operators.relational import union_all
-from smeltery.schemas import INT, TEXT, schema_of
+from smeltery.operators.relational import row_counts
+from smeltery.schemas import BIGINT, INT, TEXT, schema_of
 from smeltery.session import in_parallel, literal_rows
 from smeltery.storage import catalog
 from smeltery.storage.tables import StoredTable
 from smeltery.storage.warehouse import Warehouse
 
-_COLUMNS = schema_of(layer=TEXT, table_name=TEXT, column_no=INT, column_name=TEXT, data_type=TEXT)
+_COLUMNS = schema_of(
+    layer=TEXT, table_name=TEXT, column_no=INT, column_name=TEXT, data_type=TEXT, row_count=BIGINT
+)
 
 
 def init_warehouse(warehouse: Warehouse, reset: bool = False) -> None:
@@ -46,15 +47,10 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
         for layer in ("bronze", "silver")
         for name in catalog.table_names(spark, warehouse.namespace(layer))
     }
+    sizes = dict(zip(tables, row_counts(list(tables.values())), strict=True))
     columns = [
-        (layer, name, number, column, data_type)
-        for (layer, name), rows in tables.items()
+        (*place, number, column, data_type, sizes[place])
+        for place, rows in tables.items()
         for number, (column, data_type) in enumerate(rows.dtypes, start=1)
     ]
-    row_origins = union_all(
-        rows.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"))
-        for (layer, name), rows in tables.items()
-    )
-    sizes = row_origins.groupBy("layer", "table_name").agg(F.count("*").alias("row_count"))
-    described = literal_rows(spark, columns, _COLUMNS).join(sizes, ["layer", "table_name"], "left")
-    return described.fillna(0, "row_count")
+    return literal_rows(spark, columns, _COLUMNS)

@@ -3,10 +3,12 @@
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from smeltery import schemas
+from smeltery.operators.relational import row_counts
 from smeltery.plans.silver import TRANSFORMS
 from smeltery.schemas import BIGINT, TEXT, TIMESTAMP, schema_of
 from smeltery.session import in_parallel, literal_rows
@@ -38,12 +40,14 @@ def load_silver(
     """
     as_of = as_of or datetime.now()
 
-    def load(table: str) -> tuple:
+    def load(table: str) -> tuple[DataFrame, DataFrame]:
         log.info("loading silver %s", table)
         raw = bronze(table) if bronze else warehouse.bronze(table).read()
-        sizes = raw.count(), load_silver_table(warehouse, table, raw, as_of).count()
-        log.info("loaded silver %s: %d rows in, %d rows stored", table, *sizes)
-        return table, *sizes, as_of
+        stored = load_silver_table(warehouse, table, raw, as_of)
+        log.info("loaded silver %s", table)
+        return raw, stored
 
     loaded = in_parallel(warehouse.spark, load, schemas.SILVER)
-    return literal_rows(warehouse.spark, loaded, _REPORT)
+    sizes = batched(row_counts([rows for pair in loaded for rows in pair]), 2)
+    report = [(table, *pair, as_of) for table, pair in zip(schemas.SILVER, sizes, strict=True)]
+    return literal_rows(warehouse.spark, report, _REPORT)

@@ -93,7 +93,7 @@ def surrogate_key_sql(query: str, order: str, name: str, columns: Sequence[str])
             SELECT /*+ BROADCAST(offsets) */ {listed}, copies, earlier + sum(copies) OVER (
                 PARTITION BY slice ORDER BY {order}, {listed} ROWS UNBOUNDED PRECEDING
             ) AS last_key
-            FROM sliced JOIN offsets USING (slice)
+            FROM sliced LEFT JOIN offsets USING (slice)
         ), runs AS (
             SELECT /*+ REBALANCE(first_key) */ {listed}, last_key,
                 explode(sequence(last_key - copies + 1, last_key, {_COPIES_PER_RUN})) AS first_key
@@ -129,6 +129,8 @@ def _sorted_slices(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame
 
 def _sum_of_earlier_slices(sliced: DataFrame, value: Column) -> Column:
     """The sum of `value` over the slices before a row's own. Collects one number per slice."""
+    if len(sliced.inputFiles()) <= 1:
+        return F.lit(0).cast("bigint")
     sums = dict(sliced.groupBy("_slice").agg(total(value)).collect())
     offsets = accumulate((sums.get(number, 0) for number in range(max(sums, default=0))), initial=0)
     return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_slice]")

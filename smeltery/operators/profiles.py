@@ -1,15 +1,19 @@
 """Profiles and dry runs. They return rows to look at, not violations, and store nothing."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.logic import ColumnOrName
-from smeltery.functions.numbers import or_zero
 from smeltery.functions.text import has_stray_spaces, str_len
 from smeltery.operators.joins import Lookup, inner_join_sources
-from smeltery.operators.relational import comparable, group_count, is_text, labelled
+from smeltery.operators.relational import comparable, group_count, is_text, labelled, union_all
+from smeltery.schemas import BIGINT, BOOLEAN, INT, TEXT, schema_of
+from smeltery.session import literal_rows
+
+_VALUE_COUNTS = schema_of(column_name=TEXT, rows=BIGINT, is_null=BOOLEAN, padded=BIGINT, length=INT)
 
 
 def profile_domain(df: DataFrame, column: str) -> DataFrame:
@@ -61,23 +65,22 @@ def profile_survivorship(
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """A row per column: its rows, nulls, exact distinct values and, for text, padding and length."""
-    statistics = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column)).alias("null_count"),
-            *_text_statistics(df, column),
+    by_type = defaultdict(list)
+    for column, data_type in df.dtypes:
+        by_type[data_type].append(column)
+    # One entry that counts nothing keeps each column in the profile of an empty table.
+    blanks = [(column, 0, True, 0 if is_text(df, column) else None, None) for column in df.columns]
+    values = [_value_counts(df, columns) for columns in by_type.values()]
+    return (
+        union_all([*values, literal_rows(df.sparkSession, blanks, _VALUE_COUNTS)])
+        .groupBy("column_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(F.col("is_null"), F.col("rows"))).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+            F.sum("padded").alias("padded_count"),
+            F.max("length").alias("max_length"),
         )
-        for column in df.columns
-    ]
-    simple = df.agg(F.array(*statistics).alias("columns")).select(F.inline("columns"))
-    return simple.join(_distinct_counts(df), "column_name", "left").select(
-        "column_name",
-        "row_count",
-        "null_count",
-        or_zero("distinct_count").alias("distinct_count"),
-        "padded_count",
-        "max_length",
     )
 
 
@@ -114,16 +117,16 @@ def _paired_values(df: DataFrame, other: Lookup, theirs: str) -> DataFrame:
     return inner_join_sources(df, [other._replace(rows=values)])
 
 
-def _text_statistics(df: DataFrame, column: str) -> list[Column]:
-    padded, longest = F.lit(None).cast("bigint"), F.lit(None).cast("int")
-    if is_text(df, column):
-        padded, longest = F.count_if(has_stray_spaces(column, "both")), F.max(str_len(column))
-    return [padded.alias("padded_count"), longest.alias("max_length")]
-
-
-def _distinct_counts(df: DataFrame) -> DataFrame:
-    """The distinct non-null values of every column, from one scan and one shuffle of the values."""
-    values = df.select(*(comparable(df, column).alias(column) for column in df.columns))
-    distinct = values.groupingSets([[column] for column in df.columns], *df.columns).count()
-    owner = F.coalesce(*(F.when(F.col(column).isNotNull(), column) for column in df.columns))
-    return distinct.groupBy(owner.alias("column_name")).agg(F.count("*").alias("distinct_count"))
+def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row per distinct value of each column. Columns of one type share a scan and a shuffle."""
+    cells = df.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+    padded, length = F.lit(None), F.lit(None)
+    if is_text(cells, "value"):
+        padded, length = F.count_if(has_stray_spaces("value", "both")), F.max(str_len("value"))
+    return (
+        cells.groupBy("position", comparable(cells, "value").alias("key"))
+        .agg(F.count("*").alias("rows"), padded.alias("padded"), length.alias("length"))
+        .withColumn("column_name", F.get(F.lit(list(columns)), "position"))
+        .withColumn("is_null", F.isnull("key"))
+        .select(*_VALUE_COUNTS.names)
+    )

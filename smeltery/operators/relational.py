@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from smeltery.functions.logic import ColumnOrName, as_column
 from smeltery.functions.text import match_key
 
 
@@ -30,11 +31,30 @@ def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def row_counts(frames: Sequence[DataFrame]) -> list[int]:
+    """The number of rows of each DataFrame, all counted in one job."""
+    origins = union_all(rows.select(F.lit(n).alias("origin")) for n, rows in enumerate(frames))
+    counts = dict(origins.groupBy("origin").count().collect())
+    return [counts.get(origin, 0) for origin in range(len(frames))]
+
+
 def project_rename(df: DataFrame, columns: Mapping[str, str], keep: Iterable[str] = ()) -> DataFrame:
     """Select `columns`, which maps each new name to a column or SQL expression, and then `keep`."""
     return df.selectExpr(*(f"{source} AS {name}" for name, source in columns.items()), *keep)
 
 
+def computed_once(df: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:
+    """Add or replace columns in such a way that later filters reuse their values.
+
+    Spark moves a filter below a projection by copying the projected expressions into it, once for
+    every mention. That multiplies costly work and can outgrow what the JVM will compile. Filters
+    cannot move below a generator, so the values are passed through one.
+    """
+    values = F.struct(*(as_column(value).alias(name) for name, value in columns.items()))
+    generated = df.withColumn("_values", F.explode(F.array(values)))
+    return generated.withColumns({name: F.col("_values")[name] for name in columns}).drop("_values")
+
+
 def group_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row_count of each key. Nulls form a group, and text shows its smallest spelling."""
     # Counting exact spellings first keeps the pass over all rows in a hash aggregate.

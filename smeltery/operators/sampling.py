@@ -1,49 +1,68 @@
 """Random samples that depend on the rows and a seed, not on how the rows are stored."""
 
-from pyspark.sql import Column, DataFrame, Window
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
+from random import Random
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_UNIT = 1 << 53
+from smeltery.operators.skew import shuffle_partitions
+from smeltery.schemas import BIGINT, INT, schema_of
+from smeltery.session import literal_rows
+
+_MIN_BUCKETS = 4096
 
 
 def sample_per_stratum(df: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
-    """Draw `size` rows from each stratum, or all of a smaller one, each with the same chance.
+    """Draw `size` rows from each of a few strata, or all of a smaller one, with equal chances.
 
-    Adds sample_no, from 1 in order of the draw, and stratum_rows, the size of the stratum.
+    Adds sample_no, from 1 in order of the draw, and stratum_rows, the size of the stratum. Rows
+    with a null stratum are not drawn.
 
-    Every row waits an exponentially distributed time, and the first to finish are drawn. The
-    times come from hashes of the row, so copies are counted and raced together: while m of them
-    still wait, the next one finishes after a fresh waiting time divided by m.
+    Sorting by hash bucket and then by value gives each row a position in its stratum. One scan
+    counts the buckets, positions are drawn against those counts, and a second scan sorts only the
+    buckets that were hit. The counts and the draws are bounded by the strata, not by the rows.
     """
-    others = [column for column in df.columns if column != stratum]
-    copies, copy = F.col("_copies"), F.col("_copy")
-    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    # Hashes skip nulls, so without the flags (1, null) and (null, 1) would share their luck.
-    identity = [*df.columns, *(F.isnull(column) for column in df.columns)]
-    rows = counted.withColumn("_hash", F.xxhash64(F.lit(seed), *identity))
-
-    leaders = _first_finishers(rows, stratum, _wait(F.lit(0)) / copies, others, size)
-    entrants = leaders.withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)).cast("int") - 1))
-    )
-    same_row = Window.partitionBy(*df.columns).orderBy(copy)
-    finish = F.sum(_wait(copy) / (copies - copy)).over(same_row)
-    drawn = _first_finishers(entrants, stratum, finish, others, size)
-
-    sizes = df.groupBy(F.col(stratum).alias("_stratum")).agg(F.count("*").alias("stratum_rows"))
-    sized = drawn.join(sizes, F.col(stratum).eqNullSafe(F.col("_stratum")))
-    return sized.select(stratum, "sample_no", "stratum_rows", *others)
+    spark = df.sparkSession
+    bucket_count = max(_MIN_BUCKETS, 2 * shuffle_partitions(spark))
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(bucket_count))
+    rows, place = df.dropna(subset=stratum).withColumn("_bucket", bucket), [stratum, "_bucket"]
 
+    sizes = defaultdict(dict)
+    for name, number, count in rows.groupBy(*place).count().collect():
+        sizes[name][number] = count
+    draws = literal_rows(
+        spark,
+        [(name, *draw) for name in sizes for draw in _draw(sizes[name], size, f"{seed}/{name}")],
+        schema_of(
+            **{stratum: df.schema[stratum].dataType},
+            _bucket=BIGINT,
+            _offset=BIGINT,
+            sample_no=INT,
+            stratum_rows=BIGINT,
+        ),
+    )
 
-def _wait(copy: Column) -> Column:
-    uniform = (F.pmod(F.xxhash64("_hash", copy), F.lit(_UNIT)) + 1) / _UNIT
-    return -F.log(uniform)
+    others = [column for column in df.columns if column != stratum]
+    copies, end, offset = F.col("_copies"), F.col("_end"), F.col("_offset")
+    return (
+        rows.join(F.broadcast(draws), place, "left_semi")
+        .groupBy(*place, *others)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_end", F.sum(copies).over(Window.partitionBy(*place).orderBy(*others)))
+        .join(F.broadcast(draws), place)
+        .where((end - copies <= offset) & (offset < end))
+        .select(stratum, "sample_no", "stratum_rows", *others)
+    )
 
 
-def _first_finishers(
-    rows: DataFrame, stratum: str, finish: Column, tie_breakers: list[str], size: int
-) -> DataFrame:
-    """Spark applies this limit in every task before the shuffle, so no stratum is gathered whole."""
-    race = Window.partitionBy(stratum).orderBy("_finish", *tie_breakers)
-    placed = rows.withColumn("_finish", finish).withColumn("sample_no", F.row_number().over(race))
-    return placed.where(F.col("sample_no") <= size)
+def _draw(bucket_sizes: Mapping[int, int], size: int, seed: str) -> Iterator[tuple]:
+    """Distinct random positions as (bucket, offset in it, number of the draw, rows in all)."""
+    buckets = sorted(bucket_sizes)
+    *starts, rows = accumulate((bucket_sizes[bucket] for bucket in buckets), initial=0)
+    for number, position in enumerate(Random(seed).sample(range(rows), min(size, rows)), start=1):
+        index = bisect_right(starts, position) - 1
+        yield buckets[index], position - starts[index], number, rows

@@ -10,7 +10,7 @@ from smeltery.functions.logic import any_of, case_when, is_true
 from smeltery.functions.text import match_key
 from smeltery.operators import checks
 from smeltery.operators.joins import Lookup
-from smeltery.operators.relational import labelled
+from smeltery.operators.relational import computed_once, labelled
 from smeltery.plans.gold import DIM_PRODUCTS, DIMENSIONS
 from smeltery.plans.layers import Layers
 from smeltery.schemas import (
@@ -106,7 +106,8 @@ def foreign_keys(layers: Layers) -> DataFrame:
 def date_order(layers: Layers) -> DataFrame:
     """Order lines that were shipped or due before they were ordered."""
     ordered, shipped, due = map(F.col, SALES_DATES)
-    flagged = layers.silver(SALES).select(
+    lines = computed_once(layers.silver(SALES), {column: column for column in SALES_DATES})
+    flagged = lines.select(
         "sls_ord_num",
         "sls_prd_key",
         *SALES_DATES,

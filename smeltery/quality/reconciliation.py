@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import int_to_date, month_start
 from smeltery.functions.numbers import total
+from smeltery.functions.rules import repair_sales_amount
 from smeltery.operators.profiles import compare_layers, rule_impact
 from smeltery.operators.relational import labelled
 from smeltery.plans import silver
 from smeltery.plans.layers import Layers
-from smeltery.schemas import DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from smeltery.schemas import DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_MEASURES
 
 
 def multi_unit_lines(layers: Layers) -> DataFrame:
@@ -40,13 +41,11 @@ def monthly_totals(layers: Layers) -> DataFrame:
     orphan_amount is the part of gold that a report by customer or product cannot attribute.
     """
     is_orphan = F.col("product_key").isNull() | F.col("customer_key").isNull()
-    bronze = layers.bronze(SALES).select(
+    lines = layers.bronze(SALES).select(
         int_to_date("sls_order_dt").alias("order_date"),
         F.lit(1).alias("line_count"),
         F.col("sls_sales").alias("bronze_amount"),
-    )
-    cleansed = layers.silver(SALES).select(
-        F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("silver_amount")
+        repair_sales_amount(*SALES_MEASURES).alias("silver_amount"),
     )
     gold = layers.star.fact.select(
         "order_date",
@@ -54,7 +53,7 @@ def monthly_totals(layers: Layers) -> DataFrame:
         F.col("sales_amount").alias("gold_amount"),
         F.when(is_orphan, F.col("sales_amount")).alias("orphan_amount"),
     )
-    entries = bronze.unionByName(cleansed, True).unionByName(gold, True)
+    entries = lines.unionByName(gold, allowMissingColumns=True)
     return entries.groupBy(month_start("order_date").alias("order_month")).agg(
         *(total(measure).alias(measure) for measure in entries.columns[1:])
     )

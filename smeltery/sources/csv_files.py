@@ -62,17 +62,17 @@ def _numbered(lines: DataFrame, file_path: Column) -> DataFrame:
     A split's first line number is the count of lines in the splits before it. The lines are
     stored first, because a second scan might cut the files into other splits.
     """
-    lines = materialize(lines, "csv-lines")
-    split = [name for name in lines.columns if name not in ("read_id", "line_text")]
-    earlier_lines = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    split = ["file_path", "split_start"]
+    located = lines.withColumn("file_path", file_path).select(*split, "read_id", "line_text")
+    stored = materialize(located, "csv-lines")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     splits = (
-        lines.groupBy(*split)
+        stored.groupBy(*split)
         .agg(F.min("read_id").alias("first_id"), F.count("*").alias("lines"))
-        .withColumn("file_path", file_path)
-        .withColumn("first_no", earlier_lines - F.col("lines") + 1)
+        .withColumn("first_no", lines_so_far - F.col("lines") + 1)
     )
     line_no = F.col("first_no") + F.col("read_id") - F.col("first_id")
-    numbered = lines.join(materialize(splits, "csv-splits"), split)
+    numbered = stored.join(materialize(splits, "csv-splits"), split)
     return numbered.select("file_path", line_no.alias("line_no"), "line_text")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from smeltery.functions.logic import case_when
+from smeltery.operators.relational import computed_once
 from smeltery.schemas import BIGINT, DATE, INT, MAX_TEXT_LENGTH, TEXT, TIMESTAMP
 
 MAX_BAD_LINES = 10
@@ -19,6 +20,19 @@ _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _FORMS = {INT: _INTEGER, BIGINT: _INTEGER, DATE: _DAY, TIMESTAMP: f"{_DAY}( {_TIME})?"}
 
+# Fields that are good without a doubt: numbers too short to overflow, and days that exist in every
+# year. Nearly all lines consist of these, and one match then saves testing each field.
+_SAFE_DAY = (
+    "[1-9][0-9]{3}-(?!02-29|02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+)
+_SAFE_FORMS = {
+    TEXT: f"[^,]{{0,{MAX_TEXT_LENGTH}}}+",
+    INT: "[0-9]{0,9}+",
+    BIGINT: "[0-9]{0,18}+",
+    DATE: f"(?:{_SAFE_DAY})?",
+    TIMESTAMP: f"(?:{_SAFE_DAY}(?: {_TIME})?)?",
+}
+
 
 def target_table() -> Column:
     """The table a line is meant for: the text before the first slash of its file's path."""
@@ -36,7 +50,8 @@ def good_rows(lines: DataFrame, schema: StructType) -> DataFrame:
         F.when(field != "", field).try_cast(column.dataType).alias(column.name)
         for column, field in zip(schema, _fields(schema), strict=True)
     ]
-    return _split(lines, schema).where(_first_fault(schema).isNull()).select("file_path", *values)
+    is_good = _plainly_good(schema) | _first_fault(schema).isNull()
+    return _split(lines, schema).where(is_good).select("file_path", *values)
 
 
 def bad_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -44,7 +59,7 @@ def bad_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     reasons = ["too_long" if column.dataType == TEXT else "bad_value" for column in schema]
     fault = F.col("fault")
     return (
-        _split(lines, schema)
+        _split(lines.where(~_plainly_good(schema)), schema)
         .withColumn("fault", _first_fault(schema))
         .where(fault.isNotNull())
         .select(
@@ -62,13 +77,19 @@ def refused_files(bad: DataFrame, max_errors: int = MAX_BAD_LINES) -> DataFrame:
     return bad.groupBy("file_path").count().where(F.col("count") > max_errors).select("file_path")
 
 
+def _plainly_good(schema: StructType) -> Column:
+    unsupported = [column.name for column in schema if column.dataType not in _SAFE_FORMS]
+    if unsupported:
+        raise ValueError(f"CSV files cannot hold the types of the columns {unsupported}")
+    fields = ",".join(_SAFE_FORMS[column.dataType] for column in schema)
+    return F.col("line_text").rlike(rf"\A{fields}\r?\z")
+
+
 def _split(lines: DataFrame, schema: StructType) -> DataFrame:
     text = F.col("line_text")
     body = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     fields = F.split(body, ",", len(schema) + 1)
-    # Filters cannot move below a generator. With a plain column, Spark would copy the split into
-    # each field's test and run it that many times per line.
-    return lines.where(F.col("line_no") != 1).withColumn("fields", F.explode(F.array(fields)))
+    return computed_once(lines.where(F.col("line_no") != 1), {"fields": fields})
 
 
 def _fields(schema: StructType) -> list[Column]:
@@ -88,7 +109,5 @@ def _first_fault(schema: StructType) -> Column:
 def _unfit(field: Column, data_type: DataType) -> Column:
     if data_type == TEXT:
         return F.length(field) > MAX_TEXT_LENGTH
-    if data_type not in _FORMS:
-        raise ValueError(f"CSV columns cannot have the type {data_type.simpleString()}")
     malformed = ~field.rlike(rf"\A{_FORMS[data_type]}\z")
     return (field != "") & (malformed | field.try_cast(data_type).isNull())

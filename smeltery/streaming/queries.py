@@ -3,59 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.layers import Layers
-from smeltery.schemas import CSV_LINES, CUSTOMER_FEED, CUSTOMERS, SALES_FEED
-from smeltery.sources.extracts import read_extract, stream_extract
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming import bronze, customers, monitor, sales
+from smeltery.streaming.feeds import follow_feed
 
 
 def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV lines into bronze, and report each file's loaded and bad lines."""
-    warehouse = Warehouse.scratch(spark)
-    bronze.stream_bronze(warehouse, stream_extract(spark, data_dir, CSV_LINES)).awaitTermination()
-    return bronze.streamed_files(warehouse)
+    return bronze.streamed_files(_caught_up(spark, data_dir, "bronze_lines"))
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order feed into a fact table, keyed by the dimensions of the full extract."""
-    warehouse, feed = Warehouse.scratch(spark), stream_extract(spark, data_dir, SALES_FEED)
-    dimensions = Layers.of_extracts(spark, data_dir).dimensions
-    sales.stream_fact(warehouse, feed, *dimensions).awaitTermination()
-    return sales.fact_table(warehouse).read()
+    return sales.fact_table(_caught_up(spark, data_dir, "fact_sales")).read()
 
 
 def stream_dedupe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order feed into a table that takes each distinct line once."""
-    warehouse, feed = Warehouse.scratch(spark), stream_extract(spark, data_dir, SALES_FEED)
-    sales.stream_distinct_lines(warehouse, feed).awaitTermination()
-    return sales.distinct_lines_table(warehouse).read()
+    return sales.distinct_lines_table(_caught_up(spark, data_dir, "distinct_lines")).read()
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order feed into totals per day, in which resent orders replace earlier ones."""
-    warehouse, feed = Warehouse.scratch(spark), stream_extract(spark, data_dir, SALES_FEED)
-    sales.stream_daily_sales(warehouse, feed).awaitTermination()
-    return sales.daily_sales_table(warehouse).read()
+    return sales.daily_sales_table(_caught_up(spark, data_dir, "daily_sales")).read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order feed into fault counts and alerts per sliding 24-hour window."""
-    warehouse, feed = Warehouse.scratch(spark), stream_extract(spark, data_dir, SALES_FEED)
-    monitor.stream_fault_windows(warehouse, feed).awaitTermination()
-    return monitor.fault_windows_table(warehouse).read()
+    return monitor.fault_windows_table(_caught_up(spark, data_dir, "fault_windows")).read()
 
 
 def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the customer feed into a table of each customer's latest record."""
-    warehouse, feed = Warehouse.scratch(spark), stream_extract(spark, data_dir, CUSTOMER_FEED)
-    customers.stream_customer_records(warehouse, feed).awaitTermination()
-    return customers.latest_customers(warehouse)
+    return customers.latest_customers(_caught_up(spark, data_dir, "customer_records"))
 
 
 def stream_sales_awaiting_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both feeds, and say for each line of a new customer whether the record came in time."""
+    """Stream both feeds, and say for each new customer's line if their record came in time."""
+    return customers.line_statuses(_caught_up(spark, data_dir, "waiting_lines"))
+
+
+def _caught_up(spark: SparkSession, data_dir: str, stream: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    feeds = [stream_extract(spark, data_dir, feed) for feed in (SALES_FEED, CUSTOMER_FEED)]
-    known = read_extract(spark, data_dir, CUSTOMERS)
-    customers.stream_waiting_lines(warehouse, *feeds, known).awaitTermination()
-    return customers.line_statuses(warehouse)
+    follow_feed(stream, warehouse, Layers.of_extracts(spark, data_dir), data_dir).awaitTermination()
+    return warehouse
