@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         if on_warehouse:
             added.add_argument("warehouse", help="root folder of the warehouse")
             added.add_argument("--name", default="dwh", help="prefix of the catalog's namespaces")
-            added.add_argument("--as-of", type=datetime.fromisoformat, help="load time; default now")
+            added.add_argument("--as-of", type=datetime.fromisoformat, help="load time (now)")
         return added
 
     sources = {"nargs": "+", "help": "a folder with a subfolder per table, or TABLE=PATH pairs"}

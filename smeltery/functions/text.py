@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.logic import ColumnOrName, as_column
 
-type Side = Literal["leading", "both"]
+Side = Literal["leading", "both"]
 
 
 def match_key(text: ColumnOrName) -> Column:

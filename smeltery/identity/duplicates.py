@@ -35,7 +35,7 @@ def identity_clusters(raw_customers: DataFrame) -> DataFrame:
     records, where silver keeps only the earliest.
     """
     records = raw_customers.where(F.col("cst_id").isNotNull())
-    claims = records.where(non_blank("cst_key")).select("cst_id", match_key("cst_key").alias("number"))
+    claims = records.where(non_blank("cst_key")).withColumn("number", match_key("cst_key"))
     shared = (
         claims.groupBy("number")
         .agg(F.min("cst_id").alias("first_id"), F.max("cst_id").alias("last_id"))
@@ -49,5 +49,6 @@ def identity_clusters(raw_customers: DataFrame) -> DataFrame:
         .join(joined_ids, "cst_id", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "cst_id"))
     )
-    sized = join_summary(clustered, joined_ids.groupBy("cluster_id").count(), ["cluster_id"], "left")
+    members_but_first = joined_ids.groupBy("cluster_id").count()
+    sized = join_summary(clustered, members_but_first, ["cluster_id"], "left")
     return sized.select("cst_id", "cluster_id", (or_zero("count") + 1).alias("cluster_size"))

@@ -15,8 +15,8 @@ from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOADED_AT, LOCATIONS
 
 def customers_in_all_systems(layers: Layers) -> DataFrame:
     """The customers that all three tables know, with each table's attributes side by side."""
-    lookups = [Lookup(layers.silver(table), "cst_key", "cid") for table in (DEMOGRAPHICS, LOCATIONS)]
-    return inner_join_sources(layers.silver(CUSTOMERS), lookups).drop(LOADED_AT)
+    erp = [Lookup(layers.silver(table), "cst_key", "cid") for table in (DEMOGRAPHICS, LOCATIONS)]
+    return inner_join_sources(layers.silver(CUSTOMERS), erp).drop(LOADED_AT)
 
 
 def source_coverage(layers: Layers) -> DataFrame:

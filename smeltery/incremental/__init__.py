@@ -1,5 +1,5 @@
 """Applying change feeds to stored tables between full loads.
 
-Only the rows that a feed touches are cleansed and shuffled. Parquet files cannot be edited, so a
-merge copies the untouched rows into the table's next version. Every job can be run again.
+Only the rows that a feed touches are cleansed again. Parquet files cannot be edited, so a merge
+copies the other rows into the table's next version. Every merge is safe to run twice.
 """

@@ -85,7 +85,9 @@ def customer_history(customers: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def store_customer_history(warehouse: Warehouse, customers: DataFrame, feed: DataFrame) -> DataFrame:
+def store_customer_history(
+    warehouse: Warehouse, customers: DataFrame, feed: DataFrame
+) -> DataFrame:
     """Replace `silver.customer_history` with the history of a full extract and all feeds since."""
     return warehouse.store("silver", "customer_history", customer_history(customers, feed))
 
@@ -98,7 +100,10 @@ def store_placeholders(warehouse: Warehouse, sales: DataFrame, customers: DataFr
         .agg(F.count("*").alias("line_count"), F.min("sls_order_dt").alias("first_order_date"))
     )
     known = customers.select(F.col("cst_id").alias("customer_id")).distinct()
-    unresolved = {"resolved_at": F.lit(None).cast(TIMESTAMP), "customer_number": F.lit(None).cast(TEXT)}
+    unresolved = {
+        "resolved_at": F.lit(None).cast(TIMESTAMP),
+        "customer_number": F.lit(None).cast(TEXT),
+    }
     table = _placeholders(warehouse)
     table.full_refresh(buyers.join(known, "customer_id", "left_anti").withColumns(unresolved))
     return table.read()

@@ -26,8 +26,9 @@ def append_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver order lines after each order's latest delivery has replaced its earlier ones."""
+    warehouse = _loaded(spark, data_dir, SALES)
     feed = read_extract(spark, data_dir, SALES_FEED)
-    return sales.replace_orders(_loaded(spark, data_dir, SALES), feed, FEED_LOAD_TIME).drop(LOADED_AT)
+    return sales.replace_orders(warehouse, feed, FEED_LOAD_TIME).drop(LOADED_AT)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:

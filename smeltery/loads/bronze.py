@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 ALL_TABLES = tuple(schemas.BRONZE)
 
 # A folder with a subfolder of CSV files per table, a path per table, or lines already numbered.
-type Source = str | PathLike | Mapping[str, str] | DataFrame
+Source = str | PathLike | Mapping[str, str] | DataFrame
 
 
 def typed_rows(lines: DataFrame, table: str) -> DataFrame:

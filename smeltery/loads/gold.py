@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from smeltery import schemas
+from smeltery.operators.skew import shuffle_partitions
 from smeltery.plans.gold import MODELS, Star
 from smeltery.plans.model import Model
 from smeltery.schemas import BIGINT, INT, TEXT, schema_of
@@ -15,6 +16,10 @@ from smeltery.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A view numbers its dimension in slices, sized for the cluster that publishes it.
+_SLICES_PER_TASK = 8
+_MAX_SLICES = 8192
+
 _REPORT = schema_of(view_name=TEXT, column_count=INT, row_count=BIGINT, source_rows=BIGINT)
 
 
@@ -28,9 +33,11 @@ def publish_gold(warehouse: Warehouse) -> None:
         return warehouse.catalog_name("silver" if table in schemas.SILVER else "gold", table)
 
     in_parallel(warehouse.spark, StoredTable.attach, map(warehouse.silver, schemas.SILVER))
+    slices = min(_SLICES_PER_TASK * shuffle_partitions(warehouse.spark), _MAX_SLICES)
     for model in MODELS:
-        catalog.define_view(warehouse.spark, catalog_name(model.name), model.view_sql(catalog_name))
-        log.info("published %s", catalog_name(model.name))
+        view = catalog_name(model.name)
+        catalog.define_view(warehouse.spark, view, model.view_sql(catalog_name, slices))
+        log.info("published %s", view)
 
 
 def published_star(warehouse: Warehouse) -> Star:

@@ -47,7 +47,7 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
         for layer in ("bronze", "silver")
         for name in catalog.table_names(spark, warehouse.namespace(layer))
     }
-    sizes = dict(zip(tables, row_counts(list(tables.values())), strict=True))
+    sizes = row_counts(tables)
     columns = [
         (*place, number, column, data_type, sizes[place])
         for place, rows in tables.items()

@@ -1,13 +1,12 @@
 """Reloading the silver tables."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable
 from datetime import datetime
-from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from smeltery import schemas
 from smeltery.operators.relational import row_counts
 from smeltery.plans.silver import TRANSFORMS
 from smeltery.schemas import BIGINT, TEXT, TIMESTAMP, schema_of
@@ -40,14 +39,13 @@ def load_silver(
     """
     as_of = as_of or datetime.now()
 
-    def load(table: str) -> tuple[DataFrame, DataFrame]:
+    def load(table: str) -> dict[tuple[str, str], DataFrame]:
         log.info("loading silver %s", table)
         raw = bronze(table) if bronze else warehouse.bronze(table).read()
         stored = load_silver_table(warehouse, table, raw, as_of)
         log.info("loaded silver %s", table)
-        return raw, stored
+        return {("bronze", table): raw, ("silver", table): stored}
 
-    loaded = in_parallel(warehouse.spark, load, schemas.SILVER)
-    sizes = batched(row_counts([rows for pair in loaded for rows in pair]), 2)
-    report = [(table, *pair, as_of) for table, pair in zip(schemas.SILVER, sizes, strict=True)]
+    sizes = row_counts(ChainMap(*in_parallel(warehouse.spark, load, TRANSFORMS)))
+    report = [(name, sizes["bronze", name], sizes["silver", name], as_of) for name in TRANSFORMS]
     return literal_rows(warehouse.spark, report, _REPORT)

@@ -5,7 +5,8 @@ WITH cleansed AS (
              ELSE data_type END AS data_type
     FROM $declared_columns
     UNION ALL SELECT 'crm_prd_info', 3, 'cat_id', 'string'
-    UNION ALL SELECT DISTINCT table_name, 99, 'dwh_create_date', 'timestamp_ntz' FROM $declared_columns
+    UNION ALL
+    SELECT DISTINCT table_name, 99, 'dwh_create_date', 'timestamp_ntz' FROM $declared_columns
 )
 SELECT 'bronze' AS layer, *, 0::BIGINT AS row_count FROM $declared_columns
 UNION ALL

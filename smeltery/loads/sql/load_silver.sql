@@ -1,6 +1,7 @@
 SELECT *, TIMESTAMP '2026-01-01' AS load_time
 FROM (VALUES
-    ('crm_cust_info', (SELECT count(*) FROM crm_cust_info), (SELECT count(*) FROM $silver_customers)),
+    ('crm_cust_info',
+        (SELECT count(*) FROM crm_cust_info), (SELECT count(*) FROM $silver_customers)),
     ('crm_prd_info', (SELECT count(*) FROM crm_prd_info), (SELECT count(*) FROM $silver_products)),
     ('crm_sales_details',
         (SELECT count(*) FROM crm_sales_details), (SELECT count(*) FROM $silver_sales)),

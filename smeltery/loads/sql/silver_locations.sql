@@ -1,7 +1,8 @@
 SELECT * REPLACE (
         replace(cid, '-', '') AS cid,
         ifnull(
-            MAP {'DE': 'Germany', 'GERMANY': 'Germany', 'US': 'United States', 'USA': 'United States'}
+            MAP {'DE': 'Germany', 'GERMANY': 'Germany',
+                 'US': 'United States', 'USA': 'United States'}
                 [upper(trim(cntry, ' '))],
             cntry
         ) AS cntry

@@ -1,6 +1,6 @@
 """Estimating what a product costs, as a better stand-in for a missing cost than zero."""
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,7 @@ def impute_product_cost(raw_products: DataFrame, folds: int = 5) -> DataFrame:
         F.log("prd_cost").alias("label"),
         _traits().alias("traits"),
     )
-    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_TRAITS)
-    versions = materialize(vocabulary.fit(versions).transform(versions).drop("traits"), "traits")
+    versions = materialize(_encoder(versions).transform(versions).drop("traits"), "traits")
     known = dict(versions.groupBy("fold").agg(F.count("label")).collect())
 
     def score(fold: int) -> DataFrame:
@@ -51,6 +50,13 @@ def impute_product_cost(raw_products: DataFrame, folds: int = 5) -> DataFrame:
     return scored.select("prd_id", "prd_key", "prd_cost", estimate.alias("estimated_cost"))
 
 
+def _encoder(versions: DataFrame) -> CountVectorizerModel:
+    """Encodes the most frequent traits. CountVectorizer would break ties differently each run."""
+    frequencies = versions.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    frequent = [row.trait for row in frequencies.orderBy(F.desc("count"), "trait").take(_TRAITS)]
+    return CountVectorizerModel.from_vocabulary(frequent or [""], "traits", "features")
+
+
 def _traits() -> Column:
     """A version's distinct upper-case words, and a lower-case tag for each other attribute."""
     attributes = {

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import month_number, month_start
-from smeltery.functions.numbers import or_zero, total
+from smeltery.functions.numbers import or_zero, total, widened
 from smeltery.functions.text import match_key
 from smeltery.storage.scratch import materialize
 
@@ -62,7 +62,7 @@ def forecast_category_demand(sales: DataFrame, first_month: date, months: int =
 
 def _monthly_units(histogram: DataFrame) -> DataFrame:
     """Units per category in every month since its first sale, with mistyped quantities damped."""
-    usual = histogram.agg(F.percentile(F.abs(F.col("quantity").cast("double")), 0.99, F.col("lines")))
+    usual = histogram.agg(F.percentile(F.abs(widened("quantity")), 0.99, F.col("lines")))
     limit = _OUTLIER_FACTOR * (usual.first()[0] or 1.0)
     damped = F.greatest(F.least(or_zero("quantity"), F.lit(limit)), F.lit(-limit))
     calendar = histogram.groupBy("category").agg(F.sequence(F.min("month"), F.lit(-1)).alias("all"))

@@ -19,19 +19,16 @@ def predict_repeat_purchase(lines: DataFrame, cutoff: date, horizon: timedelta)
     cutoff. Later lines only fill bought_again, against which the probabilities can be tested.
     """
     visits = lines.select("sls_cust_id", "sls_order_dt").toDF("customer_id", "day").distinct()
-    snapshots = materialize(
-        visits.dropna()
-        .groupBy("customer_id")
-        .agg(_snapshot(cutoff - horizon, horizon).alias("past"), _snapshot(cutoff, horizon).alias("now")),
-        "snapshots",
-    )
+    moments = {"past": cutoff - horizon, "now": cutoff}
+    aggregates = [_snapshot(day, horizon).alias(moment) for moment, day in moments.items()]
+    snapshots = materialize(visits.dropna().groupBy("customer_id").agg(*aggregates), "snapshots")
     training, buyers = (
         snapshots.select("customer_id", f"{moment}.*")
         .where(F.col("order_days") > 0)
         .withColumn("features", array_to_vector(F.col("features")))
-        for moment in ("past", "now")
+        for moment in moments
     )
-    scored = _with_probability(buyers, training.withColumn("label", F.col("bought_again").cast("int")))
+    scored = _with_probability(buyers, training)
     # The last digits depend on the order in which the tasks' partial sums happen to be added.
     probability = F.round("probability", 6).alias("probability")
     return scored.select("customer_id", "order_days", "bought_again", probability)
@@ -59,5 +56,6 @@ def _with_probability(buyers: DataFrame, training: DataFrame) -> DataFrame:
     if returned in (0, examples):
         # With only one outcome there is nothing to tell apart, so everyone gets the smoothed rate.
         return buyers.withColumn("probability", F.lit((returned + 1) / (examples + 2)))
-    model = LogisticRegression(regParam=0.001, tol=1e-5).fit(training)
-    return model.transform(buyers).withColumn("probability", vector_to_array(F.col("probability"))[1])
+    labelled = training.withColumn("label", F.col("bought_again").cast("int"))
+    scored = LogisticRegression(regParam=0.001, tol=1e-5).fit(labelled).transform(buyers)
+    return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])

@@ -33,7 +33,7 @@ def segment_customers(lines: DataFrame, today: date, segments: int = 5, seed: in
     moments = buyers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     if any(mean is None for mean, _ in moments):
         return buyers.withColumn("segment", F.lit(0))
-    scores = [(log - mean) / (spread or 1) for log, (mean, spread) in zip(logs, moments, strict=True)]
+    scores = [(log - mean) / (sd or 1) for log, (mean, sd) in zip(logs, moments, strict=True)]
     points = buyers.withColumn("features", array_to_vector(F.array(*scores)))
 
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)

@@ -28,7 +28,9 @@ def check_whitespace(
     return values.where(has_stray_spaces("raw_value", side))
 
 
-def check_whitespace_any(df: DataFrame, columns: Sequence[str], side: Side = "leading") -> DataFrame:
+def check_whitespace_any(
+    df: DataFrame, columns: Sequence[str], side: Side = "leading"
+) -> DataFrame:
     """The whole rows in which any of the columns has stray spaces."""
     return df.where(any_of(has_stray_spaces(column, side) for column in columns))
 
@@ -47,8 +49,8 @@ def check_date_range(df: DataFrame, column: str, low: date, high: date) -> DataF
 
 def check_join_fanout(joined: DataFrame, key: str) -> DataFrame:
     """The keys, folded if text, that stand in several rows after a join, with their row_count."""
-    counted = joined.groupBy(comparable(joined, key).alias(key)).agg(F.count("*").alias("row_count"))
-    return counted.where(F.col("row_count") > 1)
+    groups = joined.groupBy(comparable(joined, key).alias(key))
+    return groups.agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
 def count_matches(df: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:

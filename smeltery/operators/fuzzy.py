@@ -52,18 +52,16 @@ def _close_spellings(
     """Each unordered pair of close spellings of a block once, and each spelling with itself."""
     variants = spellings.withColumn("_variant", F.explode(_variant_hashes(F.col(text), max_edits)))
     left, right = (variants.withColumnRenamed(text, f"_text_{side}") for side in "ab")
+    # Spark sizes the variants as if there were one per spelling, and might broadcast them.
     different = (
-        left.join(right, [*block, "_variant"])
+        left.join(right.hint("merge"), [*block, "_variant"])
         .where(F.col("_text_a") < F.col("_text_b"))
         .withColumn("distance", F.levenshtein("_text_a", "_text_b", max_edits))
         .where(F.col("distance") >= 0)
-        .drop("_variant")
+        .select(*block, "_text_a", "_text_b", "distance")
         .distinct()
     )
-    same = spellings.select(
-        *block, F.col(text).alias("_text_a"), F.col(text).alias("_text_b"), F.lit(0).alias("distance")
-    )
-    return different.unionByName(same)
+    return different.union(spellings.select(*block, text, text, F.lit(0)))
 
 
 def _variant_hashes(text: Column, max_edits: int) -> Column:

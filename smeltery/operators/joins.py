@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.logic import all_of
 from smeltery.operators.relational import comparable
+from smeltery.operators.skew import find_hot_keys
 
 
 class Lookup(NamedTuple):
@@ -26,14 +27,25 @@ class Lookup(NamedTuple):
 def inner_join_sources(df: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     """The rows that have a match in every lookup, with the lookups' other columns."""
     for lookup in lookups:
-        df = _join(df, lookup, "inner")
+        df = _join(df, lookup.on, _keyed(lookup), "inner")
     return df
 
 
 def left_enrich(df: DataFrame, lookups: Iterable[Lookup], keep_keys: bool = False) -> DataFrame:
-    """All rows with the lookups' other columns, which are null where nothing matches."""
+    """All rows with the lookups' other columns, which are null where nothing matches.
+
+    Spark cannot split the right side of a left join. So a key that is hot in a lookup, such as a
+    placeholder id, is taken out and matched by an inner join, in which it can.
+    """
     for lookup in lookups:
-        df = _join(df, lookup, "left", keep_keys)
+        keyed = _keyed(lookup, keep_keys)
+        hot_keys = find_hot_keys(keyed, ["_match"])
+        if hot_keys:
+            ordinary, hot = hot_keys.split(keyed, ["_match"])
+            others = _join(_without_match(df, lookup.on, hot), lookup.on, ordinary, "left")
+            df = others.union(_join(df, lookup.on, hot, "inner"))
+        else:
+            df = _join(df, lookup.on, keyed, "left")
     return df
 
 
@@ -48,7 +60,9 @@ def lookup_surrogate_keys(fact: DataFrame, dimensions: Mapping[str, Lookup]) ->
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Every fact row with the attributes of each dimension, found by the named surrogate key."""
-    return left_enrich(fact, [Lookup(rows, key, key) for key, rows in dimensions.items()])
+    for key, rows in dimensions.items():
+        fact = _join(fact, key, _keyed(Lookup(rows, key, key)), "left")
+    return fact
 
 
 def join_summary(
@@ -65,8 +79,16 @@ def join_summary(
     return df.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def _join(df: DataFrame, lookup: Lookup, how: str, keep_key: bool = False) -> DataFrame:
-    keyed = lookup.rows.where(F.col(lookup.key).isNotNull())
-    keyed = keyed.withColumn("_match", comparable(keyed, lookup.key))
-    matches = comparable(df, lookup.on) == F.col("_match")
-    return df.join(keyed if keep_key else keyed.drop(lookup.key), matches, how).drop("_match")
+def _keyed(lookup: Lookup, keep_key: bool = False) -> DataFrame:
+    rows = lookup.rows.where(F.col(lookup.key).isNotNull())
+    keyed = rows.withColumn("_match", comparable(rows, lookup.key))
+    return keyed if keep_key else keyed.drop(lookup.key)
+
+
+def _join(df: DataFrame, on: str, keyed: DataFrame, how: str) -> DataFrame:
+    return df.join(keyed, comparable(df, on) == F.col("_match"), how).drop("_match")
+
+
+def _without_match(df: DataFrame, on: str, keyed: DataFrame) -> DataFrame:
+    rows, keys = df.withColumn("_match", comparable(df, on)), keyed.select("_match").distinct()
+    return join_summary(rows, keys, ["_match"], "left_anti").drop("_match")

@@ -18,8 +18,7 @@ from smeltery.storage.scratch import materialize
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
-# A view is cut into at most 2 ** _VIEW_SLICE_BITS slices, and numbers copies in runs of this size.
-_VIEW_SLICE_BITS = 12
+# In a view, the copies of a row are numbered in runs of this size, which can go to different tasks.
 _COPIES_PER_RUN = 65_536
 
 
@@ -62,21 +61,24 @@ def rank_descending(df: DataFrame, column: str, name: str) -> DataFrame:
     return join_summary(rows, ranks, [column])
 
 
-def surrogate_key_sql(query: str, order: str, name: str, columns: Sequence[str]) -> str:
+def surrogate_key_sql(
+    query: str, order: str, name: str, columns: Sequence[str], slices: int
+) -> str:
     """SQL that numbers the rows of `query` by its column `order`, for view definitions.
 
     A view cannot store anything, so its slices must come out the same each time Spark evaluates
     them. They are cut at the rows with the smallest hashes, a repeatable sample of bounded size,
     and each row finds its slice by binary search. Copies travel as one counted row until the end.
+    Every branch uses that count, so all of them share one shuffle and `query` runs only once.
     """
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(_VIEW_SLICE_BITS)))
+    steps = ", ".join(str(1 << bit) for bit in reversed(range((slices - 1).bit_length())))
     listed = ", ".join(columns)
     return f"""
         WITH counted AS (
             SELECT {listed}, {order}, count(*) AS copies FROM ({query}) GROUP BY ALL
         ), cut_points AS (
             SELECT {order} FROM counted
-            ORDER BY xxhash64({order}), {order}, copies LIMIT {(1 << _VIEW_SLICE_BITS) - 1}
+            ORDER BY xxhash64({order}), {order}, copies LIMIT {slices - 1}
         ), searchable AS (
             SELECT *, (SELECT sort_array(collect_list({order})) FROM cut_points) AS cuts
             FROM counted

@@ -64,7 +64,7 @@ def profile_survivorship(
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """A row per column: its rows, nulls, exact distinct values and, for text, padding and length."""
+    """Per column: its rows, nulls, exact distinct values and, for text, padding and length."""
     by_type = defaultdict(list)
     for column, data_type in df.dtypes:
         by_type[data_type].append(column)

@@ -1,6 +1,6 @@
 """Projection, grouping and sorting under the sources' rule that text is compared folded."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,9 @@ from pyspark.sql.types import StringType
 
 from smeltery.functions.logic import ColumnOrName, as_column
 from smeltery.functions.text import match_key
+from smeltery.operators.skew import split_large_groups
+
+_MAX_SET_ROWS = 10_000
 
 
 def is_text(df: DataFrame, column: str) -> bool:
@@ -31,14 +34,16 @@ def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def row_counts(frames: Sequence[DataFrame]) -> list[int]:
+def row_counts(frames: Mapping[Hashable, DataFrame]) -> dict[Hashable, int]:
     """The number of rows of each DataFrame, all counted in one job."""
-    origins = union_all(rows.select(F.lit(n).alias("origin")) for n, rows in enumerate(frames))
-    counts = dict(origins.groupBy("origin").count().collect())
-    return [counts.get(origin, 0) for origin in range(len(frames))]
+    origins = union_all(rows.select(F.lit(n).alias("n")) for n, rows in enumerate(frames.values()))
+    counts = dict(origins.groupBy("n").count().collect())
+    return {name: counts.get(n, 0) for n, name in enumerate(frames)}
 
 
-def project_rename(df: DataFrame, columns: Mapping[str, str], keep: Iterable[str] = ()) -> DataFrame:
+def project_rename(
+    df: DataFrame, columns: Mapping[str, str], keep: Iterable[str] = ()
+) -> DataFrame:
     """Select `columns`, which maps each new name to a column or SQL expression, and then `keep`."""
     return df.selectExpr(*(f"{source} AS {name}" for name, source in columns.items()), *keep)
 
@@ -78,6 +83,25 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return group_count(df, columns).drop("row_count")
 
 
+def distinct_counts(
+    df: DataFrame, key: str, counts: Mapping[str, Column], also: Sequence[Column] = ()
+) -> DataFrame:
+    """Per non-null key, the aggregates in `also` and the named numbers of distinct values.
+
+    For several distinct counts, Spark shuffles each row once per count. Where there are many small
+    groups, sets of values are far cheaper, so only the groups too large for a set go Spark's way.
+    """
+    small, large = split_large_groups(df.dropna(subset=key), key, _MAX_SET_ROWS)
+    set_sizes = [
+        F.size(F.collect_set(value)).cast("bigint").alias(name) for name, value in counts.items()
+    ]
+    counted = small.groupBy(key).agg(*also, *set_sizes)
+    if large is None:
+        return counted
+    distinct = [F.count_distinct(value).alias(name) for name, value in counts.items()]
+    return counted.union(large.groupBy(key).agg(*also, *distinct))
+
+
 def sort_rows(df: DataFrame, positions: Sequence[int]) -> DataFrame:
     """Sort ascending, nulls first, by the columns at the given positions, counted from 1."""
     return df.orderBy(*(comparable(df, df.columns[position - 1]) for position in positions))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.logic import ColumnOrName
+from smeltery.storage.scratch import materialize
 
 # Session setting for the size up to which a group is never worth spreading.
 MIN_HOT_ROWS_SETTING = "spark.smeltery.minHotRows"
@@ -14,6 +15,7 @@ MIN_HOT_ROWS = 20_000
 
 _BUCKETS_PER_TASK = 8
 _MIN_BUCKETS = 256
+_TYPICAL_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -40,14 +42,32 @@ def find_hot_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> HotKeys:
     """Measure which keys hold more than a shuffle task's fair share of the rows.
 
     Only the keys are read, and they are counted in a fixed number of hash buckets. So neither
-    the shuffle nor the collected counts grow with the data.
+    the shuffle nor the collected counts grow with the data. A tiny input is not measured at all.
     """
     spark = df.sparkSession
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     bucket_count = max(_MIN_BUCKETS, _BUCKETS_PER_TASK * shuffle_partitions(spark))
+    if _estimated_bytes(df) < min_rows * _TYPICAL_ROW_BYTES:
+        return HotKeys((), bucket_count)
     sizes = dict(df.groupBy(_bucket(keys, bucket_count)).count().collect())
     fair_share = _BUCKETS_PER_TASK * sum(sizes.values()) / bucket_count
-    limit = max(fair_share, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))))
-    return HotKeys(tuple(sorted(b for b, size in sizes.items() if size > limit)), bucket_count)
+    hot = [bucket for bucket, size in sizes.items() if size > max(fair_share, min_rows)]
+    return HotKeys(tuple(sorted(hot)), bucket_count)
+
+
+def split_large_groups(
+    df: DataFrame, key: str, max_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups of at most `max_rows` rows, and those of larger groups if there are any.
+
+    This counts every group, which costs more than `find_hot_keys`. In return the small groups
+    have a fixed bound, so they may be collected into arrays. The key must not be null.
+    """
+    sizes = df.groupBy(key).count()
+    large = materialize(sizes.where(F.col("count") > max_rows).select(key), "large-groups")
+    if large.isEmpty():
+        return df, None
+    return df.join(large, key, "left_anti"), df.join(large, key, "left_semi")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -55,5 +75,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _bucket(keys: Sequence[ColumnOrName], bucket_count: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(bucket_count))

@@ -70,8 +70,8 @@ class Model:
         numbered = assign_surrogate_key(rows, [F.expr(term) for term in self.key_order], self.key)
         return project_rename(numbered, {self.key: self.key, **self.columns})
 
-    def view_sql(self, catalog_name: Callable[[str], str]) -> str:
-        """The table as a query over the catalog names of its inputs."""
+    def view_sql(self, catalog_name: Callable[[str], str], slices: int) -> str:
+        """The table as a query over the catalog. A dimension is numbered in `slices` pieces."""
         clauses = [f"FROM {catalog_name(self.source)} AS {self.source}"]
         for link in self.links:
             sides = [f"{self.source}.{link.on}", f"{link.table}.{link.key}"]
@@ -82,5 +82,6 @@ class Model:
         shown = ", ".join(f"{expression} AS {name}" for name, expression in self.columns.items())
         if not self.key:
             return f"SELECT {shown} {' '.join(clauses)}"
-        ordered = f"SELECT {shown}, struct({', '.join(self.key_order)}) AS place {' '.join(clauses)}"
-        return surrogate_key_sql(ordered, "place", self.key, list(self.columns))
+        place = f"struct({', '.join(self.key_order)}) AS place"
+        ordered = f"SELECT {shown}, {place} {' '.join(clauses)}"
+        return surrogate_key_sql(ordered, "place", self.key, list(self.columns), slices)

@@ -10,7 +10,7 @@ from smeltery.functions.logic import any_of, case_when, is_true
 from smeltery.functions.text import match_key
 from smeltery.operators import checks
 from smeltery.operators.joins import Lookup
-from smeltery.operators.relational import computed_once, labelled
+from smeltery.operators.relational import computed_once, distinct_counts, labelled
 from smeltery.plans.gold import DIM_PRODUCTS, DIMENSIONS
 from smeltery.plans.layers import Layers
 from smeltery.schemas import (
@@ -133,16 +133,18 @@ def measure_consistency(layers: Layers) -> DataFrame:
 
 def order_integrity(layers: Layers) -> DataFrame:
     """Orders whose lines name several customers or dates, or repeat a product."""
-    product = match_key("sls_prd_key")
-    orders = (
-        layers.silver(SALES)
-        .where(F.col("sls_ord_num").isNotNull())
-        .groupBy(match_key("sls_ord_num").alias("order_number"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("sls_cust_id").alias("customer_count"),
-            F.count_distinct("sls_order_dt").alias("date_count"),
-            (F.count("sls_prd_key") - F.count_distinct(product)).alias("surplus_lines"),
-        )
+    counts = {
+        "customer_count": F.col("sls_cust_id"),
+        "date_count": F.col("sls_order_dt"),
+        "product_count": match_key("sls_prd_key"),
+    }
+    orders = distinct_counts(
+        layers.silver(SALES).withColumn("order_number", match_key("sls_ord_num")),
+        "order_number",
+        counts,
+        also=[F.count("*").alias("line_count"), F.count("sls_prd_key").alias("product_lines")],
     )
-    return orders.where("customer_count > 1 OR date_count > 1 OR surplus_lines > 0")
+    surplus = F.col("product_lines") - F.col("product_count")
+    return orders.select(
+        "order_number", "line_count", "customer_count", "date_count", surplus.alias("surplus_lines")
+    ).where("customer_count > 1 OR date_count > 1 OR surplus_lines > 0")

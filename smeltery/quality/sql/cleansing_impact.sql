@@ -1,6 +1,7 @@
 WITH ruled (table_name, column_names) AS (
     VALUES
-        ('crm_sales_details', ['sls_order_dt', 'sls_ship_dt', 'sls_due_dt', 'sls_sales', 'sls_price']),
+        ('crm_sales_details',
+            ['sls_order_dt', 'sls_ship_dt', 'sls_due_dt', 'sls_sales', 'sls_price']),
         ('crm_prd_info', ['prd_cost', 'prd_line']),
         ('erp_cust_az12', ['cid', 'bdate', 'gen']),
         ('erp_loc_a101', ['cid', 'cntry'])

@@ -18,7 +18,8 @@ SELECT table_name, column_name,
     count(present) AS row_count,
     count(present) - count(cell) AS null_count,
     count(DISTINCT upper(rtrim(cell, ' '))) AS distinct_count,
-    if(data_type = 'string', count(*) FILTER (cell LIKE ' %' OR cell LIKE '% '), NULL) AS padded_count,
+    if(data_type = 'string', count(*) FILTER (cell LIKE ' %' OR cell LIKE '% '), NULL)
+        AS padded_count,
     if(data_type = 'string', max(length(rtrim(cell, ' '))), NULL)::INT AS max_length
 FROM $declared_columns
 LEFT JOIN cells USING (table_name, column_name)

@@ -36,7 +36,7 @@ def customer_report(star: Star, today: date) -> DataFrame:
 
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
-    """Buyers grouped by the month of their first order, and the share active in each later month."""
+    """Buyers by the month of their first order, and the share active in each later month."""
     active_months = (
         lines.select("sls_cust_id", month_start("sls_order_dt").alias("month")).distinct().dropna()
     )

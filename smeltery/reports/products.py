@@ -58,7 +58,8 @@ def top_products_by_country(star: Star, places: int = 10) -> DataFrame:
         .agg(total("sales_amount").alias("total_amount"))
     )
     # Spark applies the limit in every task before the shuffle, so no country is gathered whole.
-    chart = Window.partitionBy("country", "order_year").orderBy(F.desc("total_amount"), "product_key")
+    market = Window.partitionBy("country", "order_year")
+    chart = market.orderBy(F.desc("total_amount"), "product_key")
     return (
         totals.withColumn("rank_no", F.row_number().over(chart))
         .where(F.col("rank_no") <= places)
@@ -97,10 +98,10 @@ def sales_at_product_version(lines: DataFrame, versions: DataFrame) -> DataFrame
 
     The fact links every line to today's version, which misstates the margin of old sales.
     """
-    measures = lines.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales")
+    sold = lines.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales")
     costs = versions.select("prd_key", "prd_id", "prd_start_dt", "prd_cost")
     priced = asof_join(
-        measures,
+        sold,
         Lookup(costs, "sls_prd_key", "prd_key"),
         day="sls_order_dt",
         start="prd_start_dt",

@@ -37,7 +37,7 @@ def monthly_sales_trend(star: Star) -> DataFrame:
 
 
 def category_sales_rollup(star: Star) -> DataFrame:
-    """Sales overall (depth 0), per category (1) and per subcategory (2), as shares of the parent."""
+    """Sales overall (depth 0), per category (1) and subcategory (2), with shares of the parent."""
     levels = ["category", "subcategory"]
     measures = ["row_count", "total_quantity", "total_amount"]
     spellings = star.sales.groupBy(*levels).agg(

@@ -16,6 +16,8 @@ PERCENT_POINTS = (25, 50, 75, 90, 99)
 _HLL_BITS = 14
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 2_000
+# The scan tasks' sketches are first merged in this many groups, so that no task gets them all.
+_MERGERS = 256
 
 
 def store_buyer_summaries(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -72,15 +74,21 @@ def heavy_keys(lines: DataFrame, share: float = 0.01) -> DataFrame:
     }
     # A frequent-items sketch of m counters is off by less than 3.5 n / m, here a fifth of `share`.
     reported, counters = F.lit(ceil(2 / share)), F.lit(ceil(17.5 / share))
-    sketched = lines.agg(
-        F.count("*").alias("total_lines"),
-        *(
-            F.call_function("approx_top_k", key, reported, counters).alias(column)
-            for column, key in keys.items()
-        ),
-    )
+    sketches = [
+        F.call_function("approx_top_k_accumulate", key, counters).alias(column)
+        for column, key in keys.items()
+    ]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     return (
-        sketched.unpivot("total_lines", list(keys), "column_name", "top")
+        lines.withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(F.count("*").alias("lines"), *sketches)
+        .unpivot("lines", list(keys), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, reported).alias("top"),
+            F.sum("lines").alias("total_lines"),
+        )
         .select("column_name", F.inline("top").alias("key_value", "line_estimate"), "total_lines")
         .where(F.col("key_value").isNotNull())
         .where(F.col("line_estimate") >= 0.75 * share * F.col("total_lines"))

@@ -6,7 +6,8 @@ FROM (
     SELECT *, row_number() OVER best AS rank_no, sum(total_amount) OVER best AS reached,
         sum(total_amount) OVER () AS revenue
     FROM (
-        SELECT upper(rtrim(sls_prd_key, ' ')) AS product_number, sum(sls_sales)::BIGINT AS total_amount
+        SELECT upper(rtrim(sls_prd_key, ' ')) AS product_number,
+            sum(sls_sales)::BIGINT AS total_amount
         FROM $silver_sales
         GROUP BY ALL
     )

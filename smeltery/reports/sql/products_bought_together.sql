@@ -13,6 +13,7 @@ WITH contents AS (
     WHERE a.product < b.product
     GROUP BY ALL
 )
-SELECT *, pair_orders * (SELECT count(DISTINCT number) FROM contents) / (orders_a * orders_b) AS lift
+SELECT *,
+    pair_orders * (SELECT count(DISTINCT number) FROM contents) / (orders_a * orders_b) AS lift
 FROM pairs
 WHERE pair_orders >= 3

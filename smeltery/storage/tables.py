@@ -1,5 +1,7 @@
 """Parquet tables whose writes either happen completely or not at all."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 from uuid import uuid4
@@ -38,13 +40,14 @@ class StoredTable:
         """
         return replace(self, bookkeeping=columns)
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """All rows, or those of one write. Later writes do not change the returned DataFrame."""
+    def read(self, labels: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of some writes. Later writes do not change the returned DataFrame."""
         version = self._versions.current()
-        if version is None:
+        if version is None or (labels is not None and not labels):
             return literal_rows(self.spark, [], self._stored_schema)
-        path = (version / label if label else version).path
-        return self.spark.read.schema(self._stored_schema).parquet(path, recursiveFileLookup=True)
+        folders = [_part(version, label) for label in labels] if labels else [version]
+        reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(folder.path for folder in folders))
 
     def parts(self) -> list[str]:
         """The labels of the writes that make up the table."""
@@ -54,7 +57,7 @@ class StoredTable:
     def holds(self, label: str) -> bool:
         """Whether the write with this label is part of the table."""
         version = self._versions.current()
-        return version is not None and (version / label).exists()
+        return version is not None and _part(version, label).exists()
 
     def truncate(self) -> None:
         """Create the table without rows, in place of any earlier one."""
@@ -67,13 +70,13 @@ class StoredTable:
     def full_refresh(self, rows: DataFrame, label: str = "full") -> None:
         """Replace all rows. `rows` may be derived from this very table."""
         with self._versions.writing() as version:
-            self._conform(rows).write.parquet((version / label).path)
+            self._conform(rows).write.parquet(_part(version, label).path)
         self._register(version)
 
     def append_rows(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, matching columns by name. A label that the table already holds is skipped."""
         version = self._versions.current() or self._versions.start_empty()
-        part = version / (label or f"added-{uuid4().hex}")
+        part = _part(version, label or f"added-{uuid4().hex}")
         if not part.exists():
             # Spark's readers skip names that start with an underscore.
             pending = version / f"_pending-{uuid4().hex}"
@@ -102,3 +105,9 @@ class StoredTable:
     def _register(self, version: Folder) -> None:
         if self.catalog_name:
             catalog.point_table(self.spark, self.catalog_name, self.schema, version.path)
+
+
+def _part(version: Folder, label: str) -> Folder:
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", label):
+        raise ValueError(f"label {label!r} must be letters and digits, with any _ or - after them")
+    return version / label

@@ -12,7 +12,9 @@ from smeltery.storage.tables import StoredTable
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.sinks import start_stream
 
-_QUARANTINE = schema_of(file_path=TEXT, line_no=BIGINT, reason=TEXT, column_name=TEXT, line_text=TEXT)
+_QUARANTINE = schema_of(
+    file_path=TEXT, line_no=BIGINT, reason=TEXT, column_name=TEXT, line_text=TEXT
+)
 _TALLIES = schema_of(file_path=TEXT, target_table=TEXT, data_lines=BIGINT, bad_lines=BIGINT)
 
 
@@ -31,7 +33,7 @@ def stream_bronze(
         in_parallel(warehouse.spark, load, ALL_TABLES)
         rejects = quarantine(warehouse)
         rejects.append_rows(rejected_lines(batch), label)
-        _tallies(warehouse).append_rows(file_tallies(batch, rejects.read(label)), label)
+        _tallies(warehouse).append_rows(file_tallies(batch, rejects.read([label])), label)
 
     return start_stream(warehouse, "bronze_lines", lines, write, interval)
 

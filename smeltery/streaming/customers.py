@@ -15,7 +15,9 @@ from smeltery.streaming.sinks import UpsertTable, reused, start_stream
 MAX_WAIT_HOURS = 168
 
 _LINE = schema_of(sls_ord_num=TEXT, sls_prd_key=TEXT, sls_cust_id=BIGINT, extracted_at=TIMESTAMP)
-_STATUSES = extended(_LINE, customer_seen_at=TIMESTAMP, status=TEXT, arrived_in=TEXT, judged_in=TEXT)
+_STATUSES = extended(
+    _LINE, customer_seen_at=TIMESTAMP, status=TEXT, arrived_in=TEXT, judged_in=TEXT
+)
 _SIGHTINGS = schema_of(sls_cust_id=BIGINT, first_seen_at=TIMESTAMP)
 
 

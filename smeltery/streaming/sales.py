@@ -13,7 +13,7 @@ from smeltery.plans.silver import cleanse_sales
 from smeltery.schemas import BIGINT, BRONZE, DATE, FACT, SALES, TEXT, TIMESTAMP, extended, schema_of
 from smeltery.storage.tables import StoredTable
 from smeltery.storage.warehouse import Warehouse
-from smeltery.streaming.sinks import UpsertTable, reused, start_stream
+from smeltery.streaming.sinks import UpsertTable, start_stream, state_on_disk
 
 _MEASURES = ("line_count", "total_quantity", "total_amount")
 _DAILY = schema_of(order_date=DATE, **dict.fromkeys(_MEASURES, BIGINT))
@@ -63,9 +63,15 @@ def stream_distinct_lines(
     )
 
     def write(changed: DataFrame, label: str) -> None:
-        distinct_lines_table(warehouse).append_rows(changed.where("is_new").drop("is_new"), label)
+        table = distinct_lines_table(warehouse)
+        if table.holds(label):
+            # A replay has nothing to add, but Spark saves the state only if the batch is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.append_rows(changed.where("is_new").drop("is_new"), label)
 
-    return start_stream(warehouse, "distinct_lines", sightings, write, interval, "update")
+    with state_on_disk(warehouse.spark):
+        return start_stream(warehouse, "distinct_lines", sightings, write, interval, "update")
 
 
 def daily_sales_table(warehouse: Warehouse) -> StoredTable:
@@ -86,11 +92,11 @@ def stream_daily_sales(
     ledger = UpsertTable(warehouse.table("ops", "daily_sales_ledger", entries), _latest_deliveries)
 
     def write(lines: DataFrame, label: str) -> None:
-        with reused(_contributions(lines)) as arrived:
-            # The summary goes first, because its change is measured against the old ledger.
-            if not summary.holds(label):
-                summary.full_refresh(_revised(summary.read(), ledger.table.read(), arrived), label)
-            ledger.upsert(arrived.dropna(subset="order_number"), label)
+        ledger.upsert(_contributions(lines), label)
+        if not summary.holds(label):
+            earlier = ledger.table.read([part for part in ledger.table.parts() if part != label])
+            arrived = ledger.table.read([label])
+            summary.full_refresh(_revised(summary.read(), earlier, arrived), label)
 
     return start_stream(warehouse, "daily_sales", cleanse_sales(feed), write, interval)
 
@@ -114,7 +120,7 @@ def _latest_deliveries(contributions: DataFrame) -> DataFrame:
 
 def _revised(summary: DataFrame, ledger: DataFrame, arrived: DataFrame) -> DataFrame:
     orders = arrived.where(F.col("order_number").isNotNull())
-    known = ledger.join(orders.select("order_number").distinct(), "order_number", "left_semi")
+    known = ledger.join(orders, "order_number", "left_semi")
     terms = [
         summary,
         arrived.where(F.col("order_number").isNull()),

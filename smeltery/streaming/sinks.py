@@ -28,14 +28,13 @@ def start_stream(
 ) -> StreamingQuery:
     """Call `write` with each batch of `rows` and its label. `interval` is like "5 minutes"."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
+    return (
         rows.writeStream.outputMode(output_mode)
         .foreachBatch(lambda batch, number: write(batch, f"{name}-{number:010d}"))
         .option("checkpointLocation", warehouse.checkpoint_path(name))
         .trigger(**trigger)
+        .start()
     )
-    with _state_on_disk(rows.sparkSession):
-        return writer.start()
 
 
 @contextmanager
@@ -76,8 +75,8 @@ class UpsertTable:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB unless the session names a store: state here outgrows the heap."""
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB, unless the session names another store."""
     if spark.conf.get(_STATE_STORE_SETTING, None):
         yield
         return

@@ -50,7 +50,8 @@ def lookup_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by gender and product line, from the narrow fact joined back to both dimensions."""
     star = Layers.of_extracts(spark, data_dir).star
-    wide = joins.star_join(star.fact, {"customer_key": star.customers, "product_key": star.products})
+    dimensions = {"customer_key": star.customers, "product_key": star.products}
+    wide = joins.star_join(star.fact, dimensions)
     return wide.groupBy("gender", "product_line").agg(total("sales_amount").alias("total_amount"))
 
 
@@ -64,7 +65,8 @@ def create_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the six cleansed tables, fill them and describe them."""
-    warehouse, layers = Warehouse.scratch(spark, in_catalog=True), Layers.of_extracts(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, in_catalog=True)
+    layers = Layers.of_extracts(spark, data_dir)
     setup.create_silver_tables(warehouse)
     silver.load_silver(warehouse, layers.as_of, layers.bronze)
     return setup.describe_tables(warehouse)
@@ -92,7 +94,8 @@ def with_load_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver locations, loaded and then read by their catalog name."""
-    warehouse, layers = Warehouse.scratch(spark, in_catalog=True), Layers.of_extracts(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, in_catalog=True)
+    layers = Layers.of_extracts(spark, data_dir)
     silver.load_silver_table(warehouse, LOCATIONS, layers.bronze(LOCATIONS), layers.as_of)
     return warehouse.scan_table("silver", LOCATIONS)
 

@@ -52,7 +52,8 @@ def case_when(spark: SparkSession, data_dir: str) -> DataFrame:
         (amount != quantity * F.abs(price), "mismatch"),
     ]
     trouble = logic.case_when(troubles, default="none").alias("trouble")
-    return read_extract(spark, data_dir, SALES).groupBy(trouble).agg(F.count("*").alias("row_count"))
+    sales = read_extract(spark, data_dir, SALES)
+    return sales.groupBy(trouble).agg(F.count("*").alias("row_count"))
 
 
 def map_codes(spark: SparkSession, data_dir: str) -> DataFrame:

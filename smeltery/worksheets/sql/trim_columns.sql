@@ -1,2 +1,4 @@
-SELECT * REPLACE (trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname)
+SELECT * REPLACE (
+    trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname
+)
 FROM crm_cust_info

@@ -128,7 +128,7 @@ ROWS = {
             "1,AA-BB-C,n,1,M,,2024-01-01 10:00:60",
             "1,AA-BB-C,n,1,M,,2024-02-30 10:00:00",
         ),
-        *_file("erp_loc_a101/edge.csv", "k," + "x" * 50 + "\r", "k," + "x" * 50 + "\r\r", '"a,b",c'),
+        *_file("erp_loc_a101/edge.csv", f"k,{'x' * 50}\r", f"k,{'x' * 50}\r\r", '"a,b",c'),
         *_file("erp_loc_a101/garbled.csv", "k,DE", *[""] * 11),
         *_file("erp_cust_az12/bare.csv"),
         *_file("erp_cust_az12", "k,2000-01-01,F"),

@@ -1,3 +1,4 @@
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
 from uuid import uuid4
@@ -8,7 +9,11 @@ from pyspark.sql import SparkSession
 from smeltery.operators.skew import MIN_HOT_ROWS_SETTING
 from smeltery.session import build_session
 from smeltery.storage.warehouse import Warehouse
-from tests.support import settings
+from tests import awkward
+from tests.support import land, sample_dir, settings
+
+# The tables are tiny, so the optimizing compiler would cost more than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so the optimizing compiler would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -30,6 +34,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def extracts(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The smallest sample together with the awkward rows."""
+    folder = tmp_path_factory.mktemp("extracts")
+    for table, rows in awkward.ROWS.items():
+        land(folder, table, rows)
+        sample = f"{sample_dir('sf0.001')}/{table}.parquet"
+        shutil.copyfile(sample, folder / f"{table}.parquet" / "sample.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse with a name of its own in the catalog."""

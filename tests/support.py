@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from smeltery import schemas
+from smeltery import plain_sql, schemas
 from smeltery.session import literal_rows
 
 
@@ -24,7 +24,8 @@ def sample_dir(name: str) -> str:
 
 def frame(spark: SparkSession, schema: str | StructType, rows: Sequence[tuple]) -> DataFrame:
     """A small DataFrame from a DDL string or a schema."""
-    return literal_rows(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return literal_rows(spark, rows, declared)
 
 
 def extract(spark: SparkSession, table: str, rows: Sequence[tuple]) -> DataFrame:
@@ -78,6 +79,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(result, bag(expected))
 
 
+def assert_as_stated(result: DataFrame, name: str, data_dir: str) -> None:
+    """The result is what the named plain SQL statement gives."""
+    assert_matches_sql(result, plain_sql.statement(name), data_dir)
+
+
 def final_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution settled on."""
     result.collect()
@@ -94,7 +100,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

@@ -1,30 +1,16 @@
 """Every query with an exact result, compared with DuckDB running its plain SQL statement."""
 
-import shutil
-
 import pytest
 
 from smeltery import plain_sql, schemas
 from smeltery.registry import all_queries
-from tests import awkward
-from tests.support import assert_matches_sql, land, sample_dir, settings
+from tests.support import assert_as_stated, land, settings
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if name in plain_sql.names()]
 ESTIMATED = sorted(QUERIES.keys() - EXACT)
 
 
-@pytest.fixture(scope="module")
-def extracts(tmp_path_factory) -> str:
-    """The smallest sample together with the awkward rows."""
-    folder = tmp_path_factory.mktemp("extracts")
-    for table, rows in awkward.ROWS.items():
-        land(folder, table, rows)
-        sample = f"{sample_dir('sf0.001')}/{table}.parquet"
-        shutil.copyfile(sample, folder / f"{table}.parquet" / "sample.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def empty_extracts(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
@@ -34,7 +20,7 @@ def empty_extracts(tmp_path_factory) -> str:
 
 
 def compare(spark, name: str, data_dir: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql.statement(name), data_dir)
+    assert_as_stated(QUERIES[name](spark, data_dir), name, data_dir)
 
 
 @pytest.mark.parametrize("name", EXACT)
