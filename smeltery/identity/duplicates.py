@@ -7,7 +7,8 @@ from smeltery.functions.numbers import or_zero
 from smeltery.functions.text import match_key, non_blank
 from smeltery.operators.components import connected_components
 from smeltery.operators.fuzzy import near_matches
-from smeltery.operators.joins import Lookup, inner_join_sources, join_summary
+from smeltery.operators.joins import Lookup, inner_join_sources
+from smeltery.operators.skew import join_summary
 
 
 def probable_duplicates(

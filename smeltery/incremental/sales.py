@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import match_key
-from smeltery.operators.joins import join_summary
 from smeltery.operators.relational import union_all
+from smeltery.operators.skew import join_summary
 from smeltery.plans.silver import silver_sales
 from smeltery.schemas import LOADED_AT, SALES, TIMESTAMP
 from smeltery.storage.scratch import materialize

@@ -31,7 +31,7 @@ def predict_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual units per category for the months of the last quarter."""
-    sales = Layers.of_extracts(spark, data_dir).star.sales
+    sales = Layers.of_extracts(spark, data_dir).unsorted_star.sales
     return demand.forecast_category_demand(sales, LAST_QUARTER)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.logic import any_of
 from smeltery.functions.text import Side, has_stray_spaces
-from smeltery.operators.joins import Lookup, join_summary
+from smeltery.operators.joins import Lookup, count_matches
 from smeltery.operators.relational import comparable, group_having
 
 
@@ -53,18 +53,6 @@ def check_join_fanout(joined: DataFrame, key: str) -> DataFrame:
     return groups.agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
-def count_matches(df: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
-    """Add a named column per lookup with the number of its rows that match.
-
-    This predicts a join's fan-out without producing the multiplied rows.
-    """
-    for name, (rows, on, key) in lookups.items():
-        keyed = rows.where(F.col(key).isNotNull())
-        counts = keyed.groupBy(comparable(rows, key).alias("_key")).agg(F.count("*").alias(name))
-        df = join_summary(df.withColumn("_key", comparable(df, on)), counts, ["_key"], "left")
-    return df.drop("_key").fillna(0, list(lookups))
-
-
 def check_foreign_keys(
     fact: DataFrame, dimensions: Mapping[str, Lookup], label: str = "missing_from"
 ) -> DataFrame:
@@ -73,6 +61,7 @@ def check_foreign_keys(
     The fact is read once for all dimensions, where anti joins would read it once for each.
     """
     counted = count_matches(fact, {f"_in_{name}": lookup for name, lookup in dimensions.items()})
-    missing = F.array(*(F.when(F.col(f"_in_{name}") == 0, name) for name in dimensions))
-    orphans = counted.where(any_of(F.col(f"_in_{name}") == 0 for name in dimensions))
-    return orphans.select(F.explode(missing).alias(label), *fact.columns).dropna(subset=label)
+    lacks = {name: F.col(f"_in_{name}") == 0 for name in dimensions}
+    missing = F.explode(F.array(*(F.when(lacking, name) for name, lacking in lacks.items())))
+    orphans = counted.where(any_of(lacks.values()))
+    return orphans.select(missing.alias(label), *fact.columns).dropna(subset=label)

@@ -7,7 +7,7 @@ halves the length of every chain, and no step adds links or gathers a node's nei
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import join_summary
+from smeltery.operators.skew import join_summary
 from smeltery.storage.scratch import materialize
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.logic import ColumnOrName, as_column
-from smeltery.operators.joins import join_summary
+from smeltery.operators.skew import join_summary
 
 _PICKS = {"first": F.min, "last": F.max}
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import join_summary
+from smeltery.operators.skew import join_summary, shuffle_partitions
 from smeltery.storage.scratch import materialize
 
 # Longer texts have too many variants to list. They meet on the lengths of their variants instead.
@@ -31,9 +31,12 @@ def near_matches(
     def holders(side: str) -> DataFrame:
         return rows.withColumnsRenamed({identifier: f"_id_{side}", text: f"_text_{side}"})
 
+    # A fixed number of partitions: spellings take few bytes, but listing their variants is slow.
+    spellings = rows.select(*block, text).distinct()
+    spellings = spellings.repartition(shuffle_partitions(df.sparkSession), F.hash(*block, text))
     first, second = F.col("_id_a"), F.col("_id_b")
     return (
-        _close_spellings(rows.select(*block, text).distinct(), block, text, max_edits)
+        _close_spellings(spellings, block, text, max_edits)
         .join(holders("a"), [*block, "_text_a"])
         .join(holders("b"), [*block, "_text_b"])
         .where(F.when(F.col("distance") == 0, first < second).otherwise(first != second))

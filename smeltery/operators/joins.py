@@ -1,19 +1,21 @@
 """Equi-joins with the sources' semantics.
 
 Text keys match when folded, null matches nothing and repeated keys multiply rows. No join is
-hinted: Spark broadcasts a side that it measures to be small, and shuffles otherwise. The joins
-are shaped so that adaptive execution can split the partition of a hot key among several tasks.
+hinted: Spark broadcasts a side that it measures to be small, and shuffles otherwise.
+
+Adaptive execution splits the partition of a hot key only in a join that has a stage to itself.
+Joins in a row on one column would share a stage, so here each gets a shuffle of its own.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.logic import all_of
 from smeltery.operators.relational import comparable
-from smeltery.operators.skew import find_hot_keys
+from smeltery.operators.skew import find_hot_keys, join_summary
 
 
 class Lookup(NamedTuple):
@@ -26,8 +28,8 @@ class Lookup(NamedTuple):
 
 def inner_join_sources(df: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     """The rows that have a match in every lookup, with the lookups' other columns."""
-    for lookup in lookups:
-        df = _join(df, lookup.on, _keyed(lookup), "inner")
+    for lookup, turn in _with_turns(lookups):
+        df = df.join(_keyed(lookup), _matches(df, lookup.on, turn)).drop("_match")
     return df
 
 
@@ -37,18 +39,29 @@ def left_enrich(df: DataFrame, lookups: Iterable[Lookup], keep_keys: bool = Fals
     Spark cannot split the right side of a left join. So a key that is hot in a lookup, such as a
     placeholder id, is taken out and matched by an inner join, in which it can.
     """
-    for lookup in lookups:
-        keyed = _keyed(lookup, keep_keys)
-        hot_keys = find_hot_keys(keyed, ["_match"])
-        if hot_keys:
+    for lookup, turn in _with_turns(lookups):
+        keyed, matches = _keyed(lookup, keep_keys), _matches(df, lookup.on, turn)
+        if hot_keys := find_hot_keys(keyed, ["_match"]):
             ordinary, hot = hot_keys.split(keyed, ["_match"])
-            others = _join(_without_match(df, lookup.on, hot), lookup.on, ordinary, "left")
-            df = others.union(_join(df, lookup.on, hot, "inner"))
+            others = _without_match(df, lookup.on, hot).join(ordinary, matches, "left")
+            df = others.union(df.join(hot, matches)).drop("_match")
         else:
-            df = _join(df, lookup.on, keyed, "left")
+            df = df.join(keyed, matches, "left").drop("_match")
     return df
 
 
+def count_matches(df: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
+    """Add a named column per lookup with the number of its rows that match.
+
+    This predicts a join's fan-out without producing the multiplied rows.
+    """
+    # Turns start at 1, because the counting has already shuffled by the bare key.
+    for turn, (name, lookup) in enumerate(lookups.items(), start=1):
+        counts = _keyed(lookup).groupBy("_match").agg(F.count("*").alias(name))
+        df = df.join(counts, _matches(df, lookup.on, turn), "left").drop("_match")
+    return df.fillna(0, list(lookups))
+
+
 def lookup_surrogate_keys(fact: DataFrame, dimensions: Mapping[str, Lookup]) -> DataFrame:
     """Swap natural keys for the named surrogate keys. Orphans stay, with a null key."""
     key_maps = [
@@ -61,22 +74,16 @@ def lookup_surrogate_keys(fact: DataFrame, dimensions: Mapping[str, Lookup]) ->
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Every fact row with the attributes of each dimension, found by the named surrogate key."""
     for key, rows in dimensions.items():
-        fact = _join(fact, key, _keyed(Lookup(rows, key, key)), "left")
+        fact = fact.join(_keyed(Lookup(rows, key, key)), _matches(fact, key), "left").drop("_match")
     return fact
 
 
-def join_summary(
-    df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to a table that has one row per group. Keys match exactly, null matching null.
-
-    Use this to join an aggregate back to its input. Spark would put a plain join into the
-    aggregate's own stage, where a hot key's partition cannot be split. Null-safe keys give the
-    join shuffles of its own.
-    """
-    renamed = {key: f"_summary_{key}" for key in keys}
-    same_group = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return df.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+def _with_turns(lookups: Iterable[Lookup]) -> Iterator[tuple[Lookup, int]]:
+    """Each lookup with the number of earlier ones that join on the same column."""
+    earlier = Counter()
+    for lookup in lookups:
+        yield lookup, earlier[lookup.on]
+        earlier[lookup.on] += 1
 
 
 def _keyed(lookup: Lookup, keep_key: bool = False) -> DataFrame:
@@ -85,8 +92,12 @@ def _keyed(lookup: Lookup, keep_key: bool = False) -> DataFrame:
     return keyed if keep_key else keyed.drop(lookup.key)
 
 
-def _join(df: DataFrame, on: str, keyed: DataFrame, how: str) -> DataFrame:
-    return df.join(keyed, comparable(df, on) == F.col("_match"), how).drop("_match")
+def _matches(df: DataFrame, on: str, turn: int = 0) -> Column:
+    """The join condition. Later turns also compare a hash, which only changes the partitioning."""
+    key, match = comparable(df, on), F.col("_match")
+    if turn == 0:
+        return key == match
+    return (key == match) & (F.hash(key, F.lit(turn)) == F.hash(match, F.lit(turn)))
 
 
 def _without_match(df: DataFrame, on: str, keyed: DataFrame) -> DataFrame:

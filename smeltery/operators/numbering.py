@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.logic import ColumnOrName
 from smeltery.functions.numbers import or_zero, total
-from smeltery.operators.joins import join_summary
+from smeltery.operators.skew import join_summary
 from smeltery.storage.scratch import materialize
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -61,10 +61,10 @@ def rank_descending(df: DataFrame, column: str, name: str) -> DataFrame:
     return join_summary(rows, ranks, [column])
 
 
-def surrogate_key_sql(
-    query: str, order: str, name: str, columns: Sequence[str], slices: int
-) -> str:
-    """SQL that numbers the rows of `query` by its column `order`, for view definitions.
+def surrogate_key_sql(query: str, name: str, columns: Sequence[str], slices: int) -> str:
+    """SQL that numbers rows, for view definitions.
+
+    `query` gives `columns`, each row's `place` in the order and how many `copies` it stands for.
 
     A view cannot store anything, so its slices must come out the same each time Spark evaluates
     them. They are cut at the rows with the smallest hashes, a repeatable sample of bounded size,
@@ -75,17 +75,17 @@ def surrogate_key_sql(
     listed = ", ".join(columns)
     return f"""
         WITH counted AS (
-            SELECT {listed}, {order}, count(*) AS copies FROM ({query}) GROUP BY ALL
+            SELECT {listed}, place, sum(copies) AS copies FROM ({query}) GROUP BY ALL
         ), cut_points AS (
-            SELECT {order} FROM counted
-            ORDER BY xxhash64({order}), {order}, copies LIMIT {slices - 1}
+            SELECT place FROM counted
+            ORDER BY xxhash64(place), place, copies LIMIT {slices - 1}
         ), searchable AS (
-            SELECT *, (SELECT sort_array(collect_list({order})) FROM cut_points) AS cuts
+            SELECT *, (SELECT sort_array(collect_list(place)) FROM cut_points) AS cuts
             FROM counted
         ), sliced AS (
-            SELECT {listed}, {order}, copies, aggregate(
+            SELECT {listed}, place, copies, aggregate(
                 array({steps}), 0,
-                (passed, step) -> if(get(cuts, passed + step - 1) <= {order}, passed + step, passed)
+                (passed, step) -> if(get(cuts, passed + step - 1) <= place, passed + step, passed)
             ) AS slice
             FROM searchable
         ), offsets AS (
@@ -93,7 +93,7 @@ def surrogate_key_sql(
             FROM sliced GROUP BY slice
         ), spans AS (
             SELECT /*+ BROADCAST(offsets) */ {listed}, copies, earlier + sum(copies) OVER (
-                PARTITION BY slice ORDER BY {order}, {listed} ROWS UNBOUNDED PRECEDING
+                PARTITION BY slice ORDER BY place, {listed} ROWS UNBOUNDED PRECEDING
             ) AS last_key
             FROM sliced LEFT JOIN offsets USING (slice)
         ), runs AS (

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.logic import ColumnOrName, as_column
-from smeltery.operators.joins import join_summary
 from smeltery.operators.numbering import assign_surrogate_key
-from smeltery.operators.skew import HotKeys, find_hot_keys
+from smeltery.operators.skew import HotKeys, find_hot_keys, join_summary
 
 
 class Neighbour(NamedTuple):

@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task, so that operators can spread them."""
+"""Finding the groups that are too large for one task, and joining so that they can be split."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.logic import ColumnOrName
+from smeltery.functions.logic import ColumnOrName, all_of
 from smeltery.storage.scratch import materialize
 
 # Session setting for the size up to which a group is never worth spreading.
@@ -61,13 +61,27 @@ def split_large_groups(
     """The rows of groups of at most `max_rows` rows, and those of larger groups if there are any.
 
     This counts every group, which costs more than `find_hot_keys`. In return the small groups
-    have a fixed bound, so they may be collected into arrays. The key must not be null.
+    have a fixed bound, so they may be collected into arrays.
     """
     sizes = df.groupBy(key).count()
     large = materialize(sizes.where(F.col("count") > max_rows).select(key), "large-groups")
     if large.isEmpty():
         return df, None
-    return df.join(large, key, "left_anti"), df.join(large, key, "left_semi")
+    return join_summary(df, large, [key], "left_anti"), join_summary(df, large, [key], "left_semi")
+
+
+def join_summary(
+    df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table that has one row per group. Keys match exactly, null matching null.
+
+    Use this wherever the same keys are grouped just before or after the join. Spark would put a
+    plain join into the aggregate's stage, where a hot key's partition cannot be split. Null-safe
+    keys give the join shuffles of its own.
+    """
+    renamed = {key: f"_summary_{key}" for key in keys}
+    same_group = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    return df.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

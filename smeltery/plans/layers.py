@@ -42,9 +42,9 @@ class Layers:
         silver = cache(lambda table: warehouse.silver(table).read())
         return cls(warehouse.spark, bronze, silver, as_of or datetime.now())
 
-    def dimension(self, model: Model) -> DataFrame:
+    def dimension(self, model: Model, gap_free: bool = True) -> DataFrame:
         """One dimension with its surrogate keys."""
-        return model.build(*map(self.silver, model.inputs))
+        return model.build(*map(self.silver, model.inputs), gap_free=gap_free)
 
     @cached_property
     def dimensions(self) -> list[DataFrame]:
@@ -55,3 +55,9 @@ class Layers:
     def star(self) -> Star:
         """The whole gold layer."""
         return Star.from_lines(self.silver(schemas.SALES), *self.dimensions)
+
+    @cached_property
+    def unsorted_star(self) -> Star:
+        """The same rows under arbitrary keys, which is cheaper for reports that show no key."""
+        dimensions = in_parallel(self.spark, partial(self.dimension, gap_free=False), DIMENSIONS)
+        return Star.from_lines(self.silver(schemas.SALES), *dimensions)

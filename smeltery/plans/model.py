@@ -17,6 +17,7 @@ from smeltery.operators.joins import Lookup, left_enrich
 from smeltery.operators.numbering import assign_surrogate_key, surrogate_key_sql
 from smeltery.operators.relational import project_rename
 from smeltery.schemas import LOADED_AT
+from smeltery.storage.scratch import materialize
 
 
 class Link(NamedTuple):
@@ -62,26 +63,38 @@ class Model:
         ]
         return left_enrich(self.source_rows(source).drop(LOADED_AT), lookups, keep_keys)
 
-    def build(self, source: DataFrame, *linked: DataFrame) -> DataFrame:
-        """The table as a DataFrame."""
+    def build(self, source: DataFrame, *linked: DataFrame, gap_free: bool = True) -> DataFrame:
+        """The table as a DataFrame. Without `gap_free`, keys are merely unique, saving a sort."""
         rows = self.joined(source, *linked)
         if not self.key:
             return project_rename(rows, self.columns)
-        numbered = assign_surrogate_key(rows, [F.expr(term) for term in self.key_order], self.key)
-        return project_rename(numbered, {self.key: self.key, **self.columns})
+        if gap_free:
+            keyed = assign_surrogate_key(rows, [F.expr(term) for term in self.key_order], self.key)
+        else:
+            keyed = materialize(rows.withColumn(self.key, F.monotonically_increasing_id()), "keyed")
+        return project_rename(keyed, {self.key: self.key, **self.columns})
 
     def view_sql(self, catalog_name: Callable[[str], str], slices: int) -> str:
         """The table as a query over the catalog. A dimension is numbered in `slices` pieces."""
-        clauses = [f"FROM {catalog_name(self.source)} AS {self.source}"]
+        shown = ", ".join(f"{expression} AS {name}" for name, expression in self.columns.items())
+        tables = {table: catalog_name(table) for table in self.inputs}
+        if not self.key:
+            return f"SELECT {shown} {self._from_clause(tables)}"
+        # A view cannot look for hot keys first, so it joins the copies of a linked row as one.
+        linked = [link.table for link in self.links]
+        for table in linked:
+            tables[table] = f"(SELECT *, count(*) AS copies FROM {tables[table]} GROUP BY ALL)"
+        copies = " * ".join(["1", *(f"coalesce({table}.copies, 1)" for table in linked)])
+        place = f"struct({', '.join(self.key_order)})"
+        rows = f"SELECT {shown}, {place} AS place, {copies} AS copies {self._from_clause(tables)}"
+        return surrogate_key_sql(rows, self.key, list(self.columns), slices)
+
+    def _from_clause(self, tables: Mapping[str, str]) -> str:
+        clauses = [f"FROM {tables[self.source]} AS {self.source}"]
         for link in self.links:
             sides = [f"{self.source}.{link.on}", f"{link.table}.{link.key}"]
             condition = " = ".join(map(match_key_sql, sides) if link.is_text else sides)
-            clauses.append(f"LEFT JOIN {catalog_name(link.table)} AS {link.table} ON {condition}")
+            clauses.append(f"LEFT JOIN {tables[link.table]} AS {link.table} ON {condition}")
         if self.valid_until:
             clauses.append(f"WHERE {self.valid_until} IS NULL")
-        shown = ", ".join(f"{expression} AS {name}" for name, expression in self.columns.items())
-        if not self.key:
-            return f"SELECT {shown} {' '.join(clauses)}"
-        place = f"struct({', '.join(self.key_order)}) AS place"
-        ordered = f"SELECT {shown}, {place} {' '.join(clauses)}"
-        return surrogate_key_sql(ordered, "place", self.key, list(self.columns), slices)
+        return " ".join(clauses)

@@ -9,7 +9,7 @@ from smeltery.functions import rules
 from smeltery.functions.logic import any_of, case_when, is_true
 from smeltery.functions.text import match_key
 from smeltery.operators import checks
-from smeltery.operators.joins import Lookup
+from smeltery.operators.joins import Lookup, count_matches
 from smeltery.operators.relational import computed_once, distinct_counts, labelled
 from smeltery.plans.gold import DIM_PRODUCTS, DIMENSIONS
 from smeltery.plans.layers import Layers
@@ -77,7 +77,7 @@ def customer_fanout(layers: Layers) -> DataFrame:
     people, places = map(F.col, lookups)
     one = F.lit(1)
     return (
-        checks.count_matches(layers.silver(CUSTOMERS), lookups)
+        count_matches(layers.silver(CUSTOMERS), lookups)
         .select(
             "cst_id",
             *lookups,

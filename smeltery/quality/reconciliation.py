@@ -47,7 +47,7 @@ def monthly_totals(layers: Layers) -> DataFrame:
         F.col("sls_sales").alias("bronze_amount"),
         repair_sales_amount(*SALES_MEASURES).alias("silver_amount"),
     )
-    gold = layers.star.fact.select(
+    gold = layers.unsorted_star.fact.select(
         "order_date",
         F.lit(1).alias("gold_rows"),
         F.col("sales_amount").alias("gold_amount"),

@@ -10,17 +10,17 @@ from smeltery.storage.warehouse import Warehouse
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per month, with a running total and growth over the year before."""
-    return sales.monthly_sales_trend(Layers.of_extracts(spark, data_dir).star)
+    return sales.monthly_sales_trend(Layers.of_extracts(spark, data_dir).unsorted_star)
 
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by category and subcategory, with subtotals and shares."""
-    return sales.category_sales_rollup(Layers.of_extracts(spark, data_dir).star)
+    return sales.category_sales_rollup(Layers.of_extracts(spark, data_dir).unsorted_star)
 
 
 def demographic_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and buyers by every combination of country, gender and birth decade."""
-    return sales.demographic_sales_cube(Layers.of_extracts(spark, data_dir).star)
+    return sales.demographic_sales_cube(Layers.of_extracts(spark, data_dir).unsorted_star)
 
 
 def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.logic import case_when, differs
 from smeltery.operators.dedupe import latest_rows
-from smeltery.operators.joins import join_summary
+from smeltery.operators.skew import join_summary
 from smeltery.plans.silver import cleanse_customers, latest_customer_records
 from smeltery.schemas import BIGINT, CUSTOMER_FEED, EXTRACTS, TEXT, TIMESTAMP, extended, schema_of
 from smeltery.storage.warehouse import Warehouse

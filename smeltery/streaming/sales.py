@@ -8,6 +8,7 @@ from smeltery.functions.numbers import total
 from smeltery.functions.text import match_key
 from smeltery.operators.dedupe import latest_rows
 from smeltery.operators.relational import project_rename, union_all
+from smeltery.operators.skew import join_summary
 from smeltery.plans.gold import FACT_SALES
 from smeltery.plans.silver import cleanse_sales
 from smeltery.schemas import BIGINT, BRONZE, DATE, FACT, SALES, TEXT, TIMESTAMP, extended, schema_of
@@ -120,7 +121,7 @@ def _latest_deliveries(contributions: DataFrame) -> DataFrame:
 
 def _revised(summary: DataFrame, ledger: DataFrame, arrived: DataFrame) -> DataFrame:
     orders = arrived.where(F.col("order_number").isNotNull())
-    known = ledger.join(orders, "order_number", "left_semi")
+    known = join_summary(ledger, orders.select("order_number").distinct(), ["order_number"], "semi")
     terms = [
         summary,
         arrived.where(F.col("order_number").isNull()),

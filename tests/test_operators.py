@@ -77,13 +77,13 @@ def test_keys_and_views_number_rows_like_a_global_sort(spark, rng):
     assert_rows(assign_surrogate_key(df, ["day", "name"], "key"), expected)
 
     df.createOrReplaceTempView("unnumbered")
-    query = "SELECT *, struct(day, name) AS place FROM unnumbered"
-    assert_rows(spark.sql(surrogate_key_sql(query, "place", "key", df.columns, 11)), expected)
+    query = "SELECT *, struct(day, name) AS place, 1 AS copies FROM unnumbered"
+    assert_rows(spark.sql(surrogate_key_sql(query, "key", df.columns, 11)), expected)
 
 
 def test_a_view_numbers_more_copies_than_fit_one_run(spark):
-    query = "SELECT least(id, 2) AS value, least(id, 2) AS place FROM range(150000)"
-    numbered = spark.sql(surrogate_key_sql(query, "place", "key", ["value"], 4))
+    query = "SELECT least(id, 2) AS value, least(id, 2) AS place, 1 AS copies FROM range(150000)"
+    numbered = spark.sql(surrogate_key_sql(query, "key", ["value"], 4))
     assert_rows(numbered, [(key, min(key - 1, 2)) for key in range(1, 150_001)])
 
 

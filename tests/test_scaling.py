@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from smeltery import schemas
 from smeltery.operators.baskets import Baskets
-from smeltery.operators.joins import Lookup, join_summary, left_enrich
+from smeltery.operators.joins import Lookup, count_matches, left_enrich
 from smeltery.operators.numbering import assign_surrogate_key
+from smeltery.operators.skew import join_summary
 from smeltery.registry import all_queries
 from tests.support import assert_as_stated, assert_rows, final_plan, land, run_sql, settings
 
@@ -41,6 +42,12 @@ def like_a_cluster(spark, small_groups_are_hot):
         yield
 
 
+@pytest.fixture
+def rows(spark):
+    """Ids, a third of which have the key 0."""
+    return spark.range(30_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+
+
 @pytest.fixture(scope="module")
 def skewed(extracts, tmp_path_factory) -> str:
     """The extracts in several files each, with one value on a third of the rows of each key."""
@@ -80,17 +87,21 @@ def test_the_fact_splits_its_hot_product_and_its_hot_customer(spark, skewed):
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop|Broadcast", plan)
 
 
-def test_joining_an_aggregate_back_splits_the_hot_key(spark):
-    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+def test_joining_an_aggregate_back_splits_the_hot_key(spark, rows):
     assert "skew=true" in final_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))
 
 
-def test_a_key_that_is_hot_in_the_lookup_is_split(spark):
-    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+def test_a_key_that_is_hot_in_the_lookup_is_split(spark, rows):
     enriched = left_enrich(spark.range(100).toDF("wanted"), [Lookup(rows, "wanted", "key")])
     assert "skew=true" in final_plan(enriched)
 
 
+def test_joins_in_a_row_on_one_hot_column_are_all_split(spark, rows):
+    lookups = {name: Lookup(spark.range(1000).toDF(name), "key", name) for name in "ab"}
+    for joined in (left_enrich(rows, lookups.values()), count_matches(rows, lookups)):
+        assert final_plan(joined).count("skew=true") == 2
+
+
 def test_a_mass_of_identical_rows_is_numbered_by_several_tasks(spark):
     rows = spark.range(16_000, numPartitions=16).select(F.lit("same").alias("value"))
     numbered = assign_surrogate_key(rows, ["value"], "key")
