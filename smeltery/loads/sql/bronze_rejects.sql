@@ -1,3 +1,3 @@
 SELECT file_path, line_no, reason, column_name, line_text, file_refused
-FROM $judged_lines
+FROM $validated_lines
 WHERE reason IS NOT NULL

@@ -4,6 +4,7 @@ Tables are registered as external, so dropping or repointing an entry never touc
 """
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,12 +28,24 @@ def table_names(spark: SparkSession, namespace: str) -> list[str]:
     return sorted(entry.tableName for entry in entries if not entry.isTemporary)
 
 
-def empty_namespace(spark: SparkSession, namespace: str) -> None:
-    """Drop every view and table of a namespace."""
-    entries = spark.sql(f"SHOW VIEWS IN {namespace}").collect()
-    views = {entry.viewName for entry in entries if not entry.isTemporary}
-    for name in table_names(spark, namespace):
-        spark.sql(f"DROP {'VIEW' if name in views else 'TABLE'} {namespace}.`{name}`")
+def empty_namespaces(spark: SparkSession, namespaces: Iterable[str]) -> None:
+    """Drop every view and table of the namespaces.
+
+    If someone has put a managed table there, nothing is dropped: that would delete their files.
+    """
+    views, tables = [], []
+    for namespace in namespaces:
+        entries = spark.sql(f"SHOW VIEWS IN {namespace}").collect()
+        view_names = {entry.viewName for entry in entries if not entry.isTemporary}
+        for name in table_names(spark, namespace):
+            (views if name in view_names else tables).append(f"{namespace}.{name}")
+    managed = [name for name in tables if spark.catalog.getTable(name).tableType == "MANAGED"]
+    if managed:
+        raise ValueError(f"drop or move the managed tables {managed} first")
+    for name in views:
+        spark.sql(f"DROP VIEW {name}")
+    for name in tables:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def point_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:

@@ -45,8 +45,7 @@ class Warehouse:
         The files stay where they are and show up among `superseded_folders`.
         """
         if self.name:
-            for layer in LAYERS:
-                catalog.empty_namespace(self.spark, self.namespace(layer))
+            catalog.empty_namespaces(self.spark, map(self.namespace, LAYERS))
         self._home = self._generations.start_empty()
 
     def namespace(self, layer: str) -> str:

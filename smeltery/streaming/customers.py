@@ -9,6 +9,7 @@ from smeltery.operators.dedupe import latest_rows
 from smeltery.operators.skew import join_summary
 from smeltery.plans.silver import cleanse_customers, latest_customer_records
 from smeltery.schemas import BIGINT, CUSTOMER_FEED, EXTRACTS, TEXT, TIMESTAMP, extended, schema_of
+from smeltery.storage.scratch import materialize
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.sinks import UpsertTable, reused, start_stream
 
@@ -16,7 +17,7 @@ MAX_WAIT_HOURS = 168
 
 _LINE = schema_of(sls_ord_num=TEXT, sls_prd_key=TEXT, sls_cust_id=BIGINT, extracted_at=TIMESTAMP)
 _STATUSES = extended(
-    _LINE, customer_seen_at=TIMESTAMP, status=TEXT, arrived_in=TEXT, judged_in=TEXT
+    _LINE, customer_seen_at=TIMESTAMP, status=TEXT, arrived_in=TEXT, rated_in=TEXT
 )
 _SIGHTINGS = schema_of(sls_cust_id=BIGINT, first_seen_at=TIMESTAMP)
 
@@ -47,11 +48,12 @@ def stream_waiting_lines(
 ) -> StreamingQuery:
     """Track the order lines of unknown customers until the customer feed brings their record.
 
-    A line is stored at once with its status so far, and judged again when a record for its
+    A line is stored at once with its status so far, and rated again when a record for its
     customer arrives. A watermarked join of the streams could not take back its verdicts.
     """
     sightings, statuses = _sightings(warehouse), _statuses(warehouse)
     known_ids = known_customers.select(F.col("cst_id").alias("sls_cust_id")).distinct()
+    known_ids = materialize(known_ids, "known-customers")
     lines = sales_feed.select(*_LINE.names, F.lit(True).alias("is_line"))
     records = customer_feed.select(
         F.col("cst_id").alias("sls_cust_id"), "extracted_at", F.lit(False).alias("is_line")
@@ -65,7 +67,7 @@ def stream_waiting_lines(
             sightings.upsert(seen, label)
             fresh = unknown.where("is_line").select(*_LINE.names, F.lit(label).alias("arrived_in"))
             waiting = join_summary(statuses.table.read(), seen, ["sls_cust_id"], "left_semi")
-            statuses.upsert(_judged(fresh, _last_verdicts(waiting), sightings.read(), label), label)
+            statuses.upsert(_rated(fresh, _last_verdicts(waiting), sightings.read(), label), label)
 
     return start_stream(warehouse, "waiting_lines", events, write, interval)
 
@@ -76,10 +78,10 @@ def line_statuses(warehouse: Warehouse) -> DataFrame:
     It is ready if the record came first, waited if the record followed within MAX_WAIT_HOURS, and
     orphan if it came later or has not come yet.
     """
-    return _statuses(warehouse).read().drop("arrived_in", "judged_in")
+    return _statuses(warehouse).read().drop("arrived_in", "rated_in")
 
 
-def _judged(fresh: DataFrame, waiting: DataFrame, sightings: DataFrame, label: str) -> DataFrame:
+def _rated(fresh: DataFrame, waiting: DataFrame, sightings: DataFrame, label: str) -> DataFrame:
     """Verdicts on the fresh lines, and on those waiting lines whose verdict changes."""
     sent, first_seen = F.col("extracted_at"), F.col("first_seen_at")
     deadline = sent + F.make_dt_interval(hours=F.lit(MAX_WAIT_HOURS))
@@ -89,7 +91,7 @@ def _judged(fresh: DataFrame, waiting: DataFrame, sightings: DataFrame, label: s
     return (
         join_summary(lines, sightings, ["sls_cust_id"], "left")
         .where(F.col("status").isNull() | differs(seen, "customer_seen_at"))
-        .withColumns({"customer_seen_at": seen, "status": status, "judged_in": F.lit(label)})
+        .withColumns({"customer_seen_at": seen, "status": status, "rated_in": F.lit(label)})
         .drop("first_seen_at")
     )
 
@@ -99,8 +101,8 @@ def _earliest(sightings: DataFrame) -> DataFrame:
 
 
 def _last_verdicts(statuses: DataFrame) -> DataFrame:
-    """Lines have no id, but those that agree on these three columns are always judged together."""
-    return latest_rows(statuses, ["sls_cust_id", "extracted_at", "arrived_in"], "judged_in")
+    """Lines have no id, but those that agree on these three columns are always rated together."""
+    return latest_rows(statuses, ["sls_cust_id", "extracted_at", "arrived_in"], "rated_in")
 
 
 def _records(warehouse: Warehouse) -> UpsertTable:

@@ -39,9 +39,9 @@ def stream_fault_windows(
     The state and the table grow by four rows a day, so the table is simply rewritten each batch.
     """
     faults = _faults()
-    judged = feed.withColumns(faults).withColumn("faulty_lines", any_of(map(F.col, faults)))
+    flagged = feed.withColumns(faults).withColumn("faulty_lines", any_of(map(F.col, faults)))
     windows = (
-        judged.groupBy(F.window("extracted_at", WINDOW_LENGTH, WINDOW_STEP))
+        flagged.groupBy(F.window("extracted_at", WINDOW_LENGTH, WINDOW_STEP))
         .agg(
             F.count("*").alias("line_count"),
             *(F.count_if(fault).alias(fault) for fault in [*faults, "faulty_lines"]),

@@ -1,6 +1,6 @@
 WITH crm_sales_details AS (
     FROM crm_sales_delta
-), judged AS (
+), flagged AS (
     SELECT time_bucket(INTERVAL 6 HOURS, extracted_at) - to_hours(unnest([0, 6, 12, 18]))
             AS window_start,
         sls_ord_num IS NULL OR sls_prd_key IS NULL OR sls_cust_id IS NULL AS bad_key,
@@ -15,5 +15,5 @@ SELECT window_start, count(*) AS line_count,
     count(*) FILTER (bad_measure) AS measure_faults,
     count(*) FILTER (bad_key OR bad_date OR bad_measure) AS faulty_lines,
     faulty_lines * 20 > line_count AS alert
-FROM judged
+FROM flagged
 GROUP BY window_start

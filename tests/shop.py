@@ -61,7 +61,7 @@ FACT = [
 def write_csv(path: Path, lines: list[str], ending: str = "\n") -> None:
     """Write a header and the lines."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("".join(line + ending for line in ["﻿header", *lines]).encode())
+    path.write_bytes("".join(line + ending for line in ["\ufeffheader", *lines]).encode())
 
 
 def deliver(folder: Path) -> str:

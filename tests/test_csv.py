@@ -1,5 +1,7 @@
 import gzip
 from collections import defaultdict
+from datetime import date
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,9 +9,10 @@ import pytest
 from smeltery import schemas
 from smeltery.loads.bronze import load_bronze
 from smeltery.schemas import DEMOGRAPHICS, LOCATIONS
+from smeltery.sources import csv_lines
 from smeltery.sources.csv_files import read_csv_folder, read_csv_source
 from tests.shop import write_csv
-from tests.support import assert_as_stated, assert_rows, sample_dir, settings
+from tests.support import assert_as_stated, assert_rows, extract, sample_dir, settings
 
 NUMBERED_NAME = schemas.schema_of(number=schemas.INT, name=schemas.TEXT)
 
@@ -38,6 +41,19 @@ def test_bad_lines_are_skipped_up_to_the_limit(spark, tmp_path):
         read_csv_source(spark, str(tmp_path), NUMBERED_NAME, max_errors=4)
 
 
+def test_exactly_the_days_of_the_calendar_are_good(spark):
+    lines, days, rejects = [], [], []
+    for line_no, parts in enumerate(product([900, 1900, 2023, 2024], range(14), range(33)), 2):
+        lines.append(("days.csv", line_no, "{:04}-{:02}-{:02}".format(*parts)))
+        try:
+            days.append((date(*parts),))
+        except ValueError:
+            rejects.append((line_no,))
+    numbered, schema = extract(spark, schemas.CSV_LINES, lines), schemas.schema_of(day=schemas.DATE)
+    assert_rows(csv_lines.good_rows(numbered, schema).select("day"), days)
+    assert_rows(csv_lines.bad_lines(numbered, schema).select("line_no"), rejects)
+
+
 def test_files_can_be_named_per_table_and_compressed(spark, warehouse, tmp_path):
     write_csv(tmp_path / "erp" / "people.csv", ["K1,,F", "K2,yesterday,M"])
     (tmp_path / "erp" / "places.csv.gz").write_bytes(gzip.compress(b"header\nK-1,DE"))

@@ -1,4 +1,4 @@
-"""The models, judged on data that they have not seen."""
+"""The models, tested on data that they have not seen."""
 
 import math
 from collections import Counter, defaultdict

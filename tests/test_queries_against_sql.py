@@ -1,5 +1,7 @@
 """Every query with an exact result, compared with DuckDB running its plain SQL statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from smeltery import plain_sql, schemas
@@ -23,9 +25,18 @@ def compare(spark, name: str, data_dir: str) -> None:
     assert_as_stated(QUERIES[name](spark, data_dir), name, data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, extracts) -> dict[str, Future]:
+    """The selected comparisons, run four at a time because each is too small to keep Spark busy."""
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, name, extracts) for name in names}
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_result_is_exact(spark, extracts, name):
-    compare(spark, name, extracts)
+def test_result_is_exact(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_samples_sketches_and_models_lack_a_statement():

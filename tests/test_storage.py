@@ -99,6 +99,15 @@ def test_a_reset_empties_its_own_warehouse_and_nothing_else(spark, warehouse, tm
     assert files <= set(tmp_path.rglob("*"))
 
 
+def test_a_reset_refuses_to_delete_an_analysts_own_table(spark, warehouse):
+    warehouse.bronze(LOCATIONS).full_refresh(extract(spark, LOCATIONS, [FIRST]))
+    spark.range(1).write.saveAsTable(warehouse.catalog_name("gold", "notes"))
+    with pytest.raises(ValueError, match="managed tables"):
+        warehouse.reset()
+    assert_rows(warehouse.scan_table("gold", "notes"), [(0,)])
+    assert_rows(warehouse.scan_table("bronze", LOCATIONS), [FIRST])
+
+
 def test_recreating_one_layer_leaves_the_other(spark, warehouse):
     warehouse.bronze(LOCATIONS).full_refresh(extract(spark, LOCATIONS, [FIRST]))
     setup.create_silver_tables(warehouse)
