@@ -25,6 +25,11 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with special characters percent-encoded, as libraries outside Hadoop want it."""
+        return self._location.toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._files.exists(self._location)
@@ -37,7 +42,15 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Put an empty file into the folder, making the folder if need be."""
-        self._files.create((self / name)._location, False).close()
+        (self / name).write_bytes(b"")
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path, which must not be taken."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def rename(self, target: Self) -> None:
         """Move the folder to a path that is not taken."""
