@@ -32,7 +32,7 @@ from smeltery.llm.words import (
 )
 
 # Stems are a word's first bytes. They let a rare inflection profit from the common ones.
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 _FULL_STOPS = byte_class(b".!?")
 _SIEVE_BITS = 20
 
@@ -53,7 +53,7 @@ def fit_toxicity_model(
     label_column: str = "toxic",
     *,
     max_cues: int = 4_096,
-    penalty: float = 0.3,
+    penalty: float = 0.1,
     max_rows: int = 20_000,
     max_bytes: int = 128 << 20,
     id_column: str = "doc_id",
@@ -254,5 +254,17 @@ def _fit(rows: pa.Table, n_cues: int, penalty: float) -> tuple[np.ndarray, float
         loss += penalty * (roots @ roots) + 0.05 * (drift @ drift)
         return loss, np.concatenate([by_root, [by_bias, by_leak] + 0.1 * drift])
 
-    best = minimize(objective, np.concatenate([np.full(n_cues, 0.3), prior]), 400)
+    start = np.sqrt(0.1 + 3 * _excess_share(toxic, owners_of(bounds), cues, n_cues))
+    best = minimize(objective, np.concatenate([start, prior]), 400)
     return best[:-2] ** 2, float(best[-2]), float(sigmoid(best[-1]))
+
+
+def _excess_share(toxic: np.ndarray, owners: np.ndarray, cues: np.ndarray, n_cues: int) -> np.ndarray:
+    """A cautious estimate, from 0 to 1, of how often each cue on its own makes a text toxic.
+
+    The fit starts from these. From all-zero weights it can end with the leak explaining everything.
+    """
+    owners, cues = np.divmod(np.unique(owners * n_cues + cues), max(n_cues, 1))
+    seen, hits = np.bincount(cues, minlength=n_cues), np.bincount(cues, toxic[owners], n_cues)
+    expected = seen * toxic.sum() / max(len(toxic), 1)
+    return np.maximum(hits - expected - 2 * np.sqrt(expected), 0) / (seen - expected + 2)
