@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.frames import with_fields
 from smeltery.llm.tasks import batch_udf, structs
 from smeltery.llm.training import labelled_sample, minimize, sigmoid
-from smeltery.llm.words import Texts, flattened, lists, mix
+from smeltery.llm.words import Texts, Words, flattened, lists, mix
 
 # A word's shape keeps its punctuation and reduces other bytes to: lower case, capital or digit.
 _SHAPES = bytes.maketrans(
@@ -124,25 +124,14 @@ def _graded(
 def _features(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, bucket and value of each entry of the texts' sparse vectors, in that order.
 
-    Every word counts as itself, and as its shape together with whether it and the word before it
-    have been seen together in the text already. A value is the root of the count's share of the
-    words, so length does not change a vector's norm. Length is a feature of its own.
+    Every word counts three times: as itself, as its shape, and as whether it echoes the word before
+    it or an earlier pair of words. A value is the root of the count's share of the words, so length
+    does not change a vector's norm. Length is a feature of its own.
     """
     texts = Texts.of(column)
     words = texts.words()
-    classes = np.frombuffer(texts.data.translate(_SHAPES), np.uint8)
-    last = words.ends - 1
-    shapes = np.minimum(words.ends - words.starts, 12)
-    for position in (words.starts, (words.starts + last) // 2, last):
-        shapes = shapes << 8 | classes[position]
-
-    first, pairs = words.windows(range(2))
-    pairs += mix(words.owners[first].view(np.uint64))
-    order = np.argsort(pairs)
-    shapes[first[order[1:][np.diff(pairs[order]) == 0]] + 1] |= 1 << 32
-
-    hashes = np.concatenate([words.hashes, mix(shapes.view(np.uint64))])
-    cells = np.tile(words.owners, 2) * buckets + (hashes % np.uint64(buckets)).view(np.int64)
+    hashes = np.concatenate([words.hashes, mix(_shapes(words)), mix(~_echoes(words))])
+    cells = np.tile(words.owners, 3) * buckets + (hashes % np.uint64(buckets)).view(np.int64)
     cells, counts = np.unique(cells, return_counts=True)
     owners, columns = np.divmod(cells, buckets)
     values = np.sqrt(counts / words.counts[owners])
@@ -157,6 +146,25 @@ def _features(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, n
     )
 
 
+def _shapes(words: Words) -> np.ndarray:
+    """Whether each word is long, and the kinds of its first, middle and last two bytes."""
+    kinds, last = np.frombuffer(words.texts.data.translate(_SHAPES), np.uint8), words.ends - 1
+    shapes = np.minimum((words.ends - words.starts) // 4, 3)
+    for position in (words.starts, (words.starts + last) // 2, np.maximum(last - 1, words.starts), last):
+        shapes = shapes << 8 | kinds[position]
+    return shapes.view(np.uint64)
+
+
+def _echoes(words: Words) -> np.ndarray:
+    """For each word, 1 if it equals the word before, plus 2 if the two stand together once more."""
+    first, pairs = words.windows(range(2))
+    pairs += mix(words.owners[first].view(np.uint64))
+    order, echoes = np.argsort(pairs), np.zeros(len(words.starts), np.uint64)
+    echoes[first + 1] = words.hashes[first] == words.hashes[first + 1]
+    echoes[first[order[1:][np.diff(pairs[order]) == 0]] + 1] += np.uint64(2)
+    return echoes
+
+
 def _vectors(buckets: int, texts: pa.Array) -> pa.StructArray:
     owners, columns, values = _features(texts, buckets)
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
