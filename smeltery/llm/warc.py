@@ -100,7 +100,7 @@ def write_warc(
     # The pages meet their originals by id, so the copies of one payload do not pile up in a task.
     revisits = _revisits(rows.where(F.length("payload") >= min_revisit_bytes))
     records = join_summary(rows, revisits, ["id", "digest"], "left")
-    write = partial(_write_archive, folder.uri, dictionary, level, as_record)
+    write = partial(_write_archive, folder.path, dictionary, level, as_record)
     (written,) = map_batches(records, write, "records long").agg(F.sum("records")).first()
     folder.mark("_SUCCESS")
     return written or 0
@@ -247,7 +247,7 @@ def _frames_of(paths: Iterable[str], max_bytes: int) -> Iterator[tuple[str, int,
                 yield path, offset, content
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop calls S3 by another scheme than pyarrow does."""
-    scheme, colon, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(("s3" if scheme == "s3a" else scheme) + colon + rest)
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """Unlike pyarrow, Hadoop leaves special characters in a path as they are, and calls S3 s3a."""
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
