@@ -25,11 +25,6 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path}/{name}")
 
-    @property
-    def uri(self) -> str:
-        """The path with special characters percent-encoded, as libraries outside Hadoop want it."""
-        return self._location.toUri().toASCIIString()
-
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._files.exists(self._location)
