@@ -78,7 +78,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every match of the split pattern is encoded on its own."""
-        return self._cache.encode(Texts.of(texts))
+        return self._cache.encode(Texts.of(texts), self._encode_pieces)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids."""
@@ -151,7 +151,7 @@ class BytePairCodec:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_pieces)
+        return PieceCache()
 
     @cached_property
     def _byte_ids(self) -> np.ndarray:

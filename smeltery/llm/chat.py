@@ -145,7 +145,7 @@ def format_conversations(
         spark,
         lambda conversations: _format(shared.value, template, render, conversations),
         "formatted binary, token_ids array<int>, token_ends array<int>, loss_mask array<boolean>",
-        ENCODING_SLICE_BYTES // 4,
+        ENCODING_SLICE_BYTES,
     )
     rows = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
     examples = with_fields(_parts(rows, max_part_bytes), format_parts(F.col("turns")))

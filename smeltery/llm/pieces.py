@@ -12,13 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from smeltery.llm.words import NOT_SPACE, Texts, byte_class, lists
+from smeltery.llm.words import NOT_SPACE, Texts, Words, byte_class, flattened, lists
 
 # The split pattern of byte-level vocabularies. No token reaches across two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Slices for encoding are large, because each one pays for a look into the cache.
-ENCODING_SLICE_BYTES = 8 << 20
+# Slices for encoding are larger than usual, so that more of their pieces repeat.
+ENCODING_SLICE_BYTES = 1 << 20
+# The room that the cache has for an average piece.
+_BYTES_PER_PIECE = 16
+_IDS_PER_PIECE = 6
 
 _ALPHANUMERIC = byte_class((ascii_letters + digits).encode())
 _PUNCTUATION = byte_class(punctuation.encode())
@@ -52,40 +55,63 @@ def cut_into_pieces(texts: Texts) -> tuple[Texts, np.ndarray]:
 
 
 class PieceCache:
-    """Encodes texts, asking `encode_pieces` only for pieces that it has not seen lately.
+    """Remembers the ids of pieces, in a fixed amount of memory, and starts afresh when that is full.
 
-    When pieces and ids outgrow `max_bytes`, the half that has gone unused the longest is dropped.
+    A table leads from a piece's hash to where it may be stored, and the stored bytes are compared.
+    So a collision costs one more encoding and never changes a result.
     """
 
-    def __init__(
-        self, encode_pieces: Callable[[list[bytes]], pa.ListArray], max_bytes: int = 32 << 20
-    ):
-        self._encode_pieces = encode_pieces
-        self._max_bytes = max_bytes
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-        self._idle = np.zeros(0, np.int64)
-
-    def encode(self, texts: Texts) -> pa.ListArray:
-        """The token ids of each text."""
+    def __init__(self, max_pieces: int = 1 << 20):
+        self._max_pieces = max_pieces
+        self._start_afresh()
+
+    def encode(
+        self, texts: Texts, encode_pieces: Callable[[list[bytes]], pa.ListArray]
+    ) -> pa.ListArray:
+        """The token ids of each text. Only pieces that are not remembered go to `encode_pieces`."""
         pieces, bounds = cut_into_pieces(texts)
         coded = pieces.column().dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        while self._pieces.nbytes + self._ids.nbytes > self._max_bytes and len(self._idle):
-            kept = np.argsort(self._idle, kind="stable")[: len(self._idle) // 2]
-            self._pieces, self._ids = self._pieces.take(kept), self._ids.take(kept)
-            self._idle = self._idle[kept]
+        distinct = Texts.of(coded.dictionary)
+        whole = Words(distinct, distinct.bounds[:-1], distinct.bounds[1:], np.arange(len(distinct) + 1))
+        cells = (whole.hashes % np.uint64(len(self._table))).view(np.int64)
+        slots = self._table[cells]
+        is_known = pc.equal(self._pieces.take(slots), coded.dictionary).to_numpy(False)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        unseen = coded.dictionary.take(new)
+        fresh = encode_pieces(unseen.to_pylist())
+        places = np.empty(len(distinct), np.int32)
+        places[np.concatenate([known, new])] = np.arange(len(distinct))
+        ids = pa.concat_arrays([self._ids.take(slots[known]), fresh])
+        ids = ids.take(places[coded.indices.to_numpy()])
+        self._remember(cells[new], Texts.of(unseen), fresh)
         return lists(ids.offsets.to_numpy()[bounds], ids.values)
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(places >= 0)
-        slots = np.full(len(distinct), -1)
-        slots[places[known]] = known
-        new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._pieces) + np.arange(len(new))
-        unseen = distinct.take(new)
-        self._ids = pa.concat_arrays([self._ids, self._encode_pieces(unseen.to_pylist())])
-        self._pieces = pa.concat_arrays([self._pieces, unseen])
-        self._idle = np.concatenate([np.where(places < 0, self._idle + 1, 0), np.zeros_like(new)])
-        return self._ids.take(slots)
+    def _start_afresh(self) -> None:
+        """Slot 0 holds the empty piece, to which all unused cells of the table lead."""
+        self._count = 1
+        self._table = np.zeros(4 * self._max_pieces, np.int32)
+        self._byte_bounds, self._id_bounds = np.zeros((2, self._max_pieces + 1), np.int32)
+        self._bytes = np.empty(_BYTES_PER_PIECE * self._max_pieces, np.uint8)
+        self._values = np.empty(_IDS_PER_PIECE * self._max_pieces, np.int32)
+
+    def _remember(self, cells: np.ndarray, pieces: Texts, ids: pa.ListArray) -> None:
+        first, end = self._count, self._count + len(pieces)
+        for bounds, store, (new_bounds, values) in [
+            (self._byte_bounds, self._bytes, (pieces.bounds, pieces.octets)),
+            (self._id_bounds, self._values, flattened(ids)),
+        ]:
+            if end > self._max_pieces or int(bounds[first]) + len(values) > len(store):
+                return self._start_afresh()
+            bounds[first : end + 1] = bounds[first] + new_bounds
+            store[bounds[first] : bounds[end]] = values
+        self._table[cells], self._count = np.arange(first, end), end
+
+    @property
+    def _pieces(self) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._byte_bounds), pa.py_buffer(self._bytes)]
+        return pa.Array.from_buffers(pa.binary(), self._count, buffers)
+
+    @property
+    def _ids(self) -> pa.ListArray:
+        return lists(self._id_bounds[: self._count + 1], self._values)

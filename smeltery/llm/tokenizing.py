@@ -1,6 +1,6 @@
 """Encoding batches of texts with a vocabulary of the `tokenizers` library."""
 
-import json
+import os
 from functools import cached_property
 from pathlib import Path
 from typing import Self
@@ -8,12 +8,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from smeltery.llm.pieces import PieceCache
-from smeltery.llm.words import Texts
+from smeltery.llm.words import Texts, bounds_of, lists
 
-# The library keeps some hundred bytes per token of each text that it is given.
-_TEXTS_PER_CALL = 256
+# The library keeps some hundred bytes per token of what it is given.
+_PIECES_PER_CALL = 256
 
 
 class TextTokenizer:
@@ -32,7 +34,8 @@ class TextTokenizer:
 
     @cached_property
     def library(self) -> Tokenizer:
-        """The library's own tokenizer."""
+        """The library's own tokenizer. It gets no threads, as Spark runs a task on each core."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -42,15 +45,16 @@ class TextTokenizer:
     @cached_property
     def is_byte_level(self) -> bool:
         """Whether it does nothing to a text but split it by the byte-level pattern and merge."""
-        parts = json.loads(self.definition)
-        splitter = parts["pre_tokenizer"] or {}
+        library, splitter = self.library, self.library.pre_tokenizer
         return (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not parts["normalizer"]
-            and not parts["model"].get("dropout")
-            and all(token["special"] for token in parts["added_tokens"])
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and library.normalizer is None
+            and isinstance(model := library.model, BPE)
+            and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(library.token_to_id, ByteLevel.alphabet())
+            and all(token.special for token in library.get_added_tokens_decoder().values())
         )
 
     @cached_property
@@ -64,17 +68,22 @@ class TextTokenizer:
     def encode(self, texts: Texts) -> pa.ListArray:
         """The ids that the library gives each text. Bytes that are not UTF-8 count as U+FFFD."""
         if self.is_byte_level:
-            return self._cache.encode(texts)
-        return self._encode_each(texts.column().to_pylist())
+            return self._cache.encode(texts, self._encode_pieces)
+        strings = (text.decode(errors="replace") for text in texts.column().to_pylist())
+        ids = [self.library.encode(string, add_special_tokens=False).ids for string in strings]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_each)
+        return PieceCache()
 
-    def _encode_each(self, texts: list[bytes]) -> pa.ListArray:
-        ids = []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
-            encodings = self.library.encode_batch_fast(some, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        return pa.array(ids, pa.list_(pa.int32()))
+    def _encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
+        """Many pieces go to the library as one sequence, and their sizes tell where each ends."""
+        words, found = [piece.decode(errors="replace") for piece in pieces], []
+        for start in range(0, len(words), _PIECES_PER_CALL):
+            (encoding,) = self.library.encode_batch_fast(
+                [words[start : start + _PIECES_PER_CALL]], is_pretokenized=True, add_special_tokens=False
+            )
+            found += encoding.ids
+        ids, ends = np.array(found, np.int32), bounds_of([len(word.encode()) for word in words])
+        return lists(np.searchsorted(bounds_of(self.token_bytes[ids]), ends), ids)
