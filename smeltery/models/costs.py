@@ -1,6 +1,6 @@
 """Estimating what a product costs, as a better stand-in for a missing cost than zero."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from smeltery.operators.relational import union_all
 from smeltery.session import in_parallel
 from smeltery.storage.scratch import materialize
 
-# The model has one weight for each of the most frequent traits.
-_TRAITS = 512
+# Every trait is hashed to a weight. With this many weights per trait, few have to share one.
+_WEIGHTS_PER_TRAIT = 32
+_MAX_WEIGHTS = 1 << 22
 # The range of a positive cost in the source.
 _LOWEST_COST, _HIGHEST_COST = 1.0, 2.0**31
 
@@ -33,28 +34,41 @@ def impute_product_cost(raw_products: DataFrame, folds: int = 5) -> DataFrame:
         F.log("prd_cost").alias("label"),
         _traits().alias("traits"),
     )
-    versions = materialize(_encoder(versions).transform(versions).drop("traits"), "traits")
-    known = dict(versions.groupBy("fold").agg(F.count("label")).collect())
+    versions = materialize(versions, "traits")
+    encoder = _encoder(versions)
+    # Versions with equal traits are one weighted example. Decimals add up the same in any order.
+    alike = versions.dropna(subset="label").groupBy("fold", "traits")
+    mean = F.avg(F.col("label").cast("decimal(18, 14)")).cast("double")
+    examples = alike.agg(mean.alias("label"), F.count("*").alias("weight"))
+    examples = materialize(
+        encoder.transform(examples.sortWithinPartitions("fold", "traits")), "costs"
+    )
+    known = dict(examples.groupBy("fold").sum("weight").collect())
 
     def score(fold: int) -> DataFrame:
-        own = versions.where(F.col("fold") == fold)
-        examples = sum(known.values()) - known.get(fold, 0)
-        if not examples:
+        own = encoder.transform(versions.where(F.col("fold") == fold))
+        others = sum(known.values()) - known.get(fold, 0)
+        if not others:
             return own.withColumn("prediction", F.lit(0.0))
-        others = versions.where((F.col("fold") != fold) & F.col("label").isNotNull())
-        ridge = LinearRegression(solver="normal", regParam=0.5 / examples, standardization=False)
-        return ridge.fit(others).transform(own)
+        ridge = LinearRegression(
+            solver="l-bfgs",
+            maxIter=50,
+            regParam=0.5 / others,
+            standardization=False,
+            weightCol="weight",
+        )
+        return ridge.fit(examples.where(F.col("fold") != fold)).transform(own)
 
     estimate = F.least(F.greatest(F.exp("prediction"), F.lit(_LOWEST_COST)), F.lit(_HIGHEST_COST))
     scored = union_all(in_parallel(raw_products.sparkSession, score, range(folds)))
     return scored.select("prd_id", "prd_key", "prd_cost", estimate.alias("estimated_cost"))
 
 
-def _encoder(versions: DataFrame) -> CountVectorizerModel:
-    """Encodes the most frequent traits. CountVectorizer would break ties differently each run."""
-    frequencies = versions.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    frequent = [row.trait for row in frequencies.orderBy(F.desc("count"), "trait").take(_TRAITS)]
-    return CountVectorizerModel.from_vocabulary(frequent or [""], "traits", "features")
+def _encoder(versions: DataFrame) -> HashingTF:
+    traits = versions.select(F.explode("traits").alias("trait"))
+    (distinct,) = traits.agg(F.approx_count_distinct("trait")).first()
+    size = min(1 << (_WEIGHTS_PER_TRAIT * distinct).bit_length(), _MAX_WEIGHTS)
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=size)
 
 
 def _traits() -> Column:

@@ -1,25 +1,28 @@
 """Monthly demand per product category: a linear trend times a factor for the season.
 
 Categories share their seasonal factors, because a small category's own months are mostly noise.
-After the first aggregation, the sizes here depend only on the categories and the calendar.
+Every month counts, with a weight that fades with its age. The fit is robust: it starts from running
+medians and is repeated, each time trusting less the months that lie far off, as after a mistyped
+quantity. After the first aggregation, sizes depend only on the categories and the calendar.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import month_number, month_start
-from smeltery.functions.numbers import or_zero, total, widened
+from smeltery.functions.numbers import or_zero, total
 from smeltery.functions.text import match_key
 from smeltery.storage.scratch import materialize
 
-# How many months of history give the season and the trend. Older and placeholder dates drop out.
-SEASON_MONTHS = 48
-TREND_MONTHS = 24
+# The ages, in months, at which a month counts half for the trend and for the season.
+TREND_HALF_LIFE = 9
+SEASON_HALF_LIFE = 36
 
-# For learning, a line counts as at most this multiple of the 99th percentile of line quantities.
-_OUTLIER_FACTOR = 10
+_PASSES = 2
+# A month is trusted half if it is off by this many of its category's usual months.
+_DOUBTFUL_ERROR = 1.5
 
 
 def forecast_category_demand(sales: DataFrame, first_month: date, months: int = 3) -> DataFrame:
@@ -28,77 +31,97 @@ def forecast_category_demand(sales: DataFrame, first_month: date, months: int =
     `sales` is the star's wide table. The forecast draws only on rows before `first_month`.
     """
     month = F.col("month")
-    histogram = materialize(
-        sales.groupBy(
-            match_key("category").alias("category"),
-            (month_number("order_date") - month_number(F.lit(first_month))).alias("month"),
-            "quantity",
-        )
-        .agg(F.count("*").alias("lines"))
-        .dropna(subset=["category", "month"]),
-        "demand",
-    )
-    past = histogram.where(month < 0)
-    history = materialize(_monthly_units(past.where(month >= -SEASON_MONTHS)), "demand")
-    seasons = _seasonal_factors(history)
-    actuals = histogram.groupBy("category", "month").agg(
-        total(F.col("quantity") * F.col("lines")).alias("actual_units")
-    )
-    ahead = past.select("category").distinct()
-    ahead = ahead.withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-    forecast = (F.col("level") + F.col("slope") * month) * F.col("factor")
+    totals = sales.groupBy(
+        match_key("category").alias("category"),
+        (month_number("order_date") - month_number(F.lit(first_month))).alias("month"),
+    ).agg(total("quantity").alias("units"))
+    totals = materialize(totals.dropna(), "demand")
+    fit = _first_guess(_with_idle_months(totals.where(month < 0)))
+    for _ in range(_PASSES):
+        fit = _with_trends(_with_seasons(fit))
+    fit = materialize(fit, "demand")
+
+    trends = fit.select("category", "level", "slope").distinct()
+    ahead = trends.withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+    forecast = (F.col("level") + F.col("slope") * month) * F.coalesce("factor", F.lit(1.0))
     return (
-        _with_factor(ahead, seasons)
-        .join(_trends(history, seasons), "category", "left")
-        .join(actuals, ["category", "month"], "left")
+        ahead.withColumn("season", _season())
+        .join(fit.select(_season().alias("season"), "factor").distinct(), "season", "left")
+        .join(totals, ["category", "month"], "left")
         .select(
             "category",
             F.add_months(month_start(F.lit(first_month)), month).alias("forecast_month"),
-            or_zero("actual_units").alias("actual_units"),
+            or_zero("units").alias("actual_units"),
             F.round(F.greatest(forecast, F.lit(0.0)), 3).alias("forecast_units"),
         )
     )
 
 
-def _monthly_units(histogram: DataFrame) -> DataFrame:
-    """Units per category in every month since its first sale, with mistyped quantities damped."""
-    usual = histogram.agg(F.percentile(F.abs(widened("quantity")), 0.99, F.col("lines")))
-    limit = _OUTLIER_FACTOR * (usual.first()[0] or 1.0)
-    damped = F.greatest(F.least(or_zero("quantity"), F.lit(limit)), F.lit(-limit))
-    calendar = histogram.groupBy("category").agg(F.sequence(F.min("month"), F.lit(-1)).alias("all"))
-    return (
-        calendar.select("category", F.explode("all").alias("month"), F.lit(0.0).alias("units"))
-        .union(histogram.select("category", "month", damped * F.col("lines")))
-        .groupBy("category", "month")
-        .agg(F.sum("units").alias("units"))
+def _with_idle_months(totals: DataFrame) -> DataFrame:
+    """Add 0 units for each month in which a category that had sold before sold nothing.
+
+    When no category has sold anything for a year, that is a gap in the records and not a lack of
+    demand. So a placeholder date adds a few idle months and not a century of them.
+    """
+    year_after = F.sequence("month", F.least(F.col("month") + 11, F.lit(-1)))
+    recorded = totals.select(F.explode(year_after).alias("month")).distinct()
+    spans = totals.groupBy("category").agg(F.sequence(F.min("month"), F.lit(-1)).alias("months"))
+    calendar = spans.select("category", F.explode("months").alias("month")).join(recorded, "month")
+    filled = calendar.join(totals, ["category", "month"], "left")
+    return filled.withColumn("units", or_zero("units").cast("double"))
+
+
+def _first_guess(history: DataFrame) -> DataFrame:
+    category = Window.partitionBy("category")
+    nearby = category.orderBy("month").rangeBetween(-6, 6)
+    usual = F.median(F.abs(F.nullif("units", F.lit(0.0)))).over(category)
+    return history.withColumns(
+        {
+            "usual": F.coalesce(usual, F.lit(1.0)),
+            "trend": F.greatest(F.percentile("units", 0.5).over(nearby), F.lit(0.0)),
+            "factor": F.lit(1.0),
+        }
     )
 
 
-def _seasonal_factors(history: DataFrame) -> DataFrame:
-    """For each month of the year, all its units relative to what the overall trend expects."""
-    overall = history.groupBy("month").agg(F.sum("units").alias("units"))
-    every_month = Window.partitionBy()
-    level = F.regr_intercept("units", "month").over(every_month)
-    slope = F.regr_slope("units", "month").over(every_month)
+def _with_seasons(fit: DataFrame) -> DataFrame:
+    """For each month of the year, all its units relative to what the trends expect."""
+    season = _whole(Window.partitionBy(_season()).orderBy("category", "month"))
+    weight = _weight(SEASON_HALF_LIFE)
+    sold, expected = (F.sum(weight * F.col(name)).over(season) for name in ("units", "trend"))
+    factor = F.coalesce(F.try_divide(sold, expected), F.lit(1.0))
+    return fit.withColumn("factor", F.greatest(factor, F.lit(0.0)))
+
+
+def _with_trends(fit: DataFrame) -> DataFrame:
+    """Each category's weighted least-squares line through its months, with the season taken out."""
+    category = _whole(Window.partitionBy("category").orderBy("month"))
+    x, y, weight = F.col("month"), or_zero(F.try_divide("units", "factor")), F.col("weight")
+    means = {
+        name: F.try_divide(F.sum(weight * term).over(category), F.sum(weight).over(category))
+        for name, term in {"x": x, "y": y, "xx": x * x, "xy": x * y}.items()
+    }
+    weighted = fit.withColumn("weight", _weight(TREND_HALF_LIFE) * F.col("factor"))
     return (
-        overall.where(F.col("units") > 0)
-        .withColumn("expected", level + slope * F.col("month"))
-        .where(F.col("expected") > 0)
-        .groupBy(F.pmod("month", F.lit(12)).alias("season"))
-        .agg((F.sum("units") / F.sum("expected")).alias("factor"))
+        weighted.withColumns(means)
+        # The added 1 flattens a line that rests on only a month or two.
+        .withColumn("slope", F.expr("coalesce((xy - x * y) / (xx - x * x + 1), 0)"))
+        .withColumn("level", F.expr("coalesce(y - slope * x, 0)"))
+        .withColumn("trend", F.expr("greatest(level + slope * month, 0)"))
+        .drop("weight", *means)
     )
 
 
-def _with_factor(rows: DataFrame, seasons: DataFrame) -> DataFrame:
-    in_season = rows.withColumn("season", F.pmod("month", F.lit(12)))
-    return in_season.join(seasons, "season", "left").fillna(1.0, "factor")
+def _weight(half_life: int) -> Column:
+    expected = F.col("trend") * F.col("factor")
+    error = (F.col("units") - expected) / (_DOUBTFUL_ERROR * F.greatest(expected, "usual"))
+    return F.pow(2.0, F.col("month") / half_life) / (1 + F.pow(error, 4))
 
 
-def _trends(history: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Each category's least-squares line through its recent months, with the season taken out."""
-    recent = _with_factor(history.where(F.col("month") >= -TREND_MONTHS), seasons)
-    adjusted = F.col("units") / F.col("factor")
-    return recent.groupBy("category").agg(
-        F.coalesce(F.regr_intercept(adjusted, "month"), F.avg(adjusted)).alias("level"),
-        or_zero(F.regr_slope(adjusted, "month")).alias("slope"),
-    )
+def _season() -> Column:
+    return F.pmod("month", F.lit(12))
+
+
+def _whole(ordered: WindowSpec) -> WindowSpec:
+    """All rows of a partition in a fixed order, so that sums come out the same in every run."""
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

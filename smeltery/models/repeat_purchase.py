@@ -1,5 +1,6 @@
 """How likely each customer is to buy again."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,19 +10,27 @@ from pyspark.sql import functions as F
 
 from smeltery.storage.scratch import materialize
 
-_RECENT_SPANS_IN_DAYS = (90, 180, 365)
+log = logging.getLogger(__name__)
+
+# Orders are counted over these stretches of the past, in horizons.
+_RECENT_SPANS = (0.5, 1, 2)
 
 
 def predict_repeat_purchase(lines: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
     """For each buyer before `cutoff`, the probability of an order within `horizon` from then on.
 
     The model learns the same question one horizon earlier, where the answer is known by the
-    cutoff. Later lines only fill bought_again, against which the probabilities can be tested.
+    cutoff. If most of the history is younger than a horizon, it learns from the older half what
+    the newer half holds. Time is measured in horizons, so what it learns carries over.
+
+    Later lines only fill bought_again, against which the probabilities can be tested.
     """
     visits = lines.select("sls_cust_id", "sls_order_dt").toDF("customer_id", "day").distinct()
-    moments = {"past": cutoff - horizon, "now": cutoff}
-    aggregates = [_snapshot(day, horizon).alias(moment) for moment, day in moments.items()]
-    snapshots = materialize(visits.dropna().groupBy("customer_id").agg(*aggregates), "snapshots")
+    visits = materialize(visits.dropna(), "visits")
+    rehearsal = min(horizon, _median_age(visits, cutoff))
+    moments = {"past": (cutoff - rehearsal, rehearsal), "now": (cutoff, horizon)}
+    aggregates = [_snapshot(*question).alias(moment) for moment, question in moments.items()]
+    snapshots = materialize(visits.groupBy("customer_id").agg(*aggregates), "snapshots")
     training, buyers = (
         snapshots.select("customer_id", f"{moment}.*")
         .where(F.col("order_days") > 0)
@@ -34,15 +43,22 @@ def predict_repeat_purchase(lines: DataFrame, cutoff: date, horizon: timedelta)
     return scored.select("customer_id", "order_days", "bought_again", probability)
 
 
+def _median_age(visits: DataFrame, cutoff: date) -> timedelta:
+    """Unlike the oldest visit, the median one is not thrown off by placeholder dates."""
+    ages = visits.groupBy(F.datediff(F.lit(cutoff), "day").alias("age")).count().where("age > 0")
+    (median,) = ages.agg(F.percentile("age", 0.5, F.col("count"))).first()
+    return timedelta(int(median or 1))
+
+
 def _snapshot(cutoff: date, horizon: timedelta) -> Column:
     """Aggregates a customer's order days into what was known at a cutoff, and what followed."""
     age = F.datediff(F.lit(cutoff), "day")
     past_age = F.when(age > 0, age)
     history = [
         F.count(past_age),
-        F.min(past_age),
-        F.max(past_age),
-        *(F.count_if(past_age <= span) for span in _RECENT_SPANS_IN_DAYS),
+        100 * F.min(past_age) / horizon.days,
+        100 * F.max(past_age) / horizon.days,
+        *(F.count_if(past_age <= span * horizon.days) for span in _RECENT_SPANS),
     ]
     return F.struct(
         F.count(past_age).alias("order_days"),
@@ -54,7 +70,7 @@ def _snapshot(cutoff: date, horizon: timedelta) -> Column:
 def _with_probability(buyers: DataFrame, training: DataFrame) -> DataFrame:
     examples, returned = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if returned in (0, examples):
-        # With only one outcome there is nothing to tell apart, so everyone gets the smoothed rate.
+        log.warning("all %d earlier buyers did alike; everyone gets their smoothed rate", examples)
         return buyers.withColumn("probability", F.lit((returned + 1) / (examples + 2)))
     labelled = training.withColumn("label", F.col("bought_again").cast("int"))
     scored = LogisticRegression(regParam=0.001, tol=1e-5).fit(labelled).transform(buyers)

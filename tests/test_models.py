@@ -3,12 +3,14 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.functions.text import match_key
 from smeltery.models.costs import impute_product_cost
 from smeltery.models.demand import forecast_category_demand
 from smeltery.models.recommendations import recommend_products
@@ -83,6 +85,27 @@ def test_repeat_purchases_are_predicted_from_earlier_lines_only(lines):
     assert_rows(blind.drop("bought_again"), bag(predicted.drop("bought_again")))
 
 
+def test_a_history_shorter_than_the_horizon_still_gives_a_fitted_model(spark):
+    lines = Layers.of_extracts(spark, sample_dir("sf0.1")).silver(SALES)
+    recent = lines.where("sls_order_dt >= '2025-01-01' OR sls_order_dt < '2000-01-01'")
+    buyers = predict_repeat_purchase(recent, CUTOFF, TODAY - CUTOFF).toArrow().to_pandas()
+
+    def area_under_curve(scores) -> float:
+        returned, lost = (scores[buyers.bought_again == flag].to_numpy() for flag in (True, False))
+        return (1 + np.sign(returned[:, None] - lost).mean()) / 2
+
+    assert area_under_curve(buyers.probability) >= area_under_curve(buyers.order_days) - 0.01 > 0.65
+    assert buyers.probability.mean() == pytest.approx(buyers.bought_again.mean(), abs=0.1)
+
+
+def test_a_category_that_sells_in_bulk_is_forecast_in_full(spark):
+    days = [TODAY - timedelta(back) for back in range(1, 823)]
+    rows = [("Pallets", day, 100) for day in days] + [("Socks", day, 1) for day in days] * 250
+    sales = frame(spark, "category string, order_date date, quantity int", rows)
+    for row in forecast_category_demand(sales, QUARTER).collect():
+        assert row.forecast_units == pytest.approx(row.actual_units, rel=0.03)
+
+
 @pytest.mark.parametrize(("sample", "tolerance"), [("sf0.01", 0.35), ("sf0.1", 0.15)])
 def test_the_forecast_is_close_to_what_was_sold(spark, sample, tolerance):
     sales = Layers.of_extracts(spark, sample_dir(sample)).star.sales
@@ -129,6 +152,16 @@ def test_costs_are_estimated_well_and_never_from_the_product_itself(spark, layer
     assert after == pytest.approx(before, rel=1e-9)
 
 
+def test_costs_are_learned_from_every_word_however_many_there_are(spark):
+    rng = Random(2)
+    costs = [rng.randint(10, 5_000) for _ in range(1_500)]
+    rows = [
+        (n, f"K{n}", f"Word{n % 1_500}", costs[n % 1_500], "R", None, None) for n in range(30_000)
+    ]
+    estimated = impute_product_cost(extract(spark, PRODUCTS, rows))
+    assert estimated.where("abs(estimated_cost / prd_cost - 1) <= 0.25").count() >= 0.95 * len(rows)
+
+
 @pytest.mark.parametrize("cost", [None, 1, 7])
 def test_costs_without_any_spread_are_still_estimated(spark, cost):
     raw = extract(spark, PRODUCTS, [(n, f"K{n}", None, cost, None, None, None) for n in range(20)])
@@ -137,9 +170,20 @@ def test_costs_without_any_spread_are_still_estimated(spark, cost):
 
 
 def test_recommendations_beat_the_bestseller_list_on_later_purchases(lines):
+    assert_beats_the_bestseller_list(lines)
+
+
+def test_recommendations_need_no_meaning_in_the_product_numbers(spark):
+    lines = Layers.of_extracts(spark, sample_dir("sf0.1")).silver(SALES)
+    assert_beats_the_bestseller_list(
+        lines.withColumn("sls_prd_key", F.md5(match_key("sls_prd_key")))
+    )
+
+
+def assert_beats_the_bestseller_list(lines) -> None:
     def purchases(rows) -> dict[int, set[str]]:
         bought = defaultdict(set)
-        for customer, product in rows.select("sls_cust_id", "sls_prd_key").dropna().collect():
+        for customer, product in bag(rows.select("sls_cust_id", "sls_prd_key").dropna()):
             bought[customer].add(product.rstrip(" ").upper())
         return bought
 
@@ -148,7 +192,7 @@ def test_recommendations_beat_the_bestseller_list_on_later_purchases(lines):
     charts = Counter(product for bought in earlier.values() for product in sorted(bought))
     bestsellers = [product for product, _ in charts.most_common()]
     baseline_hits = sum(
-        len(later[customer].intersection([p for p in bestsellers if p not in bought][:10]))
+        len(later[customer].intersection(islice((p for p in bestsellers if p not in bought), 10)))
         for customer, bought in earlier.items()
     )
     recommended = recommend_products(lines.where(is_earlier)).collect()
