@@ -1,21 +1,19 @@
 """Finding rows with nearly equal text, without comparing all pairs of a block.
 
-Two texts are within k edits only if deleting up to k characters from each can make them equal.
-So texts are joined on their deletion variants, and only those that meet are compared. No match is
-missed. See Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries" (2007).
+If a text is cut into k + 1 segments, k edits leave one of them intact and near its old place. So
+segments are joined with the substrings of other texts at those places, and only texts that meet are
+compared. No match is missed, whatever the length. See Li, Deng, Wang and Feng, "Pass-Join" (2011).
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import join_summary, shuffle_partitions
+from smeltery.operators.skew import join_summary
 from smeltery.storage.scratch import materialize
 
-# Longer texts have too many variants to list. They meet on the lengths of their variants instead.
-_LONGEST_LISTED = 64
-
 
 def near_matches(
     df: DataFrame, identifier: str, block: Sequence[str], text: str, max_edits: int
@@ -32,8 +30,6 @@ def near_matches(
         return rows.withColumnsRenamed({identifier: f"_id_{side}", text: f"_text_{side}"})
 
     spellings = rows.select(*block, text).distinct()
-    # A fixed number of partitions: spellings take few bytes, but listing their variants is slow.
-    spellings = spellings.repartition(shuffle_partitions(df.sparkSession), F.hash(*block, text))
     first, second = F.col("_id_a"), F.col("_id_b")
     return (
         _close_spellings(spellings, block, text, max_edits)
@@ -53,12 +49,19 @@ def _close_spellings(
     spellings: DataFrame, block: Sequence[str], text: str, max_edits: int
 ) -> DataFrame:
     """Each unordered pair of close spellings of a block once, and each spelling with itself."""
-    variants = spellings.withColumn("_variant", F.explode(_variant_hashes(F.col(text), max_edits)))
-    left, right = (variants.withColumnRenamed(text, f"_text_{side}") for side in "ab")
-    # Spark sizes the variants as if there were one per spelling, and might broadcast them.
+
+    def keyed(side: str, keys: Column) -> DataFrame:
+        return spellings.select(
+            *block, F.col(text).alias(f"_text_{side}"), F.explode(keys).alias("_key")
+        )
+
+    shorter = keyed("a", F.array(*(_key(F.col(text), max_edits, n) for n in range(max_edits + 1))))
+    longer = keyed("b", _probes(F.col(text), max_edits))
+    size_a, size_b = F.length("_text_a"), F.length("_text_b")
+    # Spark sizes the keys as if there were one per spelling, and might broadcast them.
     different = (
-        left.join(right.hint("merge"), [*block, "_variant"])
-        .where(F.col("_text_a") < F.col("_text_b"))
+        shorter.join(longer.hint("merge"), [*block, "_key"])
+        .where((size_a < size_b) | (size_a == size_b) & (F.col("_text_a") < F.col("_text_b")))
         .withColumn("distance", F.levenshtein("_text_a", "_text_b", max_edits))
         .where(F.col("distance") >= 0)
         .select(*block, "_text_a", "_text_b", "distance")
@@ -67,21 +70,23 @@ def _close_spellings(
     return different.union(spellings.select(*block, text, text, F.lit(0)))
 
 
-def _variant_hashes(text: Column, max_edits: int) -> Column:
-    variants = F.array(text)
-    for _ in range(max_edits):
-        variants = F.array_distinct(F.flatten(F.transform(variants, _with_single_deletions)))
-    length, nothing = F.length(text).cast("bigint"), F.array()
-    hashes = F.transform(variants, lambda variant: F.xxhash64(variant))
-    return F.concat(
-        F.when(length <= _LONGEST_LISTED + max_edits, hashes).otherwise(nothing),
-        F.when(length > _LONGEST_LISTED, F.sequence(length - max_edits, length)).otherwise(nothing),
-    )
-
+def _probes(text: Column, max_edits: int) -> Column:
+    """The key of each substring that could be the intact segment of a text no longer than this one.
 
-def _with_single_deletions(text: Column) -> Column:
-    """The text without each of its characters in turn, and finally the text itself."""
-    return F.transform(
-        F.sequence(F.lit(0), F.length(text)),
-        lambda kept: F.concat(F.left(text, kept), F.substr(text, kept + 2)),
-    )
+    There is always an intact segment with at most as many edits before it as segments before it,
+    and likewise after it. That limits how far it can have shifted.
+    """
+    keys = [
+        _key(text, max_edits, segment, growth, shift)
+        for segment, growth in product(range(max_edits + 1), repeat=2)
+        for shift in range(-segment, segment + 1)
+        if abs(growth - shift) <= max_edits - segment
+    ]
+    return F.array_distinct(F.array(*keys))
+
+
+def _key(text: Column, max_edits: int, segment: int, growth: int = 0, shift: int = 0) -> Column:
+    """A hash of what stands, `shift` further on, where a text `growth` shorter has a segment."""
+    size = F.length(text) - growth
+    start, end = ((size * n / (max_edits + 1)).cast("int") for n in (segment, segment + 1))
+    return F.xxhash64(size, F.lit(segment), F.substr(text, start + shift + 1, end - start))
