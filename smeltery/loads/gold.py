@@ -3,14 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery import schemas
-from smeltery.operators.skew import shuffle_partitions
-from smeltery.plans.gold import MODELS, Star
-from smeltery.plans.model import Model
+from smeltery.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
+from smeltery.plans.gold import DIMENSIONS, FACT_SALES, MODELS, Star
+from smeltery.plans.model import Link, Model
 from smeltery.schemas import BIGINT, INT, TEXT, schema_of
 from smeltery.session import in_parallel, literal_rows
 from smeltery.storage import catalog
+from smeltery.storage.scratch import materialize
 from smeltery.storage.tables import StoredTable
 from smeltery.storage.warehouse import Warehouse
 
@@ -27,23 +29,44 @@ def publish_gold(warehouse: Warehouse) -> None:
     """Create or replace the three gold views, dimensions first.
 
     The views store nothing. They follow every later silver load without being published again.
+    The fact spreads the customers and products that are hot now, so publish again if those change.
     """
 
     def catalog_name(table: str) -> str:
         return warehouse.catalog_name("silver" if table in schemas.SILVER else "gold", table)
 
+    def measure(link: Link) -> HotKeys:
+        lines = warehouse.silver(FACT_SALES.source).read()
+        return find_hot_keys(lines, [F.expr(link.comparable_sql(link.on))])
+
+    links = FACT_SALES.links
+    hot_keys = dict(zip(links, in_parallel(warehouse.spark, measure, links), strict=True))
     in_parallel(warehouse.spark, StoredTable.attach, map(warehouse.silver, schemas.SILVER))
     slices = min(_SLICES_PER_TASK * shuffle_partitions(warehouse.spark), _MAX_SLICES)
     for model in MODELS:
         view = catalog_name(model.name)
-        catalog.define_view(warehouse.spark, view, model.view_sql(catalog_name, slices))
+        catalog.define_view(warehouse.spark, view, model.view_sql(catalog_name, slices, hot_keys))
         log.info("published %s", view)
 
 
+def is_published(warehouse: Warehouse) -> bool:
+    """Whether this session's catalog has all three views."""
+    views = (warehouse.catalog_name("gold", model.name) for model in MODELS)
+    return all(map(warehouse.spark.catalog.tableExists, views))
+
+
 def published_star(warehouse: Warehouse) -> Star:
-    """The star as analysts see it through the views."""
-    customers, products, fact = (warehouse.scan_table("gold", model.name) for model in MODELS)
-    return Star.from_fact(fact, customers, products)
+    """The star that the views show.
+
+    Each dimension view is read once, and the joins that find a line's keys also bring its
+    attributes. Joining the fact view back to the dimensions would shuffle the lines twice as often.
+    """
+
+    def read(model: Model) -> DataFrame:
+        return materialize(warehouse.scan_table("gold", model.name), model.name)
+
+    dimensions = in_parallel(warehouse.spark, read, DIMENSIONS)
+    return Star.from_lines(warehouse.scan_table("silver", FACT_SALES.source), *dimensions)
 
 
 def describe_views(warehouse: Warehouse) -> DataFrame:

@@ -3,19 +3,22 @@
 Text keys match when folded, null matches nothing and repeated keys multiply rows. No join is
 hinted: Spark broadcasts a side that it measures to be small, and shuffles otherwise.
 
-Adaptive execution splits the partition of a hot key only in a join that has a stage to itself.
-Joins in a row on one column would share a stage, so here each gets a shuffle of its own.
+Before a join that shuffles, the keys of the left side are counted. The rows of a hot key, or of a
+mass of nulls, are then salted with the number of their input partition, and the few matching rows
+of the lookup are repeated for each salt. Adaptive execution goes by compressed bytes, and would
+miss a key whose rows are copies of each other.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.relational import comparable
-from smeltery.operators.skew import find_hot_keys, join_summary
+from smeltery.operators.skew import HotKeys, find_hot_keys, join_summary, will_be_broadcast
+from smeltery.session import in_parallel
+from smeltery.storage.scratch import materialize
 
 
 class Lookup(NamedTuple):
@@ -24,12 +27,28 @@ class Lookup(NamedTuple):
     rows: DataFrame
     on: str
     key: str
+    hot_keys: HotKeys | None = None
+
+    def measured(self) -> Self:
+        """The lookup with its own hot keys known, so that many joins count them only once."""
+        if self.hot_keys is not None:
+            return self
+        return self._replace(hot_keys=find_hot_keys(_keyed(self), ["_match"]))
+
+    def narrowed(self, df: DataFrame) -> Self:
+        """Only the rows that `df` asks for. A large lookup is not shuffled for a few keys."""
+        if will_be_broadcast(self.rows):
+            return self
+        wanted = materialize(df.select(comparable(df, self.on).alias("_wanted")).distinct(), "keys")
+        is_wanted = comparable(self.rows, self.key) == F.col("_wanted")
+        return self._replace(rows=materialize(self.rows.join(wanted, is_wanted, "semi"), "lookup"))
 
 
 def inner_join_sources(df: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     """The rows that have a match in every lookup, with the lookups' other columns."""
-    for lookup, turn in _with_turns(lookups):
-        df = df.join(_keyed(lookup), _matches(df, lookup.on, turn)).drop("_match")
+    lookups = list(lookups)
+    for lookup, crowded in zip(lookups, _crowded_keys(df, lookups), strict=True):
+        df = _join(df, lookup.on, _keyed(lookup), crowded, "inner")
     return df
 
 
@@ -39,14 +58,15 @@ def left_enrich(df: DataFrame, lookups: Iterable[Lookup], keep_keys: bool = Fals
     Spark cannot split the right side of a left join. So a key that is hot in a lookup, such as a
     placeholder id, is taken out and matched by an inner join, in which it can.
     """
-    for lookup, turn in _with_turns(lookups):
-        keyed, matches = _keyed(lookup, keep_keys), _matches(df, lookup.on, turn)
-        if hot_keys := find_hot_keys(keyed, ["_match"]):
-            ordinary, hot = hot_keys.split(keyed, ["_match"])
-            others = _without_match(df, lookup.on, hot).join(ordinary, matches, "left")
-            df = others.union(df.join(hot, matches)).drop("_match")
+    lookups = in_parallel(df.sparkSession, Lookup.measured, lookups)
+    for lookup, crowded in zip(lookups, _crowded_keys(df, lookups), strict=True):
+        keyed = _keyed(lookup, keep_keys)
+        if lookup.hot_keys:
+            ordinary, hot = lookup.hot_keys.split(keyed, ["_match"])
+            others = _join(_without_match(df, lookup.on, hot), lookup.on, ordinary, crowded, "left")
+            df = others.union(_join(df, lookup.on, hot, crowded, "inner"))
         else:
-            df = df.join(keyed, matches, "left").drop("_match")
+            df = _join(df, lookup.on, keyed, crowded, "left")
     return df
 
 
@@ -55,11 +75,13 @@ def count_matches(df: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
 
     This predicts a join's fan-out without producing the multiplied rows.
     """
-    # Turns start at 1, because the counting has already shuffled by the bare key.
-    for turn, (name, lookup) in enumerate(lookups.items(), start=1):
-        counts = _keyed(lookup).groupBy("_match").agg(F.count("*").alias(name))
-        df = df.join(counts, _matches(df, lookup.on, turn), "left").drop("_match")
-    return df.fillna(0, list(lookups))
+    counts = [
+        unique(
+            _keyed(lookup).groupBy("_match").count().toDF("_counted", name), lookup.on, "_counted"
+        )
+        for name, lookup in lookups.items()
+    ]
+    return left_enrich(df, counts).fillna(0, list(lookups))
 
 
 def lookup_surrogate_keys(fact: DataFrame, dimensions: Mapping[str, Lookup]) -> DataFrame:
@@ -73,17 +95,35 @@ def lookup_surrogate_keys(fact: DataFrame, dimensions: Mapping[str, Lookup]) ->
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Every fact row with the attributes of each dimension, found by the named surrogate key."""
-    for key, rows in dimensions.items():
-        fact = fact.join(_keyed(Lookup(rows, key, key)), _matches(fact, key), "left").drop("_match")
-    return fact
+    return left_enrich(fact, [unique(rows, key, key) for key, rows in dimensions.items()])
+
+
+def unique(rows: DataFrame, on: str, key: str) -> Lookup:
+    """A lookup with one row per key, which therefore has no hot keys to look for."""
+    return Lookup(rows, on, key, HotKeys())
+
 
+def _crowded_keys(df: DataFrame, lookups: list[Lookup]) -> list[HotKeys]:
+    """For each lookup, the keys of `df` that would overload a task of their join."""
 
-def _with_turns(lookups: Iterable[Lookup]) -> Iterator[tuple[Lookup, int]]:
-    """Each lookup with the number of earlier ones that join on the same column."""
-    earlier = Counter()
-    for lookup in lookups:
-        yield lookup, earlier[lookup.on]
-        earlier[lookup.on] += 1
+    def measure(lookup: Lookup) -> HotKeys:
+        if will_be_broadcast(_keyed(lookup, keep_key=True)):
+            return HotKeys()
+        return find_hot_keys(df, [comparable(df, lookup.on)])
+
+    return in_parallel(df.sparkSession, measure, lookups)
+
+
+def _join(df: DataFrame, on: str, keyed: DataFrame, crowded: HotKeys, how: str) -> DataFrame:
+    if not crowded:
+        return df.join(keyed, comparable(df, on) == F.col("_match"), how).drop("_match")
+    piece = F.expr(f"pmod(spark_partition_id(), {crowded.pieces_sql('_key')})")
+    salted = df.withColumn("_key", comparable(df, on)).withColumn("_piece", piece)
+    # Equal numbers hash alike only if they have the same type.
+    pieces = crowded.pieces_sql(f"try_cast(_match AS {df.schema[on].dataType.simpleString()})")
+    repeated = keyed.withColumn("_copy", F.expr(f"explode(sequence(0, {pieces} - 1))"))
+    joined = salted.join(repeated, F.expr("_key = _match AND _piece = _copy"), how)
+    return joined.drop("_key", "_piece", "_match", "_copy")
 
 
 def _keyed(lookup: Lookup, keep_key: bool = False) -> DataFrame:
@@ -92,14 +132,6 @@ def _keyed(lookup: Lookup, keep_key: bool = False) -> DataFrame:
     return keyed if keep_key else keyed.drop(lookup.key)
 
 
-def _matches(df: DataFrame, on: str, turn: int = 0) -> Column:
-    """The join condition. Later turns also compare a hash, which only changes the partitioning."""
-    key, match = comparable(df, on), F.col("_match")
-    if turn == 0:
-        return key == match
-    return (key == match) & (F.hash(key, F.lit(turn)) == F.hash(match, F.lit(turn)))
-
-
 def _without_match(df: DataFrame, on: str, keyed: DataFrame) -> DataFrame:
     rows, keys = df.withColumn("_match", comparable(df, on)), keyed.select("_match").distinct()
     return join_summary(rows, keys, ["_match"], "left_anti").drop("_match")

@@ -67,20 +67,22 @@ def surrogate_key_sql(query: str, name: str, columns: Sequence[str], slices: int
     `query` gives `columns`, each row's `place` in the order and how many `copies` it stands for.
 
     A view cannot store anything, so its slices must come out the same each time Spark evaluates
-    them. They are cut at the rows with the smallest hashes, a repeatable sample of bounded size,
-    and each row finds its slice by binary search. Copies travel as one counted row until the end.
-    Every branch uses that count, so all of them share one shuffle and `query` runs only once.
+    them. They are cut at the rows whose hash, modulo the number of rows, is below `slices`. That
+    is a repeatable sample of about `slices` rows in all, however many partitions there are. Each
+    row finds its slice by binary search. Copies travel as one counted row until the end. Every
+    branch uses that count, so all of them share one shuffle and `query` runs only once.
     """
-    steps = ", ".join(str(1 << bit) for bit in reversed(range((slices - 1).bit_length())))
+    steps = ", ".join(str(1 << bit) for bit in reversed(range((2 * slices - 1).bit_length())))
     listed = ", ".join(columns)
     return f"""
         WITH counted AS (
             SELECT {listed}, place, sum(copies) AS copies FROM ({query}) GROUP BY ALL
         ), cut_points AS (
             SELECT place FROM counted
-            ORDER BY xxhash64(place), place, copies LIMIT {slices - 1}
+            WHERE pmod(xxhash64(place, copies), (SELECT count_if(copies > 0) + 1 FROM counted))
+                < {slices}
         ), searchable AS (
-            SELECT *, (SELECT sort_array(collect_list(place)) FROM cut_points) AS cuts
+            SELECT *, (SELECT sort_array(collect_set(place)) FROM cut_points) AS cuts
             FROM counted
         ), sliced AS (
             SELECT {listed}, place, copies, aggregate(

@@ -1,7 +1,8 @@
 """Finding the groups that are too large for one task, and joining so that they can be split."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,44 +16,57 @@ MIN_HOT_ROWS = 20_000
 
 _BUCKETS_PER_TASK = 8
 _MIN_BUCKETS = 256
-_TYPICAL_ROW_BYTES = 32
+# A hot key is spread in pieces of this part of a task's fair share, as several may meet in a task.
+_PIECES_PER_SHARE = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash buckets that hold an oversized group. False if there are none.
+    """The hash buckets that hold an oversized group, and into how many pieces to cut each.
 
-    Ordinary keys that share such a bucket count as hot too, which costs a little time and never
-    changes a result.
+    False if there are none. Ordinary keys that share such a bucket count as hot too, which costs a
+    little time and never changes a result.
     """
 
-    buckets: tuple[int, ...]
-    bucket_count: int
+    pieces: Mapping[int, int] = field(default_factory=dict)
+    bucket_count: int = _MIN_BUCKETS
 
     def __bool__(self) -> bool:
-        return bool(self.buckets)
+        return bool(self.pieces)
 
     def split(self, df: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
-        is_hot = _bucket(keys, self.bucket_count).isin(*self.buckets)
+        is_hot = _bucket(keys, self.bucket_count).isin(*self.pieces)
         return df.where(~is_hot), df.where(is_hot)
 
+    def pieces_sql(self, key: str) -> str:
+        """SQL for the number of pieces of the key that another SQL expression gives; mostly 1."""
+        bucket = f"pmod(xxhash64({key}), {self.bucket_count})"
+        hot, counts = (", ".join(map(str, part)) for part in (self.pieces, self.pieces.values()))
+        place = f"int(array_position(array({hot}), {bucket}))"
+        return f"if({bucket} IN ({hot}), try_element_at(array({counts}), greatest({place}, 1)), 1)"
+
 
 def find_hot_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> HotKeys:
-    """Measure which keys hold more than a shuffle task's fair share of the rows.
+    """Measure which keys hold more than a shuffle task's fair share of the rows. Null is a key.
 
     Only the keys are read, and they are counted in a fixed number of hash buckets. So neither
-    the shuffle nor the collected counts grow with the data. A tiny input is not measured at all.
+    the shuffle nor the collected counts grow with the data.
     """
     spark = df.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     bucket_count = max(_MIN_BUCKETS, _BUCKETS_PER_TASK * shuffle_partitions(spark))
-    if _estimated_bytes(df) < min_rows * _TYPICAL_ROW_BYTES:
-        return HotKeys((), bucket_count)
-    sizes = dict(df.groupBy(_bucket(keys, bucket_count)).count().collect())
-    fair_share = _BUCKETS_PER_TASK * sum(sizes.values()) / bucket_count
-    hot = [bucket for bucket, size in sizes.items() if size > max(fair_share, min_rows)]
-    return HotKeys(tuple(sorted(hot)), bucket_count)
+    sizes = dict(sorted(df.groupBy(_bucket(keys, bucket_count)).count().collect()))
+    limit = max(_BUCKETS_PER_TASK * sum(sizes.values()) / bucket_count, min_rows)
+    hot = {bucket: size for bucket, size in sizes.items() if size > limit}
+    pieces = {bucket: ceil(_PIECES_PER_SHARE * size / limit) for bucket, size in hot.items()}
+    return HotKeys(pieces, bucket_count)
+
+
+def will_be_broadcast(df: DataFrame) -> bool:
+    """Whether Spark sends these rows to all tasks of a join, rather than shuffle the other side."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def split_large_groups(
@@ -89,9 +103,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _bucket(keys: Sequence[ColumnOrName], bucket_count: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(bucket_count))

@@ -80,6 +80,7 @@ FACT_SALES = Model(
         Link(DIM_CUSTOMERS.name, on="sls_cust_id", key="customer_id", is_text=False),
     ),
     columns=FACT_COLUMNS,
+    spread_by="sls_ord_num",
 )
 
 DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS)

@@ -16,6 +16,7 @@ from smeltery.operators.cleansing import current_versions
 from smeltery.operators.joins import Lookup, left_enrich
 from smeltery.operators.numbering import assign_surrogate_key, surrogate_key_sql
 from smeltery.operators.relational import project_rename
+from smeltery.operators.skew import HotKeys
 from smeltery.schemas import LOADED_AT
 from smeltery.storage.scratch import materialize
 
@@ -28,6 +29,10 @@ class Link(NamedTuple):
     key: str
     is_text: bool = True
 
+    def comparable_sql(self, column: str) -> str:
+        """SQL for either side's column as the join compares it."""
+        return match_key_sql(column) if self.is_text else column
+
 
 @dataclass(frozen=True)
 class Model:
@@ -35,7 +40,8 @@ class Model:
 
     `columns` maps each output name to a SQL expression. `valid_until` names the end date of a
     versioned source, of which only open versions are taken. A dimension numbers its rows in a
-    leading column `key`, ascending by the SQL expressions in `key_order`.
+    leading column `key`, ascending by the SQL expressions in `key_order`. A view spreads the rows
+    of a hot key by the source's column `spread_by`.
     """
 
     name: str
@@ -45,6 +51,7 @@ class Model:
     valid_until: str | None = None
     key: str | None = None
     key_order: tuple[str, ...] = ()
+    spread_by: str | None = None
 
     @property
     def inputs(self) -> list[str]:
@@ -55,13 +62,18 @@ class Model:
         """The rows of the source that the table starts from."""
         return current_versions(source, self.valid_until) if self.valid_until else source
 
-    def joined(self, source: DataFrame, *linked: DataFrame, keep_keys: bool = False) -> DataFrame:
-        """The table's rows before they are numbered and renamed."""
-        lookups = [
+    def lookups(self, *linked: DataFrame) -> list[Lookup]:
+        """The linked tables, each with the columns that it is joined on."""
+        return [
             Lookup(table.drop(LOADED_AT), link.on, link.key)
             for link, table in zip(self.links, linked, strict=True)
         ]
-        return left_enrich(self.source_rows(source).drop(LOADED_AT), lookups, keep_keys)
+
+    def joined(self, source: DataFrame, *linked: DataFrame, keep_keys: bool = False) -> DataFrame:
+        """The table's rows before they are numbered and renamed."""
+        return left_enrich(
+            self.source_rows(source).drop(LOADED_AT), self.lookups(*linked), keep_keys
+        )
 
     def build(self, source: DataFrame, *linked: DataFrame, gap_free: bool = True) -> DataFrame:
         """The table as a DataFrame. Without `gap_free`, keys are merely unique, saving a sort."""
@@ -74,27 +86,42 @@ class Model:
             keyed = materialize(rows.withColumn(self.key, F.monotonically_increasing_id()), "keyed")
         return project_rename(keyed, {self.key: self.key, **self.columns})
 
-    def view_sql(self, catalog_name: Callable[[str], str], slices: int) -> str:
-        """The table as a query over the catalog. A dimension is numbered in `slices` pieces."""
+    def view_sql(
+        self, catalog_name: Callable[[str], str], slices: int, hot_keys: Mapping[Link, HotKeys]
+    ) -> str:
+        """The table as a query over the catalog. A dimension is numbered in `slices` pieces.
+
+        `hot_keys` are those of the source. If they go out of date, the rows are still right.
+        """
         shown = ", ".join(f"{expression} AS {name}" for name, expression in self.columns.items())
         tables = {table: catalog_name(table) for table in self.inputs}
         if not self.key:
-            return f"SELECT {shown} {self._from_clause(tables)}"
+            return f"SELECT {shown} {self._from_clause(tables, hot_keys)}"
         # A view cannot look for hot keys first, so it joins the copies of a linked row as one.
         linked = [link.table for link in self.links]
         for table in linked:
             tables[table] = f"(SELECT *, count(*) AS copies FROM {tables[table]} GROUP BY ALL)"
         copies = " * ".join(["1", *(f"coalesce({table}.copies, 1)" for table in linked)])
         place = f"struct({', '.join(self.key_order)})"
-        rows = f"SELECT {shown}, {place} AS place, {copies} AS copies {self._from_clause(tables)}"
+        joined = self._from_clause(tables, hot_keys)
+        rows = f"SELECT {shown}, {place} AS place, {copies} AS copies {joined}"
         return surrogate_key_sql(rows, self.key, list(self.columns), slices)
 
-    def _from_clause(self, tables: Mapping[str, str]) -> str:
+    def _from_clause(self, tables: Mapping[str, str], hot_keys: Mapping[Link, HotKeys]) -> str:
         clauses = [f"FROM {tables[self.source]} AS {self.source}"]
-        for link in self.links:
-            sides = [f"{self.source}.{link.on}", f"{link.table}.{link.key}"]
-            condition = " = ".join(map(match_key_sql, sides) if link.is_text else sides)
-            clauses.append(f"LEFT JOIN {tables[link.table]} AS {link.table} ON {condition}")
+        for turn, link in enumerate(self.links):
+            own = link.comparable_sql(f"{self.source}.{link.on}")
+            other = link.comparable_sql(f"{link.table}.{link.key}")
+            table, condition = tables[link.table], f"{own} = {other}"
+            if hot := hot_keys.get(link):
+                pieces = hot.pieces_sql(link.comparable_sql(link.key))
+                table = f"(SELECT *, explode(sequence(0, {pieces} - 1)) AS piece FROM {table})"
+                piece = f"pmod(hash({self.spread_by}), {hot.pieces_sql(own)})"
+                condition += f" AND {piece} = {link.table}.piece"
+            elif any(earlier.on == link.on for earlier in self.links[:turn]):
+                # Spark splits a hot partition only in a join that has a shuffle of its own.
+                condition += f" AND hash({own}, {turn}) = hash({other}, {turn})"
+            clauses.append(f"LEFT JOIN {table} AS {link.table} ON {condition}")
         if self.valid_until:
             clauses.append(f"WHERE {self.valid_until} IS NULL")
         return " ".join(clauses)

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -61,13 +62,11 @@ def assert_rows(result: DataFrame, expected: Sequence[tuple] | Counter) -> None:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB over a folder of extracts."""
+    """Run a statement in DuckDB over a folder of tables."""
     with duckdb.connect() as connection:
-        for table in schemas.EXTRACTS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -91,6 +90,31 @@ def final_plan(result: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+def plan_metrics(result: DataFrame, node_pattern: str, metric: str) -> list[int]:
+    """Run the query and return a metric of each plan node whose description matches."""
+
+    def walk(node) -> Iterator:
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for below in (node.children(), node.subqueries()):
+            for number in range(below.size()):
+                yield from walk(below.apply(number))
+
+    result = result.select("*")
+    result.collect()
+    nodes = walk(result._jdf.queryExecution().executedPlan())
+    matching = (node for node in nodes if re.match(node_pattern, node.simpleString(25)))
+    return [node.metrics().apply(metric).value() for node in matching]
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """Run the query and return how many rows it took from files."""
+    return sum(plan_metrics(result, "FileScan", "numOutputRows"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings that last for one block."""
