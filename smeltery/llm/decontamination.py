@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.frames import document_key, matching, named
+from smeltery.llm.bloom import BloomFilter, may_contain
+from smeltery.llm.frames import document_key, named, split_listed
 from smeltery.llm.tasks import batch_udf, structs
 from smeltery.llm.words import LETTERS_AND_DIGITS, Texts, bounds_of, lists, ranges
 from smeltery.operators.relational import computed_once
@@ -27,9 +28,6 @@ from smeltery.storage.scratch import materialize
 
 # Seeds travel in passages that start within this many words, so no row grows with its text.
 _PASSAGE_WORDS = 64
-# The Bloom filter has one 64-bit word per seed, but never more than these 32 MB.
-_MAX_FILTER_WORDS = 1 << 22
-_FILTER_BIT_SHIFTS = (46, 52, 58)
 
 _PASSAGES = """array<struct<
     start: long, length: long, words: array<long>, seeds: array<struct<hash: long, at: long>>
@@ -87,9 +85,10 @@ def find_overlaps(
     """
     key = document_key(id_column, text_column)
     items = _passages(benchmark.select("item_id", "text"), seeds, _every_seed)
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(_seeds_of(items)))
+    bloom = BloomFilter.of(_seeds_of(items), F.col("hash"), keys_per_word=1)
+    words = docs.sparkSession.sparkContext.broadcast(bloom.to_array())
     texts = docs.select(*named(key), F.col(text_column).alias("text"))
-    suspects = _passages(texts, seeds, lambda hashes: _may_contain(bloom.value, hashes))
+    suspects = _passages(texts, seeds, lambda hashes: may_contain(words.value, hashes))
 
     # A seed that many documents share joins here, where adaptive execution can split it.
     hits = join_summary(_seeds_of(suspects), _seeds_of(items).toDF("item", "hash", "to"), ["hash"])
@@ -142,7 +141,8 @@ def drop_contaminated(
     key = document_key(id_column, text_column)
     overlaps = find_overlaps(docs, benchmark, seeds, id_column, text_column)
     contaminated = materialize(overlaps.select(*key).distinct(), "contaminated")
-    return matching(docs, key, contaminated, "left_anti")
+    _, clean = split_listed(docs, key, contaminated)
+    return clean
 
 
 def _passages(
@@ -211,22 +211,5 @@ def _verified(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
-def _bloom_filter(seeds: DataFrame) -> np.ndarray:
-    """Three bits per seed, all in one word. Spark combines the bits, and the words are collected."""
-    size = min(1 << seeds.count().bit_length(), _MAX_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(hash >> {shift} & 63))" for shift in _FILTER_BIT_SHIFTS)
-    filled = seeds.groupBy(F.col("hash").bitwiseAND(size - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return words.view(np.uint64)
-
-
-def _may_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    word, present = words[hashes.view(np.int64) & (len(words) - 1)], np.uint64(1)
-    for shift in _FILTER_BIT_SHIFTS:
-        present = present & word >> (hashes >> np.uint64(shift) & np.uint64(63))
-    return present.astype(bool)
-
-
 def _every_seed(hashes: np.ndarray) -> np.ndarray:
     return np.ones(len(hashes), bool)

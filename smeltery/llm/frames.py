@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.logic import all_of
+from smeltery.llm.bloom import BloomFilter
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -42,8 +43,20 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def matching(df: DataFrame, keys: Mapping[str, Column], listed: DataFrame, how: str) -> DataFrame:
-    """Semi-join or anti-join on expressions that equal the named columns of `listed`, nulls too."""
+def split_listed(
+    df: DataFrame, keys: Mapping[str, Column], listed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys equal the named columns of a row of `listed`, nulls too, and the others.
+
+    Only the rows that `sift` cannot rule out are joined, so most texts are never shuffled.
+    """
+    likely, unlisted = sift(df, keys, listed)
     names = {key: unused_name(df, f"_listed_{key}") for key in keys}
     other = listed.select(*(F.col(key).alias(name) for key, name in names.items()))
-    return df.join(other, all_of(keys[key].eqNullSafe(F.col(names[key])) for key in keys), how)
+    equal = all_of(keys[key].eqNullSafe(F.col(name)) for key, name in names.items())
+    return likely.join(other, equal, "left_semi"), unlisted.union(likely.join(other, equal, "anti"))
+
+
+def sift(df: DataFrame, keys: Mapping[str, Column], listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be among the named columns of `listed`, and those whose are not."""
+    return BloomFilter.of(listed, F.xxhash64(*keys)).split(df, F.xxhash64(*keys.values()))

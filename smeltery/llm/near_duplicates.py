@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.llm.frames import document_key, matching, named, unused_name, with_fields
+from smeltery.llm.frames import document_key, named, sift, split_listed, unused_name, with_fields
 from smeltery.llm.sketches import Similarity, Tile, as_column
 from smeltery.llm.tasks import batch_udf, map_batches, sorted_groups
 from smeltery.operators.components import connected_components
@@ -84,12 +84,12 @@ def drop_near_duplicates(
     grouped = join_summary(counted, groups.where("rows > 1"), ["class"])
     judged = grouped.withColumn("stays", place.eqNullSafe(F.col("first")))
     surplus = materialize(judged.where("NOT stays OR count > 1").select(*key, "stays"), "surplus")
-    single, repeated = matching(docs, key, surplus, "left_anti"), surplus.where("stays")
+    (_, single), repeated = split_listed(docs, key, surplus), surplus.where("stays")
     if repeated.isEmpty():
         return single
-    name = unused_name(docs, "_key")
-    copies = matching(docs, key, repeated, "left_semi").withColumn(name, F.struct(*named(key)))
-    return single.union(copies.dropDuplicates([name]).drop(name))
+    (copies, _), name = split_listed(docs, key, repeated), unused_name(docs, "_key")
+    one_each = copies.withColumn(name, F.struct(*named(key))).dropDuplicates([name])
+    return single.union(one_each.drop(name))
 
 
 def _classify(
@@ -110,18 +110,20 @@ def _classify(
     )
     copies = join_summary(fingerprinted, firsts.where("copies > 1"), ["fingerprint"])
     copies = materialize(copies.where("node != root").select("node", "root"), "copies")
-    nodes = sketched.where("n_shingles > 0").join(copies, "node", "left_anti")
-    nodes = nodes.select("node", "n_shingles", "sketch")
+    sketches = sketched.where("n_shingles > 0").select("node", "n_shingles", "sketch")
+    by_node = {"node": F.col("node")}
+    _, originals = split_listed(sketches, by_node, copies)
 
-    members = _neighbourhoods(nodes, similarity).withColumn("weight", F.lit(_NODE_WEIGHT))
-    sketches = sketched.select("node", "n_shingles", F.col("sketch").alias("hashes"))
-    sketches = materialize(sketches.join(members.select("node").distinct(), "node"), "listed")
-    close = _link(members, sketches, similarity, block_weight)
+    members = _neighbourhoods(originals, similarity).withColumn("weight", F.lit(_NODE_WEIGHT))
+    listed, _ = split_listed(sketches, by_node, members)
+    listed = materialize(listed.withColumnRenamed("sketch", "hashes"), "listed")
+    close = _link(members, listed, similarity, block_weight)
 
     suspects = close.select("hub", F.explode(F.array("hub", "node", "root")).alias("node"))
     suspects = suspects.distinct().join(sketched.select("node", "n_shingles", *key), "node")
     suspects = materialize(suspects, "suspects")
-    fetched = join_summary(texts, suspects.drop("hub").distinct(), list(key))
+    likely, _ = sift(texts, {name: F.col(name) for name in key}, suspects)
+    fetched = join_summary(likely, suspects.drop("hub").distinct(), list(key))
     fetched = materialize(fetched.select("node", "n_shingles", "text").distinct(), "texts")
     members = suspects.select("hub", "node", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"))
     links = _link(members, fetched, similarity, block_weight)
