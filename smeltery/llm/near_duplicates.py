@@ -10,34 +10,34 @@
    pass with some partner have their texts fetched, and are verified on their full sets.
 5. Tasks report spanning trees and never pairs, and Spark joins those into connected components.
 
+A sketch is too coarse to tell apart a crowd of texts that all share a template, or stem from one
+original. So the nodes of an oversized neighbourhood are listed anew by their full sets, which leaves
+together only those that can be linked.
+
 No task gets more than a block of a neighbourhood. Each block first meets the hub, which settles a
 mass of near copies in linear time. Only nodes that remain apart from the hub are then compared with
 the other blocks, tile by tile, so nothing is capped.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.frames import document_key, named, sift, split_listed, unused_name, with_fields
-from smeltery.llm.sketches import Similarity, Tile, as_column
-from smeltery.llm.tasks import batch_udf, map_batches, sorted_groups
+from smeltery.llm.neighbourhoods import (
+    BLOCK_WEIGHT,
+    exact_lists,
+    link_members,
+    neighbourhoods,
+    sketch_lists,
+    split_crowds,
+)
+from smeltery.llm.sketches import Similarity
+from smeltery.llm.tasks import batch_udf
 from smeltery.operators.components import connected_components
 from smeltery.operators.skew import join_summary
 from smeltery.storage.scratch import materialize
 
-# Blocks are sized by weight. A node weighs its shingles plus this much, which bounds their number.
-_NODE_WEIGHT = 1 << 10
-BLOCK_WEIGHT = 1 << 20
-# The blocks that meet the hub are smaller, as they are shipped only once.
-_HUB_BLOCKS_PER_BLOCK = 8
-
-_TILE = ["hub", "row", "column"]
-_PLACED = ["hub", "node", "weight", "blocks", "root"]
+_KEY = ["doc_id", "text_hash"]
 
 
 def find_near_duplicates(
@@ -96,143 +96,56 @@ def _classify(
     docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, block_weight: int
 ) -> DataFrame:
     """Each row's key and `n_shingles`, and a `class` number that its component has in common."""
-    key = document_key(id_column, text_column)
-    texts = docs.select(*named(key), F.col(text_column).alias("text"))
-    sketch = batch_udf(
-        docs.sparkSession, similarity.sketch, "n_shingles long, fingerprint binary, sketch array<long>"
-    )
+    texts = docs.select(*named(document_key(id_column, text_column)), F.col(text_column).alias("text"))
+    returns = "n_shingles long, fingerprint binary, hashes array<long>"
+    sketch = batch_udf(docs.sparkSession, similarity.sketch, returns)
     sketched = with_fields(texts, sketch(F.col("text"))).drop("text")
     sketched = materialize(sketched.withColumn("node", F.monotonically_increasing_id()), "sketches")
 
-    fingerprinted = sketched.where("n_shingles > 0").select("fingerprint", "node")
-    firsts = fingerprinted.groupBy("fingerprint").agg(
-        F.min("node").alias("root"), F.count("*").alias("copies")
-    )
-    copies = join_summary(fingerprinted, firsts.where("copies > 1"), ["fingerprint"])
-    copies = materialize(copies.where("node != root").select("node", "root"), "copies")
-    sketches = sketched.where("n_shingles > 0").select("node", "n_shingles", "sketch")
-    by_node = {"node": F.col("node")}
-    _, originals = split_listed(sketches, by_node, copies)
-
-    members = _neighbourhoods(originals, similarity).withColumn("weight", F.lit(_NODE_WEIGHT))
-    listed, _ = split_listed(sketches, by_node, members)
-    listed = materialize(listed.withColumnRenamed("sketch", "hashes"), "listed")
-    close = _link(members, listed, similarity, block_weight)
-
-    suspects = close.select("hub", F.explode(F.array("hub", "node", "root")).alias("node"))
-    suspects = suspects.distinct().join(sketched.select("node", "n_shingles", *key), "node")
-    suspects = materialize(suspects, "suspects")
-    likely, _ = sift(texts, {name: F.col(name) for name in key}, suspects)
-    fetched = join_summary(likely, suspects.drop("hub").distinct(), list(key))
-    fetched = materialize(fetched.select("node", "n_shingles", "text").distinct(), "texts")
-    members = suspects.select("hub", "node", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"))
-    links = _link(members, fetched, similarity, block_weight)
-
+    nodes = sketched.where("n_shingles > 0")
+    copies = _copies(nodes)
+    links = _verified_links(nodes, copies, texts, similarity, block_weight)
     components = connected_components(links, "node", "root").toDF("root", "component")
-    rooted = sketched.drop("sketch").join(copies, "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    rooted = sketched.join(copies, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classified = join_summary(rooted, components, ["root"], "left").select(
-        *key, "n_shingles", F.coalesce("component", "root").alias("class")
+        *_KEY, "n_shingles", F.coalesce("component", "root").alias("class")
     )
     return materialize(classified, "classes")
 
 
-def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct `hub` and `node` of all inverted lists that have more than one node.
+def _copies(nodes: DataFrame) -> DataFrame:
+    """Each `node` whose set a smaller one has too, with the smallest of those as `root`."""
+    sets = nodes.select("fingerprint", "node")
+    firsts = sets.groupBy("fingerprint").agg(F.min("node").alias("root"), F.count("*").alias("rows"))
+    repeated = join_summary(sets, firsts.where("rows > 1"), ["fingerprint"])
+    return materialize(repeated.where("node != root").select("node", "root"), "copies")
 
-    If at most m of a node's retained values are missing from a partner's sketch, the rarest value
-    that they share is among its m + 1 rarest. So its other values need no list.
-    """
-    percent = similarity.percent
-    differing = F.expr(f"n_shingles * {100 - percent} div {percent}")
-    spare = F.size("sketch") - F.least(differing, F.lit(similarity.max_mismatches)) - 1
-    retained = nodes.select("node", spare.alias("spare"), F.explode("sketch").alias("value"))
-    shared = retained.groupBy("value").count().where("count > 1")
-    of_node = Window.partitionBy("node")
-    ranked = join_summary(retained, shared, ["value"]).withColumns(
-        {
-            "place": F.row_number().over(of_node.orderBy(F.desc("count"), "value")),
-            "centrality": F.sum("count").over(of_node),
-        }
-    )
-    listed = materialize(ranked.where("place > spare").select("value", "centrality", "node"), "lists")
-    hubs = listed.groupBy("value").agg(
-        F.max(F.struct("centrality", "node"))["node"].alias("hub"), F.count("*").alias("length")
-    )
-    members = join_summary(listed, hubs.where("length > 1"), ["value"]).select("hub", "node")
-    return materialize(members.distinct(), "neighbourhoods")
 
-
-def _link(
-    members: DataFrame, contents: DataFrame, similarity: Similarity, block_weight: int
+def _verified_links(
+    nodes: DataFrame, copies: DataFrame, texts: DataFrame, similarity: Similarity, block_weight: int
 ) -> DataFrame:
-    """Spanning trees of the links within each neighbourhood, as `hub`, `node` and `root`.
+    """Enough links, as `node` and `root`, to connect all components of the distinct sets."""
+    sketches, by_node = nodes.select("node", "n_shingles", "hashes"), {"node": F.col("node")}
+    _, originals = split_listed(sketches, by_node, copies)
+    members = neighbourhoods(sketch_lists(originals, similarity))
+    crowded, ordinary = split_crowds(members, block_weight)
 
-    `contents` gives each node's sketch in `hashes` for estimated links, or `text` for exact ones.
-    """
-    compare = partial(_compare_tiles, contents=contents, similarity=similarity)
-    blocks = members.groupBy("hub").agg(
-        _blocks(F.lit(True), block_weight / _HUB_BLOCKS_PER_BLOCK).alias("blocks")
-    )
-    own_block = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
-    visited = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = join_summary(members, blocks, ["hub"])
-    placed = placed.withColumn("block", F.explode(visited.otherwise(own_block)))
-    placed = placed.withColumns({"root": placed.node, "row": placed.block, "column": placed.block})
-    met = materialize(compare(placed), "met")
-    links = met.where("node != root").select("hub", "node", "root")
-
-    divided, apart = met.where("blocks > 1 AND node != hub"), F.col("root") != F.col("hub")
-    if divided.where(apart).isEmpty():
-        return links
-    # Nodes apart from the hub fill the first blocks. Only those blocks head a row of tiles.
-    grids = divided.groupBy("hub").agg(
-        _blocks(apart, block_weight).alias("rows"), _blocks(~apart, block_weight).alias("settled")
-    )
-    draw, rows, settled = F.xxhash64("node"), F.col("rows"), F.col("settled")
-    block = F.when(apart, F.pmod(draw, rows)).otherwise(rows + F.pmod(draw, settled))
-    partners = F.sequence(F.lit(0), F.when(apart, rows + settled).otherwise(rows) - 1)
-    placed = join_summary(divided, grids.where(rows > 0), ["hub"]).withColumn("block", block)
-    placed = placed.withColumn("partner", F.explode(partners)).withColumns(
-        {"row": F.least("block", "partner"), "column": F.greatest("block", "partner")}
-    )
-    return links.union(compare(placed).where("node != root").select("hub", "node", "root"))
-
-
-def _blocks(counted: Column, block_weight: float) -> Column:
-    """Over how many blocks some nodes of a neighbourhood are spread."""
-    weight = F.sum(F.when(counted, F.col("weight")).otherwise(0))
-    return F.least(F.ceil(weight / block_weight), F.count_if(counted))
-
-
-def _compare_tiles(placed: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    narrow = placed.select(*(F.col(name).cast("long") for name in _PLACED), "row", "column", "block")
-    tiled = join_summary(narrow, contents, ["node"]).repartition(*_TILE)
-    hub_first = tiled.sortWithinPartitions(*_TILE, F.col("node") != F.col("hub"), "block", "node")
-    returns = ", ".join(f"{name} long" for name in _PLACED)
-    return map_batches(hub_first, partial(_merge_roots, similarity), returns)
-
-
-def _merge_roots(
-    similarity: Similarity, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Give the linked nodes of each tile one root, the hub if it is among theirs."""
-
-    def with_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if "text" not in batch.schema.names:
-            return batch
-        return batch.append_column("hashes", as_column(similarity.shingle_sets(batch["text"])))
-
-    for (hub, row, column), parts in sorted_groups(map(with_sets, batches), _TILE):
-        nodes = pa.concat_batches(list(parts))
-        exact = "text" in nodes.schema.names
-        tile = Tile(similarity, nodes["hashes"], nodes["n_shingles"].to_numpy(), exact)
-        roots = nodes["root"].to_numpy().copy()
-        in_row = np.count_nonzero(nodes["block"].to_numpy() == row)
-        for member in range(in_row):
-            start = member + 1 if row == column else in_row
-            others = start + np.flatnonzero(roots[start:] != roots[member])
-            if len(others) and len(linked := tile.linked(member, others)):
-                joined = np.append(roots[linked], roots[member])
-                roots[np.isin(roots, joined)] = hub if hub in joined else joined.min()
-        yield nodes.select(_PLACED[:-1]).append_column("root", pa.array(roots))
+    listed, _ = split_listed(sketches, by_node, ordinary)
+    close = link_members(ordinary, materialize(listed, "listed"), similarity, block_weight)
+    suspects = close.select("hub", F.explode(F.array("hub", "node", "root")).alias("node"))
+    suspects = materialize(suspects.distinct(), "suspects")
+    wanted = suspects if crowded is None else suspects.union(crowded)
+    fetched = _texts_of(nodes.join(wanted.select("node").distinct(), "node"), texts)
+    if crowded is not None:
+        whole = batch_udf(nodes.sparkSession, similarity.shingle_column, "array<long>")
+        sets = fetched.join(crowded.select("node").distinct(), "node")
+        sets = materialize(sets.select("node", "n_shingles", whole("text").alias("hashes")), "sets")
+        suspects = suspects.union(neighbourhoods(exact_lists(sets, similarity))).distinct()
+    return link_members(suspects, fetched, similarity, block_weight)
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = materialize(nodes.select("node", "n_shingles", *_KEY), "wanted")
+    likely, _ = sift(texts, {name: F.col(name) for name in _KEY}, wanted)
+    found = join_summary(likely, wanted, _KEY).select("node", "n_shingles", "text")
+    return materialize(found.distinct(), "texts")

@@ -62,13 +62,17 @@ class Similarity:
             sets.append(np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]]))
         return sets
 
+    def shingle_column(self, texts: pa.Array) -> pa.ListArray:
+        """The same as an Arrow column."""
+        return as_column(self.shingle_sets(texts))
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """The size, a 128-bit fingerprint and the sketch of each text's set."""
+        """The size, a 128-bit fingerprint and the retained hashes of each text's set."""
         sets = self.shingle_sets(texts)
         return structs(
             n_shingles=np.array([len(shingles) for shingles in sets], np.int64),
             fingerprint=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-            sketch=as_column([shingles[: self.sketch_size] for shingles in sets]),
+            hashes=as_column([shingles[: self.sketch_size] for shingles in sets]),
         )
 
 
