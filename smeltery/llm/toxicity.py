@@ -35,6 +35,8 @@ from smeltery.llm.words import (
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _FULL_STOPS = byte_class(b".!?")
 _SIEVE_BITS = 20
+# Texts with a cue must be clean this much less often than all texts. That rules out common words.
+_MIN_EFFECT = 0.05
 
 
 @dataclass(frozen=True)
@@ -182,7 +184,8 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
     toxic, seen = F.col("toxic"), F.col("seen")
     evidence = _log_likelihood(toxic, seen) + _log_likelihood(n_toxic - toxic, n_all - seen)
-    telling = counts.where((toxic >= 2) & (toxic * n_all > seen * n_toxic))
+    clean_share = (1 - _MIN_EFFECT) * (1 - n_toxic / n_all)
+    telling = counts.where((toxic >= 2) & (seen - toxic < clean_share * seen))
     best = telling.orderBy(evidence.desc(), "cue").select("cue").take(max_cues)
     return np.sort(np.array([cue for (cue,) in best], np.int64).view(np.uint64))
 
