@@ -38,7 +38,9 @@ class BloomFilter:
         """The rows whose hash may be in the filter, and those whose hash is not. No shuffle."""
         words = F.broadcast(self.words.toDF("_bloom_place", "_bloom_bits"))
         place, bits = (words[name] for name in words.columns)
-        passes = (place == hashed.bitwiseAND(self.size - 1)) & (bits == bits.bitwiseOR(_bits(hashed)))
+        passes = (place == hashed.bitwiseAND(self.size - 1)) & (
+            bits == bits.bitwiseOR(_bits(hashed))
+        )
         return df.join(words, passes, "left_semi"), df.join(words, passes, "left_anti")
 
     def to_array(self) -> np.ndarray:

@@ -141,7 +141,9 @@ class BytePairCodec:
 
     def _encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
         matches = [_PRE_TOKEN.findall(piece.decode(errors="surrogateescape")) for piece in pieces]
-        pre_tokens = [match.encode(errors="surrogateescape") for found in matches for match in found]
+        pre_tokens = [
+            match.encode(errors="surrogateescape") for found in matches for match in found
+        ]
         merged = [(np.zeros(0, np.int64), np.zeros(0, np.int32))] + [
             self.merge(pre_tokens[start : start + _PRE_TOKENS_PER_QUEUE])
             for start in range(0, len(pre_tokens), _PRE_TOKENS_PER_QUEUE)

@@ -6,7 +6,7 @@ finds the tokens of each turn, and the mask cannot drift from what the model is
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
@@ -185,10 +185,12 @@ def _parts(rows: DataFrame, max_part_bytes: int) -> DataFrame:
 
 
 def _format(
-    tokenizer: TextTokenizer, template: ChatTemplate, render, conversations: pa.ListArray
+    tokenizer: TextTokenizer, template: ChatTemplate, render: Callable, conversations: pa.ListArray
 ) -> pa.StructArray:
     rendered = [
-        render((turn["role"], turn["text"]) for turn in turns) for turns in conversations.to_pylist()
+        render(
+            (turn["role"], turn["text"]) for turn in turns
+        ) for turns in conversations.to_pylist()
     ]
     formatted = pa.array([string for string, _ in rendered], pa.binary())
     strings = Texts.of(formatted)

@@ -51,7 +51,9 @@ class SpacedSeeds:
     substitutions: int = 2
 
     def __post_init__(self):
-        if not all(mask.strip("0") == mask != "" and set(mask) <= {"0", "1"} for mask in self.masks):
+        if not all(
+            mask.strip("0") == mask != "" and set(mask) <= {"0", "1"} for mask in self.masks
+        ):
             raise ValueError("a mask consists of ones and zeros, and starts and ends with a one")
         for changed in combinations(range(self.window), self.substitutions):
             if not any(

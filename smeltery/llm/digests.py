@@ -31,7 +31,9 @@ def ids_crc32(spark: SparkSession, ids: Column) -> Column:
     def checksums(column: pa.ListArray) -> pa.Array:
         bounds, values = flattened(column)
         words = values.astype("<u4")
-        return pa.array([zlib.crc32(words[start:end]) for start, end in pairwise(bounds)], pa.int64())
+        return pa.array(
+            [zlib.crc32(words[start:end]) for start, end in pairwise(bounds)], pa.int64()
+        )
 
     return batch_udf(spark, checksums, "long", 8 << 20)(ids)
 
@@ -75,7 +77,9 @@ def _digest_parts(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) ->
             for role, text in template.parse(formatted):
                 turns.update(b"%s\n%s\n" % (role.encode(), text))
                 sums["n_turns"] += 1
-            for text in map(template.unescape, masked_texts(formatted, ends.values.to_numpy(), mask)):
+            for text in map(
+                template.unescape, masked_texts(formatted, ends.values.to_numpy(), mask)
+            ):
                 loss.update(text)
                 sums["loss_chars"] += len(text.decode(errors="replace"))
             sums["formatted_chars"] += len(formatted.decode(errors="replace"))

@@ -34,7 +34,7 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 
 def document_key(id_column: str, text_column: str) -> dict[str, Column]:
-    """What tells documents apart when ids may be null or repeated: the id and a hash of the text."""
+    """The id and a hash of the text, which tell documents apart even if ids repeat."""
     return {"doc_id": F.col(id_column), "text_hash": F.xxhash64(text_column)}
 
 
@@ -57,6 +57,8 @@ def split_listed(
     return likely.join(other, equal, "left_semi"), unlisted.union(likely.join(other, equal, "anti"))
 
 
-def sift(df: DataFrame, keys: Mapping[str, Column], listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(
+    df: DataFrame, keys: Mapping[str, Column], listed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose keys may be among the named columns of `listed`, and those whose are not."""
     return BloomFilter.of(listed, F.xxhash64(*keys)).split(df, F.xxhash64(*keys.values()))

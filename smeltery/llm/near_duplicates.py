@@ -11,8 +11,8 @@
 5. Tasks report spanning trees and never pairs, and Spark joins those into connected components.
 
 A sketch is too coarse to tell apart a crowd of texts that all share a template, or stem from one
-original. So the nodes of an oversized neighbourhood are listed anew by their full sets, which leaves
-together only those that can be linked.
+original. So the nodes of an oversized neighbourhood are listed anew by their full sets, which
+leaves together only those that can be linked.
 
 No task gets more than a block of a neighbourhood. Each block first meets the hub, which settles a
 mass of near copies in linear time. Only nodes that remain apart from the hub are then compared with
@@ -96,7 +96,9 @@ def _classify(
     docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, block_weight: int
 ) -> DataFrame:
     """Each row's key and `n_shingles`, and a `class` number that its component has in common."""
-    texts = docs.select(*named(document_key(id_column, text_column)), F.col(text_column).alias("text"))
+    texts = docs.select(
+        *named(document_key(id_column, text_column)), F.col(text_column).alias("text")
+    )
     returns = "n_shingles long, fingerprint binary, hashes array<long>"
     sketch = batch_udf(docs.sparkSession, similarity.sketch, returns)
     sketched = with_fields(texts, sketch(F.col("text"))).drop("text")
@@ -116,7 +118,9 @@ def _classify(
 def _copies(nodes: DataFrame) -> DataFrame:
     """Each `node` whose set a smaller one has too, with the smallest of those as `root`."""
     sets = nodes.select("fingerprint", "node")
-    firsts = sets.groupBy("fingerprint").agg(F.min("node").alias("root"), F.count("*").alias("rows"))
+    firsts = sets.groupBy("fingerprint").agg(
+        F.min("node").alias("root"), F.count("*").alias("rows")
+    )
     repeated = join_summary(sets, firsts.where("rows > 1"), ["fingerprint"])
     return materialize(repeated.where("node != root").select("node", "root"), "copies")
 

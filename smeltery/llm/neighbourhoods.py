@@ -75,7 +75,9 @@ def link_members(
     compare = partial(_compare_tiles, contents=contents, similarity=similarity)
     shingles = F.lit(0)
     if "text" in contents.columns:
-        members = materialize(members.join(contents.select("node", "n_shingles"), "node"), "members")
+        members = materialize(
+            members.join(contents.select("node", "n_shingles"), "node"), "members"
+        )
         shingles = F.col("n_shingles")
     members = members.withColumn("weight", shingles + _NODE_WEIGHT)
     blocks = members.groupBy("hub").agg(
@@ -133,7 +135,9 @@ def _blocks(counted: Column, block_weight: float) -> Column:
 
 
 def _compare_tiles(placed: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    narrow = placed.select(*(F.col(name).cast("long") for name in _PLACED), "row", "column", "block")
+    narrow = placed.select(
+        *(F.col(name).cast("long") for name in _PLACED), "row", "column", "block"
+    )
     tiled = join_summary(narrow, contents, ["node"]).repartition(*_TILE)
     hub_first = tiled.sortWithinPartitions(*_TILE, F.col("node") != F.col("hub"), "block", "node")
     returns = ", ".join(f"{name} long" for name in _PLACED)

@@ -55,7 +55,7 @@ def cut_into_pieces(texts: Texts) -> tuple[Texts, np.ndarray]:
 
 
 class PieceCache:
-    """Remembers the ids of pieces, in a fixed amount of memory, and starts afresh when that is full.
+    """Remembers the ids of pieces in a fixed amount of memory, starting afresh when it is full.
 
     A table leads from a piece's hash to where it may be stored, and the stored bytes are compared.
     So a collision costs one more encoding and never changes a result.
@@ -72,7 +72,9 @@ class PieceCache:
         pieces, bounds = cut_into_pieces(texts)
         coded = pieces.column().dictionary_encode()
         distinct = Texts.of(coded.dictionary)
-        whole = Words(distinct, distinct.bounds[:-1], distinct.bounds[1:], np.arange(len(distinct) + 1))
+        whole = Words(
+            distinct, distinct.bounds[:-1], distinct.bounds[1:], np.arange(len(distinct) + 1)
+        )
         cells = (whole.hashes % np.uint64(len(self._table))).view(np.int64)
         slots = self._table[cells]
         is_known = pc.equal(self._pieces.take(slots), coded.dictionary).to_numpy(False)

@@ -58,7 +58,9 @@ def fit_quality_model(
     of text, and only those are collected; see `labelled_sample` for odd ratings. With a single
     grade every text gets that grade. With no rating at all the model has no grades.
     """
-    sample = labelled_sample(docs, ratings, grade_column, max_rows, max_bytes, id_column, text_column)
+    sample = labelled_sample(
+        docs, ratings, grade_column, max_rows, max_bytes, id_column, text_column
+    )
     vectors = batch_udf(
         docs.sparkSession, partial(_vectors, buckets), "buckets array<int>, values array<float>"
     )
@@ -150,7 +152,9 @@ def _shapes(words: Words) -> np.ndarray:
     """Whether each word is long, and the kinds of its first, middle and last two bytes."""
     kinds, last = np.frombuffer(words.texts.data.translate(_SHAPES), np.uint8), words.ends - 1
     shapes = np.minimum((words.ends - words.starts) // 4, 3)
-    for position in (words.starts, (words.starts + last) // 2, np.maximum(last - 1, words.starts), last):
+    for position in (
+        words.starts, (words.starts + last) // 2, np.maximum(last - 1, words.starts), last
+    ):
         shapes = shapes << 8 | kinds[position]
     return shapes.view(np.uint64)
 

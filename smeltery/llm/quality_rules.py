@@ -6,7 +6,7 @@ both are measured on a sample. The order decides the cost and the reason given,
 """
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
 from string import ascii_uppercase
 from typing import NamedTuple, Self
@@ -221,7 +221,9 @@ def run_cascade(rules: Sequence[Rule], report: Sequence[str], texts: pa.Array) -
     return structs(**reported, kept=rejected_by.is_null(), rejected_by=rejected_by)
 
 
-def _try_rules(rules: Sequence[Rule], batches):
+def _try_rules(
+    rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, trials = Texts.of(batch["text"]), []
         for number, rule in enumerate(rules):

@@ -1,8 +1,8 @@
 """Each corpus operator applied to its whole table, in a folder of `<table>.parquet` tables.
 
 The tables are `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `benchmark` (item_id,
-text), `pages` (page_id, url, html) and `conversations` (conv_id, turn, role, text). Vocabularies come
-from the folder `tokenizer_dir`, by default the one that TOKENIZER_DIR names.
+text), `pages` (page_id, url, html) and `conversations` (conv_id, turn, role, text). Vocabularies
+come from the folder `tokenizer_dir`, by default the one that TOKENIZER_DIR names.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +49,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each page: by `URL_RULES`, else by what the models learn from them."""
+    """Whether to allow or block each page: by `URL_RULES`, else by models learnt from them."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "score", "reject_probability"
@@ -89,12 +89,16 @@ def token_round_trip(
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of a benchmark item, changed words or not."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = (
+        read_table(spark, data_dir, name) for name in ("documents", "benchmark")
+    )
     return flag_contaminated(documents, benchmark)
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents written as token files, each ended by id 0, and their place and checksum there."""
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """All documents written as token files, each ended by id 0, with their place and checksum."""
     tokenizer = TextTokenizer.from_file(tokenizer_file(TOKENIZER_FILE, tokenizer_dir))
     path = scratch_folder(spark, "tokens").path
     write_token_files(read_table(spark, data_dir, "documents"), tokenizer, path, end_id=0)

@@ -89,7 +89,9 @@ class Tile:
     end with the estimate.
     """
 
-    def __init__(self, similarity: Similarity, hashes: pa.ListArray, sizes: np.ndarray, exact: bool):
+    def __init__(
+        self, similarity: Similarity, hashes: pa.ListArray, sizes: np.ndarray, exact: bool
+    ):
         self._similarity, self._sizes, self._exact = similarity, sizes, exact
         self._bounds, values = flattened(hashes)
         # Hashes become their ranks within the tile, and one more rank pads short sketches.
@@ -134,7 +136,8 @@ class Tile:
         return np.minimum(differing, self._similarity.max_mismatches)
 
     def _intersections(self, member: int, others: np.ndarray) -> np.ndarray:
-        own, sizes = self._ranks[self._bounds[member] : self._bounds[member + 1]], self._sizes[others]
+        own = self._ranks[self._bounds[member] : self._bounds[member + 1]]
+        sizes = self._sizes[others]
         self._marks[own] = 1
         common = self._marks[self._ranks[ranges(self._bounds[others], sizes)]]
         self._marks[own] = 0

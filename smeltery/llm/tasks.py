@@ -87,7 +87,7 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 
 def _ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed, present and future."""
+    """Make the library importable on all executors, also those that start later."""
     context, root = spark.sparkContext, Path(smeltery.__file__).parent
     with _shipping:
         if not root.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):

@@ -2,8 +2,8 @@
 
 A dataset is a folder of shards that are sorted by document id, within and across files. Row groups
 and pages are kept small, so their statistics and the page index lead a reader to the few pages that
-hold a document or a range of token positions. Lengths and positions are columns of their own and can
-be read without touching the ids.
+hold a document or a range of token positions. Lengths and positions are columns of their own and
+can be read without touching the ids.
 
 A shard counts positions from its own start. The table `_shards`, written last, says where that is.
 """
@@ -123,7 +123,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
     """The ids from position `start` up to `end`, as the documents that hold them, cut to fit."""
     shard_start, shard_end = F.col("shard_start"), F.col("shard_end")
-    touched = spark.read.parquet(f"{path}/{_SHARDS}").where((shard_end > start) & (shard_start < end))
+    touched = spark.read.parquet(f"{path}/{_SHARDS}").where(
+        (shard_end > start) & (shard_start < end)
+    )
     place = F.struct("shard", shard_start)
     first, last = touched.agg(F.min(place), F.max(place)).first()
     if first is None or end <= start:

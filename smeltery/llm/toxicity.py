@@ -69,7 +69,9 @@ def fit_toxicity_model(
     sentence cannot hide an insult, and an L1 `penalty` sets those of chance cues to zero. Without
     toxic examples the model has no cues and finds every text harmless.
     """
-    sample = labelled_sample(docs, labels, label_column, max_rows, max_bytes, id_column, text_column)
+    sample = labelled_sample(
+        docs, labels, label_column, max_rows, max_bytes, id_column, text_column
+    )
     sample = sample.withColumn("label", F.col("label").cast("double") > 0)
     cues = _telling_cues(sample, max_cues)
     occurrences = batch_udf(
@@ -262,7 +264,9 @@ def _fit(rows: pa.Table, n_cues: int, penalty: float) -> tuple[np.ndarray, float
     return best[:-2] ** 2, float(best[-2]), float(sigmoid(best[-1]))
 
 
-def _excess_share(toxic: np.ndarray, owners: np.ndarray, cues: np.ndarray, n_cues: int) -> np.ndarray:
+def _excess_share(
+    toxic: np.ndarray, owners: np.ndarray, cues: np.ndarray, n_cues: int
+) -> np.ndarray:
     """A cautious estimate, from 0 to 1, of how often each cue on its own makes a text toxic.
 
     The fit starts from these. From all-zero weights it can end with the leak explaining everything.

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.logic import case_when
 from smeltery.llm.frames import unused_name, with_fields
-from smeltery.operators.skew import join_summary
 from smeltery.storage.scratch import materialize
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -81,12 +80,14 @@ def judge_urls(
     return judged.withColumn("verdict", F.coalesce("verdict", learnt))
 
 
-def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule], url_column: str = "url") -> DataFrame:
+def apply_url_rules(
+    pages: DataFrame, rules: Sequence[UrlRule], url_column: str = "url"
+) -> DataFrame:
     """Every row with its `host` and `path`, and the longest `rule` that fits with its `verdict`.
 
-    The host runs from the first :// to the next /, ? or #, with A-Z in lower case, and the path from
-    there to the next ? or #. Among equally long rules the first given wins. Where none fits, rule
-    and verdict are null.
+    The host runs from the first :// to the next /, ? or #, with A-Z in lower case, and the path
+    from there to the next ? or #. Among equally long rules the first given wins. Where none fits,
+    rule and verdict are null.
     """
     url = F.coalesce(F.col(url_column), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
@@ -98,7 +99,9 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule], url_column: str
 
     def outcome(name: str | None, verdict: str | None) -> Column:
         fields = {"rule": name, "verdict": verdict}
-        return F.struct(*(F.lit(text).cast("string").alias(field) for field, text in fields.items()))
+        return F.struct(
+            *(F.lit(text).cast("string").alias(field) for field, text in fields.items())
+        )
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
     branches = [(fits(rule), outcome(rule.name, rule.verdict)) for rule in longest_first]
@@ -222,7 +225,9 @@ def _calibrate(moments: dict[bool, list[float]]) -> tuple[float, float] | None:
     """The log-odds line of two normal distributions with a common variance."""
     if len(moments) < 2:
         return None
-    (n_accepted, low, low_variance), (n_rejected, high, high_variance) = moments[False], moments[True]
+    (n_accepted, low, low_variance), (
+        n_rejected, high, high_variance
+    ) = moments[False], moments[True]
     if high <= low:
         return None
     pooled = (n_accepted * low_variance + n_rejected * high_variance) / (n_accepted + n_rejected)

@@ -6,7 +6,7 @@ are opened through pyarrow: the folder must be on a shared mount, HDFS or an obj
 
 import io
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -54,7 +54,9 @@ RECORDS = pa.schema(
 )
 
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
 # The dictionary only affects compression. It is trained on the beginnings of some pages.
@@ -79,10 +81,11 @@ def write_warc(
     that with the smallest id is a response, and the others are revisits that refer to it. A file
     gets its name only when it is complete, so a task that runs again leaves no second copy.
 
-    Null HTML is an empty payload and long HTML is written whole. A null URL becomes about:blank, and
-    spaces, control characters and non-ASCII in URLs and ids are percent-encoded. A null id counts as
-    the largest. Repeated rows give repeated records, and all rows that tie for the smallest id are
-    responses. An empty table gives a folder without archives. Other columns are ignored.
+    Null HTML is an empty payload and long HTML is written whole. A null URL becomes about:blank,
+    and spaces, control characters and non-ASCII in URLs and ids are percent-encoded. A null id
+    counts as the largest. Repeated rows give repeated records, and all rows that tie for the
+    smallest id are responses. An empty table gives a folder without archives. Other columns are
+    ignored.
     """
     folder = Folder(pages.sparkSession, path)
     if folder.names():
@@ -131,7 +134,7 @@ def read_warc(
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """The records of `read_warc`, each revisit with the payload of its response if that is there."""
+    """The records of `read_warc`, each revisit with its response's payload if that is there."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     original = F.try_element_at("fields", F.lit("warc-refers-to")).alias("original")
     revisits = records.where(is_revisit).drop("payload").select("*", original)
@@ -180,7 +183,7 @@ def _field_value(value: object) -> str | None:
     return quote(value if isinstance(value, bytes) else str(value), safe=punctuation)
 
 
-def _train_dictionary(rows: DataFrame, as_record) -> bytes | None:
+def _train_dictionary(rows: DataFrame, as_record: Callable[[dict], bytes]) -> bytes | None:
     """None if there is too little to learn from; the archives then have no dictionary."""
     share = min(1.0, _DICTIONARY_PAGES / max(rows.count(), 1))
     beginnings = rows.withColumn("payload", F.substring("payload", 1, _DICTIONARY_PAGE_BYTES))
@@ -193,7 +196,11 @@ def _train_dictionary(rows: DataFrame, as_record) -> bytes | None:
 
 
 def _write_archive(
-    folder: str, dictionary: bytes | None, level: int, as_record, batches: Iterator[pa.RecordBatch]
+    folder: str,
+    dictionary: bytes | None,
+    level: int,
+    as_record: Callable[[dict], bytes],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in batches for page in batch.to_pylist())
     if (first := next(pages, None)) is None:
@@ -239,7 +246,9 @@ def _read_archives(
     yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
 
-def _frames_of(paths: Iterable[str], max_bytes: int) -> Iterator[tuple[str, int, bytes | WarcError]]:
+def _frames_of(
+    paths: Iterable[str], max_bytes: int
+) -> Iterator[tuple[str, int, bytes | WarcError]]:
     for path in paths:
         files, name = _file_system(path)
         with io.BufferedReader(files.open_input_file(name), _BUFFER_BYTES) as stream:

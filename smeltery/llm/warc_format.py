@@ -88,7 +88,9 @@ def parse_record(content: bytes) -> dict[str, object]:
     size = len(payload)
     if fields["warc-type"] == "revisit":
         payload, size = None, _number(http_fields.get("content-length", ""))
-    elif not {"warc-truncated", "warc-segment-number", "transfer-encoding"} & {*fields, *http_fields}:
+    elif not {
+        "warc-truncated", "warc-segment-number", "transfer-encoding"
+    } & {*fields, *http_fields}:
         _check_digest(fields, "warc-payload-digest", payload)
     return {
         "record_type": fields["warc-type"],
