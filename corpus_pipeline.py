@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
-The cheap filters run first, so that the costly stages see less. Each stage takes what the one before
-it kept, and is stored as Parquet in the cluster's checkpoint folder, so that a lost executor sets
-the job back by one stage at most. `sf_dir` is the folder of `documents`, `labels` and `benchmark`.
+The cheap filters run first, so that the costly stages see less. Each stage takes what the one
+before it kept, and is stored as Parquet in the cluster's checkpoint folder, so that a lost executor
+sets the job back by one stage at most. `sf_dir` is the folder of `documents`, `labels` and
+`benchmark`.
 
 All stages but the last return their input's rows with all columns unchanged, whatever those are
 called. Each reads texts whole, takes a null text for an empty one and a null id for an id like any
