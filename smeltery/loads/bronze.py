@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery import schemas
-from smeltery.operators.relational import union_all
-from smeltery.session import in_parallel
+from smeltery.operators.relational import row_counts, union_all
+from smeltery.schemas import BIGINT, TEXT, schema_of
+from smeltery.session import in_parallel, literal_rows
 from smeltery.sources import csv_lines
 from smeltery.sources.csv_files import read_csv_folder, read_csv_paths
 from smeltery.sources.extracts import read_extract, verify_extracts
@@ -26,9 +27,33 @@ log = logging.getLogger(__name__)
 
 ALL_TABLES = tuple(schemas.BRONZE)
 
-# A folder with a subfolder of CSV files per table, a path per table, or lines already numbered.
+# Where each source system puts its exports, within the folder of a delivery.
+SOURCE_FILES = {
+    schemas.CUSTOMERS: "source_crm/cust_info.csv",
+    schemas.PRODUCTS: "source_crm/prd_info.csv",
+    schemas.SALES: "source_crm/sales_details.csv",
+    schemas.DEMOGRAPHICS: "source_erp/cust_aZ12.csv",
+    schemas.LOCATIONS: "source_erp/LOC_A101.csv",
+    schemas.CATEGORIES: "source_erp/px_cat_g1v2.csv",
+}
+
+# A folder with those files or with a subfolder of CSV files per table, a path per table, or lines
+# that are already numbered.
 Source = str | PathLike | Mapping[str, str] | DataFrame
 
+_TABLE_REPORT = schema_of(
+    table_name=TEXT,
+    file_path=TEXT,
+    status=TEXT,
+    rows_before=BIGINT,
+    rows_after=BIGINT,
+    null_values=BIGINT,
+)
+
+
+class NothingToLoad(ValueError):
+    """A delivery has no accepted file for any table, so it is probably the wrong folder."""
+
 
 def typed_rows(lines: DataFrame, table: str) -> DataFrame:
     """The good lines that are meant for a table, typed, with their file_path."""
@@ -90,26 +115,60 @@ class Delivery:
         tallies = file_tallies(self._lines, self._rejects, self._tables)
         return tallies.withColumn("loaded_rows", loaded)
 
+    def statuses(self) -> dict[str, str]:
+        """Per table: loaded if a file is accepted, refused if all are not, missing without any."""
+        fewest = dict(self.report().groupBy("target_table").min("bad_lines").collect())
+        found = {
+            name: "refused" if bad > self._max_errors else "loaded" for name, bad in fewest.items()
+        }
+        return {table: found.get(table, "missing") for table in self._tables}
+
+    def refused_count(self) -> int:
+        """The number of refused files."""
+        return self._refused.count()
+
 
 def load_bronze(
     warehouse: Warehouse,
     source: Source,
     tables: Sequence[str] = ALL_TABLES,
     max_errors: int = csv_lines.MAX_BAD_LINES,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Replace bronze tables with a delivery, and report what each file contributed.
 
-    A table for which the delivery has no file ends up empty. Bad lines replace `ops.quarantine`.
+    A table without an accepted file keeps its rows, and if that is every table, `NothingToLoad` is
+    raised before anything changes. With `allow_empty` such tables are emptied instead. Bad lines
+    replace `ops.quarantine`, and files that belong to no table are ignored.
     """
     delivery = Delivery(_numbered_lines(warehouse.spark, source), tables, max_errors)
+    if not allow_empty and not (tables := _accepted(delivery.statuses())):
+        raise NothingToLoad(f"no file can be loaded; {delivery.refused_count()} files were refused")
+    _store(warehouse, delivery, tables)
+    return delivery.report()
 
-    def load(table: str) -> None:
-        warehouse.bronze(table).full_refresh(delivery.accepted_rows(table))
-        log.info("loaded bronze %s", table)
 
-    writes = [partial(load, table) for table in tables]
-    in_parallel(warehouse.spark, call, [*writes, partial(store_quarantine, warehouse, delivery)])
-    return delivery.report()
+def load_source_delivery(
+    warehouse: Warehouse, folder: str, max_errors: int = csv_lines.MAX_BAD_LINES
+) -> DataFrame:
+    """Load the `SOURCE_FILES` of a folder, and report on each table instead of each file.
+
+    A table whose file is missing or refused keeps its rows. The report has each table's status, its
+    rows before and after, and the null values that it holds now.
+    """
+    spark = warehouse.spark
+    before = row_counts({table: warehouse.bronze(table).read() for table in ALL_TABLES})
+    delivery = Delivery(_numbered_lines(spark, folder), max_errors=max_errors)
+    statuses = delivery.statuses()
+    _store(warehouse, delivery, _accepted(statuses))
+
+    def describe(table: str) -> tuple:
+        stored = warehouse.bronze(table).read()
+        rows, *filled = stored.agg(F.count("*"), *map(F.count, stored.columns)).first()
+        nulls = sum(rows - count for count in filled)
+        return table, SOURCE_FILES[table], statuses[table], before[table], rows, nulls
+
+    return literal_rows(spark, in_parallel(spark, describe, ALL_TABLES), _TABLE_REPORT)
 
 
 def load_typed_extracts(warehouse: Warehouse, data_dir: str) -> None:
@@ -128,9 +187,25 @@ def store_quarantine(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     return warehouse.store("ops", "quarantine", delivery.quarantine())
 
 
+def _accepted(statuses: Mapping[str, str]) -> list[str]:
+    for table, status in statuses.items():
+        if status != "loaded":
+            log.warning("bronze %s keeps its rows, as its file is %s", table, status)
+    return [table for table, status in statuses.items() if status == "loaded"]
+
+
+def _store(warehouse: Warehouse, delivery: Delivery, tables: Sequence[str]) -> None:
+    def load(table: str) -> None:
+        warehouse.bronze(table).full_refresh(delivery.accepted_rows(table))
+        log.info("loaded bronze %s", table)
+
+    writes = [partial(load, table) for table in tables]
+    in_parallel(warehouse.spark, call, [*writes, partial(store_quarantine, warehouse, delivery)])
+
+
 def _numbered_lines(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     if isinstance(source, Mapping):
         return read_csv_paths(spark, source)
-    return read_csv_folder(spark, str(source))
+    return read_csv_folder(spark, str(source), SOURCE_FILES)

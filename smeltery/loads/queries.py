@@ -23,7 +23,7 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV lines into all six bronze tables, and report what each file contributed."""
     lines = read_extract(spark, data_dir, schemas.CSV_LINES)
-    return bronze.load_bronze(Warehouse.scratch(spark), lines)
+    return bronze.load_bronze(Warehouse.scratch(spark), lines, allow_empty=True)
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +125,10 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole warehouse from the CSV lines, and read the sales through its gold views."""
+    """Build the whole warehouse from the CSV lines, and read the sales that its gold views show."""
     warehouse = Warehouse.scratch(spark, in_catalog=True)
     lines = read_extract(spark, data_dir, schemas.CSV_LINES)
-    rebuild.rebuild_warehouse(warehouse, lines, EXTRACT_LOAD_TIME)
+    rebuild.rebuild_warehouse(warehouse, lines, EXTRACT_LOAD_TIME, allow_empty=True)
     attributes = ["customer_number", "country", "gender", "birthdate", "product_number", "category"]
     return gold.published_star(warehouse).sales.select(*FACT_COLUMNS, *attributes)
 
@@ -142,7 +142,8 @@ def export_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_bronze(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    bronze.load_bronze(warehouse, read_extract(spark, data_dir, schemas.CSV_LINES), [table])
+    lines = read_extract(spark, data_dir, schemas.CSV_LINES)
+    bronze.load_bronze(warehouse, lines, [table], allow_empty=True)
     return warehouse.bronze(table).read()
 
 

@@ -12,15 +12,16 @@ from smeltery.storage.warehouse import Warehouse
 
 
 def rebuild_warehouse(
-    warehouse: Warehouse, source: Source, as_of: datetime | None = None
+    warehouse: Warehouse, source: Source, as_of: datetime | None = None, allow_empty: bool = False
 ) -> DataFrame:
     """Load a CSV delivery through bronze and silver, publish gold and report on the files.
 
     Every stage replaces its tables whole, so neither the earlier contents nor an interrupted run
-    leave a trace. Until a table is replaced, analysts keep reading its old rows.
+    leave a trace. Until a table is replaced, analysts keep reading its old rows. For tables that
+    the delivery lacks, see `allow_empty` of `load_bronze`.
     """
     init_warehouse(warehouse)
-    files = load_bronze(warehouse, source)
+    files = load_bronze(warehouse, source, allow_empty=allow_empty)
     load_silver(warehouse, as_of)
     publish_gold(warehouse)
     return files

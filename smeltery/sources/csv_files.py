@@ -5,23 +5,35 @@ stood. So files are read as text here, and `csv_lines` applies the declared sche
 """
 
 from collections.abc import Mapping
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.relational import union_all
+from smeltery.functions.logic import case_when
+from smeltery.operators.relational import computed_once, union_all
 from smeltery.sources import csv_lines
 from smeltery.storage.folders import Folder
 from smeltery.storage.scratch import materialize
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all `*.csv` files below a folder, with paths relative to it."""
+def read_csv_folder(
+    spark: SparkSession, folder: str, known_files: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The lines of all `*.csv` files below a folder, with paths relative to it.
+
+    `known_files` gives a path per table. A file there, in whatever case, gets `<table>/` in front.
+    """
     root = Folder(spark, folder).path
     below_root = F.length(_without_scheme(F.lit(root.rstrip("/")))) + 2
     lines = _read_text(spark, root, pathGlobFilter="*.[cC][sS][vV]{,.gz,.bz2}")
-    return _numbered(lines, F.substr(_decoded_path(), below_root))
+    lines = computed_once(lines, {"path": F.substr(_decoded_path(), below_root)})
+    path = file_path = F.col("path")
+    if known_files:
+        tables = [(F.lower(path) == known.lower(), table) for table, known in known_files.items()]
+        file_path = F.concat_ws("/", case_when(tables), path)
+    return _numbered(lines, file_path)
 
 
 def read_csv_paths(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -33,17 +45,22 @@ def read_csv_paths(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def read_csv_source(
-    spark: SparkSession, path: str, schema: StructType, max_errors: int = csv_lines.MAX_BAD_LINES
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    max_errors: int = csv_lines.MAX_BAD_LINES,
+    on_refusal: Literal["raise", "skip"] = "raise",
 ) -> DataFrame:
     """The typed rows of a CSV file, folder or pattern, skipping each header and bad line.
 
-    Raises ValueError if a file has more than `max_errors` bad lines.
+    A file with more than `max_errors` bad lines raises ValueError, or with "skip" gives no rows.
     """
     lines = _numbered(_read_text(spark, path), _decoded_path())
-    refused = csv_lines.refused_files(csv_lines.bad_lines(lines, schema), max_errors).first()
-    if refused:
-        raise ValueError(f"{refused.file_path} has more than {max_errors} bad lines")
-    return csv_lines.good_rows(lines, schema).drop("file_path")
+    refused = csv_lines.refused_files(csv_lines.bad_lines(lines, schema), max_errors)
+    refused = materialize(refused, "refused")
+    if on_refusal != "skip" and (first := refused.first()):
+        raise ValueError(f"{first.file_path} has more than {max_errors} bad lines")
+    return csv_lines.good_rows(lines, schema).join(refused, "file_path", "anti").drop("file_path")
 
 
 def _read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:

@@ -8,6 +8,7 @@ from smeltery.operators import cleansing, joins
 from smeltery.operators.joins import Lookup
 from smeltery.plans.layers import Layers
 from smeltery.schemas import (
+    BRONZE,
     CATEGORIES,
     CUSTOMER_FEED,
     DEMOGRAPHICS,
@@ -56,25 +57,30 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the six raw tables, fill them from the typed extracts and describe them."""
+    """Recreate the six filled raw tables, append the extracts and describe what they then hold."""
     warehouse = Warehouse.scratch(spark, in_catalog=True)
-    setup.create_bronze_tables(warehouse)
     bronze.load_typed_extracts(warehouse, data_dir)
+    setup.create_bronze_tables(warehouse)
+    for table in BRONZE:
+        warehouse.bronze(table).append_rows(read_extract(spark, data_dir, table))
     return setup.describe_tables(warehouse)
 
 
 def create_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the six cleansed tables, fill them and describe them."""
+    """Recreate the six filled silver tables, append the cleansed extracts and describe them."""
     warehouse = Warehouse.scratch(spark, in_catalog=True)
     layers = Layers.of_extracts(spark, data_dir)
-    setup.create_silver_tables(warehouse)
     silver.load_silver(warehouse, layers.as_of, layers.bronze)
+    setup.create_silver_tables(warehouse)
+    for table in BRONZE:
+        warehouse.silver(table).append_rows(layers.silver(table))
     return setup.describe_tables(warehouse)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze order lines after the typed extract has replaced the table's contents."""
+    """The bronze order lines after the typed extract has replaced those of the feed."""
     table = Warehouse.scratch(spark).bronze(SALES)
+    table.append_rows(read_extract(spark, data_dir, SALES_FEED).drop("extracted_at"))
     table.full_refresh(read_extract(spark, data_dir, SALES))
     return table.read()
 

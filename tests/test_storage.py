@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from smeltery import schemas
 from smeltery.loads import setup
+from smeltery.loads.silver import load_silver_table
 from smeltery.loads.gold import publish_gold
 from smeltery.schemas import LOCATIONS
 from smeltery.storage import catalog
@@ -110,10 +111,16 @@ def test_a_reset_refuses_to_delete_an_analysts_own_table(spark, warehouse):
 
 def test_recreating_one_layer_leaves_the_other(spark, warehouse):
     warehouse.bronze(LOCATIONS).full_refresh(extract(spark, LOCATIONS, [FIRST]))
+    load_silver_table(warehouse, LOCATIONS, extract(spark, LOCATIONS, [FIRST]))
     setup.create_silver_tables(warehouse)
+    assert_rows(warehouse.scan_table("silver", LOCATIONS), [])
     assert_rows(warehouse.scan_table("bronze", LOCATIONS), [FIRST])
+    assert catalog.table_names(spark, warehouse.namespace("silver")) == sorted(schemas.SILVER)
+
+    load_silver_table(warehouse, LOCATIONS, extract(spark, LOCATIONS, [FIRST]))
     setup.create_bronze_tables(warehouse)
     assert_rows(warehouse.scan_table("bronze", LOCATIONS), [])
+    assert warehouse.scan_table("silver", LOCATIONS).count() == 1
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
