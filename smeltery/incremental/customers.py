@@ -13,6 +13,7 @@ from smeltery.operators.sequences import Neighbour, sequence_rows
 from smeltery.operators.skew import find_hot_keys
 from smeltery.plans.silver import cleanse_customers, latest_customer_records
 from smeltery.schemas import BIGINT, CUSTOMERS, DATE, TEXT, TIMESTAMP, schema_of
+from smeltery.session import in_parallel
 from smeltery.storage.scratch import materialize
 from smeltery.storage.tables import StoredTable
 from smeltery.storage.warehouse import Warehouse
@@ -32,26 +33,34 @@ _PLACEHOLDERS = schema_of(
 def upsert_customers(
     warehouse: Warehouse, feed: DataFrame, as_of: datetime | None = None
 ) -> DataFrame:
-    """Merge each customer's latest feed record into silver. Apply feeds in the order they came.
+    """Merge each customer's latest feed record, unless a later one has been merged before.
 
-    Returns the table with each row's outcome: inserted, updated or unchanged. Unchanged rows keep
-    their load time.
+    Returns the silver table with each row's outcome: inserted, updated or unchanged. Unchanged rows
+    keep their load time.
     """
-    table = warehouse.silver(CUSTOMERS)
-    stored = table.read()
+    bronze = warehouse.bronze(CUSTOMERS).with_bookkeeping(extracted_at=TIMESTAMP)
+    silver = warehouse.silver(CUSTOMERS)
+    raw, stored = bronze.read(), silver.read()
+    # Earlier winners compete again in their raw form, on which ties are decided.
+    candidates = feed.unionByName(raw.where(F.col("extracted_at").isNotNull()))
+    latest = materialize(latest_customer_records(candidates), "customer-records")
     record = F.struct(*TRACKED_COLUMNS, "cst_create_date")
     outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    changes = materialize(
-        with_load_timestamp(cleanse_customers(latest_customer_records(feed)), as_of)
+    changes = (
+        with_load_timestamp(cleanse_customers(latest), as_of)
         .join(stored.select("cst_id", record.alias("stored")), "cst_id", "left")
         .where(differs(record, "stored"))
         .withColumn("outcome", outcome)
-        .drop("stored", "extracted_at"),
-        "customer-changes",
+        .drop("stored", "extracted_at")
     )
-    kept = stored.join(changes, "cst_id", "left_anti")
-    table.full_refresh(kept.unionByName(changes.drop("outcome")))
-    outcomes = table.read().join(changes.select("cst_id", "outcome"), "cst_id", "left")
+
+    def replace(merge: tuple[StoredTable, DataFrame, DataFrame]) -> None:
+        table, old, new = merge
+        table.full_refresh(old.join(new, "cst_id", "left_anti").unionByName(new))
+
+    merges = [(bronze, raw, latest), (silver, stored, changes.drop("outcome"))]
+    in_parallel(warehouse.spark, replace, merges)
+    outcomes = silver.read().join(changes.select("cst_id", "outcome"), "cst_id", "left")
     return outcomes.fillna("unchanged", "outcome")
 
 

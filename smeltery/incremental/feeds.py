@@ -1,12 +1,17 @@
 """All three feeds as one job."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from smeltery.functions.dates import month_start
 from smeltery.incremental.customers import upsert_customers
 from smeltery.incremental.products import merge_product_versions
 from smeltery.incremental.sales import replace_orders
-from smeltery.schemas import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED
+from smeltery.operators.relational import union_all
+from smeltery.schemas import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED, TIMESTAMP
 from smeltery.sources.extracts import read_extract
 from smeltery.storage.warehouse import Warehouse
 
@@ -20,9 +25,33 @@ _MERGES = {
 }
 
 
-def apply_feeds(warehouse: Warehouse, data_dir: str, as_of: datetime | None = None) -> None:
-    """Merge a folder's customer, product and order feeds into silver, under one load time."""
+def apply_feeds(
+    warehouse: Warehouse, data_dir: str, as_of: datetime | None = None, month: date | None = None
+) -> None:
+    """Merge a folder's customer, product and order feeds under one load time.
+
+    Given the first day of a `month`, only the rows that were extracted in that month are merged.
+    """
     as_of = as_of or datetime.now()
     for feed, merge in _MERGES.items():
-        merge(warehouse, read_extract(warehouse.spark, data_dir, feed), as_of)
+        rows = read_extract(warehouse.spark, data_dir, feed)
+        if month:
+            start, end = (F.add_months(F.lit(month), later).cast(TIMESTAMP) for later in (0, 1))
+            rows = rows.where((F.col("extracted_at") >= start) & (F.col("extracted_at") < end))
+        merge(warehouse, rows, as_of)
         log.info("merged %s", feed)
+
+
+def delivery_months(spark: SparkSession, data_dir: str) -> list[date]:
+    """The first day of each month in which any of a folder's feeds has rows, ascending."""
+    times = union_all(
+        read_extract(spark, data_dir, feed).select("extracted_at") for feed in _MERGES
+    )
+    months = times.select(month_start(F.col("extracted_at").cast("date"))).dropna().distinct()
+    return sorted(month for (month,) in months.collect())
+
+
+def refresh_warehouse(warehouse: Warehouse, data_dir: str, as_of: datetime | None = None) -> None:
+    """Merge a folder's feeds month by month. The gold views show each month once it is merged."""
+    for month in delivery_months(warehouse.spark, data_dir):
+        apply_feeds(warehouse, data_dir, as_of, month)

@@ -11,7 +11,7 @@ from smeltery.functions.rules import category_code, product_number
 from smeltery.functions.text import match_key
 from smeltery.operators.dedupe import dedupe_by_key
 from smeltery.plans.silver import silver_products
-from smeltery.schemas import PRODUCTS
+from smeltery.schemas import PRODUCTS, TIMESTAMP
 from smeltery.storage.scratch import materialize
 from smeltery.storage.warehouse import Warehouse
 
@@ -22,12 +22,15 @@ def merge_product_versions(
     """Merge new, back-dated and corrected versions by prd_id, and return the silver history.
 
     Versions are ordered by raw values that silver no longer has, such as the time of day. So the
-    feed is merged into bronze too, and the histories it touches are derived again from there.
+    histories that the feed touches are derived again from bronze.
     """
-    bronze, silver = warehouse.bronze(PRODUCTS), warehouse.silver(PRODUCTS)
-    latest = dedupe_by_key(feed, ["prd_id"], [newest_first("extracted_at"), "prd_start_dt"])
-    changes = materialize(latest.drop("extracted_at"), "product-changes")
-    before = bronze.read()
+    bronze = warehouse.bronze(PRODUCTS).with_bookkeeping(extracted_at=TIMESTAMP)
+    silver, before = warehouse.silver(PRODUCTS), bronze.read()
+    # A version that was merged before competes again, so an older delivery cannot undo a newer one.
+    rivals = before.where(F.col("extracted_at").isNotNull())
+    rivals = rivals.join(feed.select("prd_id").distinct(), "prd_id", "left_semi")
+    order = [newest_first("extracted_at"), "prd_start_dt"]
+    changes = materialize(dedupe_by_key(feed.unionByName(rivals), ["prd_id"], order), "versions")
     after = before.join(changes, "prd_id", "left_anti").unionByName(changes)
 
     # A version that moves to another key touches the history it leaves as well.
@@ -36,7 +39,8 @@ def merge_product_versions(
     touched = materialize(moved.select(raw_history.alias("touched")).distinct(), "histories")
     is_touched = F.col("touched")
     kept = silver.read().join(touched, _history("cat_id", "prd_key") == is_touched, "left_anti")
-    derived = silver_products(after.join(touched, raw_history == is_touched, "left_semi"), as_of)
+    affected = after.drop("extracted_at").join(touched, raw_history == is_touched, "left_semi")
+    derived = silver_products(affected, as_of)
 
     # Silver goes first: as long as bronze is unchanged, a rerun finds the same histories touched.
     silver.full_refresh(kept.unionByName(derived))

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.incremental import customers, keys, products, sales
-from smeltery.loads.silver import load_silver_table
+from smeltery.incremental import customers, feeds, keys, products, sales
+from smeltery.loads.bronze import load_typed_extracts
+from smeltery.loads.gold import publish_gold, published_star
+from smeltery.loads.silver import load_silver, load_silver_table
+from smeltery.plans.gold import FACT_COLUMNS
 from smeltery.plans.layers import Layers
 from smeltery.schemas import (
     CUSTOMER_FEED,
@@ -46,6 +49,18 @@ def merge_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.merge_product_versions(warehouse, feed, FEED_LOAD_TIME).drop(LOADED_AT)
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that gold shows after all three feeds have been merged, month by month."""
+    warehouse = Warehouse.scratch(spark, in_catalog=True)
+    load_typed_extracts(warehouse, data_dir)
+    load_silver(warehouse, EXTRACT_LOAD_TIME)
+    publish_gold(warehouse)
+    feeds.refresh_warehouse(warehouse, data_dir, FEED_LOAD_TIME)
+    customer = ["customer_id", "last_name", "marital_status", "country"]
+    product = ["product_number", "category", "cost"]
+    return published_star(warehouse).sales.select(*FACT_COLUMNS, *customer, *product)
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions of every customer, with their validity."""
     initial = Layers.of_extracts(spark, data_dir).silver(CUSTOMERS)

@@ -3,14 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from smeltery.functions.text import match_key
-from smeltery.operators.relational import union_all
-from smeltery.operators.skew import join_summary
 from smeltery.plans.silver import silver_sales
-from smeltery.schemas import LOADED_AT, SALES, TIMESTAMP
-from smeltery.storage.scratch import materialize
+from smeltery.schemas import SALES, TIMESTAMP
 from smeltery.storage.warehouse import Warehouse
 
 
@@ -30,40 +25,18 @@ def append_sales(
 def replace_orders(
     warehouse: Warehouse, feed: DataFrame, as_of: datetime | None = None
 ) -> DataFrame:
-    """Leave each order in silver with only the lines of its latest delivery; return the table.
+    """Leave each order with only the lines of its latest delivery, and return the silver table.
 
-    Stored lines remember their extracted_at, which is null for those of a full load. So feeds may
-    be applied in any order and more than once.
+    Lines have their extracted_at, which is null for those of a full load. The work depends on the
+    feed alone, however large the tables are.
     """
-    table = warehouse.silver(SALES).with_bookkeeping(extracted_at=TIMESTAMP)
-    stored, arrived = (
-        lines.withColumn("order", match_key("sls_ord_num"))
-        for lines in (table.read(), silver_sales(feed, as_of))
-    )
-    winners = materialize(_winning_deliveries(stored, arrived), "deliveries")
-
-    # Lines without an order number replace nothing but themselves, if they were applied before.
-    is_loose = F.col("sls_ord_num").isNull() & F.col("extracted_at").isNotNull()
-    identity = [column for column in arrived.columns if column != LOADED_AT]
-    loose = arrived.where(is_loose)
-    merged = [
-        stored.where(~is_loose).join(winners, "order", "left_anti"),
-        arrived.join(winners, ["order", "extracted_at"], "left_semi"),
-        join_summary(stored.where(is_loose), loose.select(*identity).distinct(), identity, "anti"),
-        loose,
-    ]
-    table.full_refresh(union_all(merged).drop("order"))
-    return table.read()
+    silver = warehouse.silver(SALES).with_bookkeeping(extracted_at=TIMESTAMP)
+    warehouse.bronze(SALES).deliver(feed)
+    silver.deliver(silver_sales(feed, as_of))
+    return silver.read()
 
 
-def _winning_deliveries(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The latest arrived delivery of each order, unless a later one is already stored."""
-    deliveries = arrived.select("order", "extracted_at").dropna()
-    applied = stored.select("order", F.col("extracted_at").alias("applied_at")).dropna()
-    return (
-        deliveries.unionByName(applied, allowMissingColumns=True)
-        .groupBy("order")
-        .agg(F.max("extracted_at").alias("extracted_at"), F.max("applied_at").alias("applied_at"))
-        .where(F.col("extracted_at") >= F.coalesce("applied_at", "extracted_at"))
-        .drop("applied_at")
-    )
+def compact_orders(warehouse: Warehouse) -> None:
+    """Rewrite the order lines without those that feeds have replaced, which speeds up reading."""
+    warehouse.bronze(SALES).compact()
+    warehouse.silver(SALES).compact()

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 
 from smeltery.operators.relational import row_counts
 from smeltery.plans.silver import TRANSFORMS
-from smeltery.schemas import BIGINT, TEXT, TIMESTAMP, schema_of
+from smeltery.schemas import BIGINT, SALES, TEXT, TIMESTAMP, schema_of
 from smeltery.session import in_parallel, literal_rows
 from smeltery.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _REPORT = schema_of(table_name=TEXT, bronze_rows=BIGINT, silver_rows=BIGINT, load_time=TIMESTAMP)
+_DATED = {"extracted_at": TIMESTAMP}
 
 
 def load_silver_table(
@@ -23,7 +24,8 @@ def load_silver_table(
 ) -> DataFrame:
     """Replace one silver table with the cleansed `bronze` rows, and return what was stored."""
     stored = warehouse.silver(table)
-    stored.full_refresh(TRANSFORMS[table](bronze, as_of))
+    target = stored.with_bookkeeping(**_DATED) if "extracted_at" in bronze.columns else stored
+    target.full_refresh(TRANSFORMS[table](bronze, as_of))
     return stored.read()
 
 
@@ -41,7 +43,7 @@ def load_silver(
 
     def load(table: str) -> dict[tuple[str, str], DataFrame]:
         log.info("loading silver %s", table)
-        raw = bronze(table) if bronze else warehouse.bronze(table).read()
+        raw = bronze(table) if bronze else _own_bronze(warehouse, table)
         stored = load_silver_table(warehouse, table, raw, as_of)
         log.info("loaded silver %s", table)
         return {("bronze", table): raw, ("silver", table): stored}
@@ -49,3 +51,9 @@ def load_silver(
     sizes = row_counts(ChainMap(*in_parallel(warehouse.spark, load, TRANSFORMS)))
     report = [(name, sizes["bronze", name], sizes["silver", name], as_of) for name in TRANSFORMS]
     return literal_rows(warehouse.spark, report, _REPORT)
+
+
+def _own_bronze(warehouse: Warehouse, table: str) -> DataFrame:
+    """Merged order lines stay dated, so that an older delivery still cannot replace them."""
+    stored = warehouse.bronze(table)
+    return (stored.with_bookkeeping(**_DATED) if table == SALES else stored).read()

@@ -50,6 +50,8 @@ def empty_namespaces(spark: SparkSession, namespaces: Iterable[str]) -> None:
 
 def point_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
     """Make `name` read the Parquet files under `path`. Views over it follow."""
+    if _is_view(spark, name):
+        spark.sql(f"DROP VIEW {name}")
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
     else:
@@ -64,11 +66,22 @@ def define_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
+def replace_with_view(spark: SparkSession, name: str, query: str) -> None:
+    """`define_view` for a name that `point_table` may have given to a table."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    define_view(spark, name, query)
+
+
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace a view of a DataFrame for this session, and read it by its name."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
 
 
+def _is_view(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

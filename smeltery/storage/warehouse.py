@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from smeltery import schemas
 from smeltery.storage import catalog
 from smeltery.storage.folders import Folder, Versions
+from smeltery.storage.orders import OrderTable
 from smeltery.storage.scratch import scratch_folder
 from smeltery.storage.tables import StoredTable
 
@@ -67,7 +68,8 @@ class Warehouse:
         if layer not in LAYERS:
             raise ValueError(f"layer must be one of {LAYERS}, not {layer!r}")
         folder = self._home / f"{layer}/{catalog.checked_name(name)}"
-        return StoredTable(folder, schema, self.name and self.catalog_name(layer, name))
+        kind = OrderTable if name == schemas.SALES else StoredTable
+        return kind(folder, schema, self.name and self.catalog_name(layer, name))
 
     def bronze(self, name: str) -> StoredTable:
         """One of the six raw tables."""

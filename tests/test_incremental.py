@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.incremental import customers, keys, products, sales
-from smeltery.loads.silver import load_silver_table
+from smeltery import plain_sql
+from smeltery.incremental import customers, feeds, keys, products, sales
+from smeltery.loads.bronze import load_typed_extracts
+from smeltery.loads.gold import publish_gold
+from smeltery.loads.silver import load_silver, load_silver_table
 from smeltery.plans.layers import Layers
 from smeltery.schemas import (
     CUSTOMER_FEED,
@@ -20,7 +23,7 @@ from smeltery.schemas import (
 )
 from smeltery.sources.extracts import EXTRACT_LOAD_TIME, FEED_LOAD_TIME, read_extract
 from smeltery.storage.tables import StoredTable
-from tests.support import assert_as_stated, assert_rows, bag
+from tests.support import assert_as_stated, assert_matches_sql, assert_rows, bag, final_plan
 
 
 def load(warehouse, extracts: str, table: str) -> None:
@@ -54,6 +57,39 @@ def test_orders_can_be_replaced_in_any_order_and_again(spark, warehouse, extract
     assert_rows(warehouse.scan_table("silver", SALES), bag(table.drop("extracted_at")))
 
 
+def test_replacing_orders_rewrites_no_line_until_they_are_compacted(spark, warehouse, extracts):
+    load(warehouse, extracts, SALES)
+    files = set(warehouse.silver(SALES).read().inputFiles())
+    early, late = halves(spark, extracts, SALES_FEED)
+    assert files < set(sales.replace_orders(warehouse, late).inputFiles())
+    before = bag(warehouse.scan_table("silver", SALES))
+    sales.compact_orders(warehouse)
+    assert "Join" not in final_plan(warehouse.scan_table("silver", SALES))
+    assert_rows(warehouse.scan_table("silver", SALES), before)
+    table = sales.replace_orders(warehouse, early.union(late.where("sls_ord_num IS NULL")))
+    assert_as_stated(table.drop(LOADED_AT), "replace_resent_orders", extracts)
+
+
+def test_all_feeds_outlast_a_reload_and_an_older_delivery(spark, warehouse, extracts):
+    load_typed_extracts(warehouse, extracts)
+    load_silver(warehouse, EXTRACT_LOAD_TIME)
+    publish_gold(warehouse)
+    newest, *older = reversed(feeds.delivery_months(spark, extracts))
+    feeds.apply_feeds(warehouse, extracts, FEED_LOAD_TIME, newest)
+    load_silver(warehouse, EXTRACT_LOAD_TIME)
+    for month in older:
+        feeds.apply_feeds(warehouse, extracts, FEED_LOAD_TIME, month)
+
+    def assert_shows(layer: str, table: str, statement: str) -> None:
+        shown = warehouse.scan_table(layer, table).drop(LOADED_AT)
+        expected = f"SELECT {', '.join(shown.columns)} FROM ({plain_sql.statement(statement)})"
+        assert_matches_sql(shown, expected, extracts)
+
+    assert_shows("silver", CUSTOMERS, "upsert_customers")
+    assert_shows("silver", PRODUCTS, "merge_product_versions")
+    assert_shows("gold", "fact_sales", "refresh_warehouse")
+
+
 def test_upserting_a_feed_again_changes_nothing(spark, warehouse, extracts):
     load(warehouse, extracts, CUSTOMERS)
     feed = read_extract(spark, extracts, CUSTOMER_FEED)
