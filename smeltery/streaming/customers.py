@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.logic import case_when, differs
 from smeltery.operators.dedupe import latest_rows
+from smeltery.operators.joins import Lookup
 from smeltery.operators.skew import join_summary
 from smeltery.plans.silver import cleanse_customers, latest_customer_records
 from smeltery.schemas import BIGINT, CUSTOMER_FEED, EXTRACTS, TEXT, TIMESTAMP, extended, schema_of
 from smeltery.storage.scratch import materialize
 from smeltery.storage.warehouse import Warehouse
-from smeltery.streaming.sinks import UpsertTable, reused, start_stream
+from smeltery.streaming.sinks import reused, start_stream
+from smeltery.streaming.upserts import UpsertTable
 
 MAX_WAIT_HOURS = 168
 
@@ -61,13 +63,15 @@ def stream_waiting_lines(
     events = lines.unionByName(records, allowMissingColumns=True).dropna(subset="sls_cust_id")
 
     def write(batch: DataFrame, label: str) -> None:
-        with reused(join_summary(batch, known_ids, ["sls_cust_id"], "left_anti")) as unknown:
+        known = Lookup(known_ids, "sls_cust_id", "sls_cust_id").narrowed(batch).rows
+        with reused(join_summary(batch, known, ["sls_cust_id"], "left_anti")) as unknown:
             seen = unknown.where("NOT is_line").withColumnRenamed("extracted_at", "first_seen_at")
             seen = _earliest(seen)
             sightings.upsert(seen, label)
             fresh = unknown.where("is_line").select(*_LINE.names, F.lit(label).alias("arrived_in"))
-            waiting = join_summary(statuses.table.read(), seen, ["sls_cust_id"], "left_semi")
-            statuses.upsert(_rated(fresh, _last_verdicts(waiting), sightings.read(), label), label)
+            waiting = _last_verdicts(statuses.rows_before(label, seen))
+            earliest = _earliest(seen.unionByName(sightings.rows_before(label, unknown)))
+            statuses.upsert(_rated(fresh, waiting, earliest, label), label)
 
     return start_stream(warehouse, "waiting_lines", events, write, interval)
 
@@ -107,12 +111,14 @@ def _last_verdicts(statuses: DataFrame) -> DataFrame:
 
 def _records(warehouse: Warehouse) -> UpsertTable:
     table = warehouse.table("ops", "customer_records", EXTRACTS[CUSTOMER_FEED])
-    return UpsertTable(table, latest_customer_records)
+    return UpsertTable(table, "cst_id", latest_customer_records)
 
 
 def _sightings(warehouse: Warehouse) -> UpsertTable:
-    return UpsertTable(warehouse.table("ops", "customer_sightings", _SIGHTINGS), _earliest)
+    table = warehouse.table("ops", "customer_sightings", _SIGHTINGS)
+    return UpsertTable(table, "sls_cust_id", _earliest)
 
 
 def _statuses(warehouse: Warehouse) -> UpsertTable:
-    return UpsertTable(warehouse.table("ops", "line_statuses", _STATUSES), _last_verdicts)
+    table = warehouse.table("ops", "line_statuses", _STATUSES)
+    return UpsertTable(table, "sls_cust_id", _last_verdicts)

@@ -7,14 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery.functions.numbers import total
 from smeltery.functions.text import match_key
 from smeltery.operators.dedupe import latest_rows
+from smeltery.operators.joins import Lookup, left_enrich
 from smeltery.operators.relational import project_rename, union_all
-from smeltery.operators.skew import join_summary
-from smeltery.plans.gold import FACT_SALES
+from smeltery.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from smeltery.plans.silver import cleanse_sales
 from smeltery.schemas import BIGINT, BRONZE, DATE, FACT, SALES, TEXT, TIMESTAMP, extended, schema_of
+from smeltery.session import in_parallel
+from smeltery.storage.scratch import materialize
 from smeltery.storage.tables import StoredTable
 from smeltery.storage.warehouse import Warehouse
-from smeltery.streaming.sinks import UpsertTable, start_stream, state_on_disk
+from smeltery.streaming.sinks import start_stream, state_on_disk
+from smeltery.streaming.upserts import UpsertTable
 
 _MEASURES = ("line_count", "total_quantity", "total_amount")
 _DAILY = schema_of(order_date=DATE, **dict.fromkeys(_MEASURES, BIGINT))
@@ -32,12 +35,23 @@ def stream_fact(
     products: DataFrame,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Cleanse arriving lines, look up their keys in the given dimensions and append them."""
+    """Cleanse arriving lines, look up their keys in the given dimensions and append them.
+
+    The dimensions are cut to their two key columns and measured once. A batch joins only the part
+    of them that its own lines name.
+    """
     table = fact_table(warehouse)
 
-    # Joining within the batch lets adaptive execution split the partition of a hot key.
+    def prepare(dimension: tuple[Lookup, str]) -> Lookup:
+        lookup, surrogate = dimension
+        keys = materialize(lookup.rows.select(lookup.key, surrogate), "key-map")
+        return lookup._replace(rows=keys).measured()
+
+    dimensions = zip(FACT_SALES.lookups(products, customers), (DIM_PRODUCTS.key, DIM_CUSTOMERS.key))
+    key_maps = in_parallel(warehouse.spark, prepare, dimensions)
+
     def write(lines: DataFrame, label: str) -> None:
-        keyed = FACT_SALES.joined(lines, products, customers)
+        keyed = left_enrich(lines, [key_map.narrowed(lines) for key_map in key_maps])
         table.append_rows(project_rename(keyed, FACT_SALES.columns, keep=["extracted_at"]), label)
 
     return start_stream(warehouse, "fact_sales", cleanse_sales(feed), write, interval)
@@ -90,14 +104,15 @@ def stream_daily_sales(
     """
     summary = daily_sales_table(warehouse)
     entries = extended(_DAILY, order_number=TEXT, extracted_at=TIMESTAMP)
-    ledger = UpsertTable(warehouse.table("ops", "daily_sales_ledger", entries), _latest_deliveries)
+    stored = warehouse.table("ops", "daily_sales_ledger", entries)
+    ledger = UpsertTable(stored, "order_number", _latest_deliveries)
 
     def write(lines: DataFrame, label: str) -> None:
         ledger.upsert(_contributions(lines), label)
         if not summary.holds(label):
-            earlier = ledger.table.read([part for part in ledger.table.parts() if part != label])
             arrived = ledger.table.read([label])
-            summary.full_refresh(_revised(summary.read(), earlier, arrived), label)
+            known = ledger.rows_before(label, arrived)
+            summary.full_refresh(_revised(summary.read(), known, arrived), label)
 
     return start_stream(warehouse, "daily_sales", cleanse_sales(feed), write, interval)
 
@@ -119,9 +134,8 @@ def _latest_deliveries(contributions: DataFrame) -> DataFrame:
     return latest_rows(contributions, ["order_number"], "extracted_at")
 
 
-def _revised(summary: DataFrame, ledger: DataFrame, arrived: DataFrame) -> DataFrame:
+def _revised(summary: DataFrame, known: DataFrame, arrived: DataFrame) -> DataFrame:
     orders = arrived.where(F.col("order_number").isNotNull())
-    known = join_summary(ledger, orders.select("order_number").distinct(), ["order_number"], "semi")
     terms = [
         summary,
         arrived.where(F.col("order_number").isNull()),

@@ -6,12 +6,10 @@ it writes to every table, and a table skips a label that it already holds.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.storage.tables import StoredTable
 from smeltery.storage.warehouse import Warehouse
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -46,34 +44,6 @@ def reused(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """A keyed table to which a batch writes only its own rows.
-
-    `resolve` reduces any mix of old and new rows to those that count. Reading applies it, and
-    after `max_parts` batches the resolved rows replace the table. So the table is rewritten now
-    and then, not for every batch.
-    """
-
-    table: StoredTable
-    resolve: Callable[[DataFrame], DataFrame]
-    max_parts: int = 16
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.resolve(self.table.read())
-
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Apply one batch, unless it has been applied before."""
-        parts = self.table.parts()
-        if label in parts:
-            return
-        # Compacting first leaves this batch's label in the table for a replay to find.
-        if len(parts) >= self.max_parts:
-            self.table.full_refresh(self.read())
-        self.table.append_rows(rows, label)
-
-
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started here keep their state in RocksDB, unless the session names another store."""

@@ -13,7 +13,7 @@ from smeltery.schemas import CSV_LINES, CUSTOMER_FEED, INT, SALES_FEED, schema_o
 from smeltery.storage.tables import StoredTable
 from smeltery.streaming import bronze, customers, monitor, sales
 from smeltery.streaming.feeds import STREAMS, follow_feed
-from smeltery.streaming.sinks import UpsertTable
+from smeltery.streaming.upserts import UpsertTable
 from tests.support import (
     assert_as_stated,
     assert_matches_sql,
@@ -22,6 +22,7 @@ from tests.support import (
     frame,
     land,
     run_sql,
+    scanned_rows,
 )
 
 # Each stream's result, and the statement that gives the same from all rows at once.
@@ -102,9 +103,32 @@ def test_streamed_lines_reach_the_catalog_tables_and_the_quarantine(spark, wareh
 
 def test_compaction_keeps_the_rows_and_still_recognizes_a_replay(spark, warehouse):
     table = warehouse.table("ops", "versions", schema_of(key=INT, version=INT))
-    keyed = UpsertTable(table, lambda rows: latest_rows(rows, ["key"], "version"), max_parts=2)
+    keyed = UpsertTable(
+        table, "key", lambda rows: latest_rows(rows, ["key"], "version"), max_parts=2
+    )
     for version in range(5):
         for _ in range(2):
             keyed.upsert(frame(spark, table.schema, [(version % 3, version)]), f"batch-{version}")
     assert_rows(keyed.read(), [(0, 3), (1, 4), (2, 2)])
     assert len(table.parts()) == 2
+
+
+def test_small_batches_neither_rescan_nor_rewrite_the_history(spark, warehouse):
+    table = warehouse.table("ops", "versions", schema_of(key=INT, version=INT))
+    keyed = UpsertTable(
+        table, "key", lambda rows: latest_rows(rows, ["key"], "version"), max_parts=3
+    )
+    ends = [(0,), (599_999,)]
+    keyed.upsert(spark.range(600_000).selectExpr("int(id) AS key", "0 AS version"), "batch-0")
+    for version in range(1, 8):
+        keyed.upsert(
+            frame(spark, table.schema, [(key, version) for (key,) in ends]), f"batch-{version}"
+        )
+        if version == 3:
+            history = set(table.read(table.parts()[:1]).inputFiles())
+    assert history < set(keyed.read().inputFiles())
+    assert keyed.read().count() == 600_000
+
+    earlier = keyed.rows_before("batch-7", frame(spark, "key int", ends))
+    assert_rows(earlier, [(key, version) for (key,) in ends for version in (2, 5, 6)])
+    assert scanned_rows(earlier) < 100_000
