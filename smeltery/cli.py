@@ -7,15 +7,19 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery import schemas
 from smeltery.incremental.feeds import apply_feeds
+from smeltery.incremental.sales import compact_orders
 from smeltery.loads import bronze, export, gold, rebuild, setup, silver
 from smeltery.plans.layers import Layers
+from smeltery.quality.certification import publish_certified_sales
 from smeltery.quality.scorecard import run_checks
 from smeltery.registry import all_queries
 from smeltery.session import build_session
 from smeltery.sources.csv_lines import MAX_BAD_LINES
+from smeltery.storage.scratch import materialize
 from smeltery.storage.warehouse import Warehouse
 from smeltery.streaming.feeds import STREAMS, follow_feed
 
@@ -27,7 +31,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.run(args)
+    try:
+        args.run(args)
+    except bronze.NothingToLoad as error:
+        raise SystemExit(
+            f"{error}. Nothing was changed; --allow-empty would empty bronze."
+        ) from None
 
 
 def _init(args: argparse.Namespace) -> None:
@@ -41,7 +50,8 @@ def _load_bronze(args: argparse.Namespace) -> None:
     """Replace bronze tables with CSV files."""
     source = _source(args.sources)
     tables = list(source) if isinstance(source, dict) else bronze.ALL_TABLES
-    _deliver(bronze.load_bronze(_warehouse(args), source, tables, args.max_errors), args)
+    files = bronze.load_bronze(_warehouse(args), source, tables, args.max_errors, args.allow_empty)
+    _report_files(files, args.max_errors, args)
 
 
 def _load_extracts(args: argparse.Namespace) -> None:
@@ -61,7 +71,9 @@ def _publish_gold(args: argparse.Namespace) -> None:
 
 def _rebuild(args: argparse.Namespace) -> None:
     """Load CSV files through bronze and silver, and publish gold."""
-    _deliver(rebuild.rebuild_warehouse(_warehouse(args), _source(args.sources), args.as_of), args)
+    source = _source(args.sources)
+    files = rebuild.rebuild_warehouse(_warehouse(args), source, args.as_of, args.allow_empty)
+    _report_files(files, MAX_BAD_LINES, args)
 
 
 def _check(args: argparse.Namespace) -> None:
@@ -74,10 +86,20 @@ def _check(args: argparse.Namespace) -> None:
 
 
 def _merge(args: argparse.Namespace) -> None:
-    """Merge the customer, product and order feeds into silver."""
+    """Merge the customer, product and order feeds into bronze and silver."""
     apply_feeds(_warehouse(args), args.data_dir, args.as_of)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the order lines without those that merged feeds have replaced."""
+    compact_orders(_warehouse(args))
+
+
+def _certify(args: argparse.Namespace) -> None:
+    """Publish the sound order lines as a fact of their own, and quarantine the others."""
+    _deliver(publish_certified_sales(_warehouse(args)).groupBy("verdict").count(), args)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Run a stream until it has caught up or, with an interval, until it is stopped."""
     warehouse = _warehouse(args)
@@ -94,7 +116,8 @@ def _sql(args: argparse.Namespace) -> None:
     """Run a Spark SQL statement against the warehouse's tables and views."""
     warehouse = _warehouse(args)
     setup.init_warehouse(warehouse)
-    gold.publish_gold(warehouse)
+    if not gold.is_published(warehouse):
+        gold.publish_gold(warehouse)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -131,18 +154,21 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--as-of", type=datetime.fromisoformat, help="load time (now)")
         return added
 
-    sources = {"nargs": "+", "help": "a folder with a subfolder per table, or TABLE=PATH pairs"}
+    sources = {"nargs": "+", "help": "the folder of a delivery, or TABLE=PATH pairs"}
     data_dir = {"help": "folder with one <table>.parquet per extract or feed"}
     command(_init).add_argument("--reset", action="store_true", help="drop everything first")
     load_bronze = command(_load_bronze)
-    load_bronze.add_argument("sources", **sources)
     load_bronze.add_argument("--max-errors", type=int, default=MAX_BAD_LINES, help="per file")
     command(_load_extracts).add_argument("data_dir", **data_dir)
     command(_load_silver)
     command(_publish_gold)
-    command(_rebuild).add_argument("sources", **sources)
+    for load in (load_bronze, command(_rebuild)):
+        load.add_argument("sources", **sources)
+        load.add_argument("--allow-empty", action="store_true", help="empty tables without a file")
     command(_check).add_argument("--strict", action="store_true", help="fail on any violation")
     command(_merge).add_argument("data_dir", **data_dir)
+    command(_compact)
+    command(_certify)
     stream = command(_stream)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("data_dir", **data_dir)
@@ -170,6 +196,14 @@ def _source(arguments: Sequence[str]) -> str | dict[str, str]:
     return arguments[0]
 
 
+def _report_files(files: DataFrame, max_errors: int, args: argparse.Namespace) -> None:
+    """The count covers all files, also those beyond the rows that are printed."""
+    files = materialize(files, "files")
+    _deliver(files.orderBy(F.desc("bad_lines"), "file_path"), args)
+    count, refused = files.agg(F.count("*"), F.count_if(F.col("bad_lines") > max_errors)).first()
+    print(f"{refused} of {count} files were refused")
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

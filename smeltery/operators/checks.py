@@ -62,6 +62,19 @@ def check_foreign_keys(
     """
     counted = count_matches(fact, {f"_in_{name}": lookup for name, lookup in dimensions.items()})
     lacks = {name: F.col(f"_in_{name}") == 0 for name in dimensions}
+    return _orphans(counted, lacks, label).select(label, *fact.columns)
+
+
+def check_null_keys(
+    fact: DataFrame, keys: Mapping[str, str], label: str = "missing_from"
+) -> DataFrame:
+    """A fact row for each named dimension whose key column is null in it.
+
+    For keys that were just looked up this is `check_foreign_keys`, but it needs no join.
+    """
+    return _orphans(fact, {name: F.col(key).isNull() for name, key in keys.items()}, label)
+
+
+def _orphans(rows: DataFrame, lacks: Mapping[str, Column], label: str) -> DataFrame:
     missing = F.explode(F.array(*(F.when(lacking, name) for name, lacking in lacks.items())))
-    orphans = counted.where(any_of(lacks.values()))
-    return orphans.select(missing.alias(label), *fact.columns).dropna(subset=label)
+    return rows.where(any_of(lacks.values())).select(missing.alias(label), "*").dropna(subset=label)

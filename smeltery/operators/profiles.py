@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from smeltery.functions.logic import ColumnOrName
 from smeltery.functions.text import has_stray_spaces, str_len
 from smeltery.operators.joins import Lookup, inner_join_sources
-from smeltery.operators.relational import comparable, group_count, is_text, labelled, union_all
+from smeltery.operators.relational import (
+    comparable,
+    group_count,
+    is_text,
+    labelled,
+    sort_rows,
+    union_all,
+)
 from smeltery.schemas import BIGINT, BOOLEAN, INT, TEXT, schema_of
 from smeltery.session import literal_rows
 
@@ -57,10 +64,10 @@ def profile_source_conflicts(df: DataFrame, other: Lookup, own: str, theirs: str
 def profile_survivorship(
     df: DataFrame, other: Lookup, own: str, theirs: str, rule: Column, entity: str
 ) -> DataFrame:
-    """The same pairs with the value `chosen` by a rule, and the entity_count that this affects."""
+    """The same pairs in order, with the value `chosen` by a rule and the entity_count affected."""
     pairs = _paired_values(df, other, theirs)
     counted = pairs.groupBy(own, theirs).agg(F.count_distinct(entity).alias("entity_count"))
-    return counted.select(own, theirs, rule.alias("chosen"), "entity_count")
+    return sort_rows(counted.select(own, theirs, rule.alias("chosen"), "entity_count"), [1, 2])
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

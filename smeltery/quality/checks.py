@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import rules
@@ -11,12 +11,13 @@ from smeltery.functions.text import match_key
 from smeltery.operators import checks
 from smeltery.operators.joins import Lookup, count_matches
 from smeltery.operators.relational import computed_once, distinct_counts, labelled
-from smeltery.plans.gold import DIM_PRODUCTS, DIMENSIONS
+from smeltery.plans.gold import DIM_PRODUCTS, DIMENSIONS, Star
 from smeltery.plans.layers import Layers
 from smeltery.schemas import (
     CATEGORIES,
     CUSTOMERS,
     DEMOGRAPHICS,
+    LOADED_AT,
     LOCATIONS,
     PRODUCTS,
     SALES,
@@ -96,39 +97,53 @@ def product_fanout(layers: Layers) -> DataFrame:
 
 def foreign_keys(layers: Layers) -> DataFrame:
     """Fact rows whose customer or product is missing from its dimension."""
+    return checks.check_null_keys(layers.star.fact, {model.name: model.key for model in DIMENSIONS})
+
+
+def stored_foreign_keys(star: Star) -> DataFrame:
+    """The same for a fact stored with its keys, such as an export, where keys can dangle."""
     dimensions = {
         model.name: Lookup(rows, model.key, model.key)
-        for model, rows in zip(DIMENSIONS, layers.dimensions, strict=True)
+        for model, rows in zip(DIMENSIONS, (star.customers, star.products), strict=True)
     }
-    return checks.check_foreign_keys(layers.star.fact, dimensions)
+    return checks.check_foreign_keys(star.fact, dimensions)
+
+
+def version_validity(layers: Layers) -> DataFrame:
+    """Product versions that end before they start, because the next one starts on the same day."""
+    versions = layers.silver(PRODUCTS).drop("prd_line", LOADED_AT)
+    return versions.where(F.col("prd_end_dt") < F.col("prd_start_dt"))
+
+
+def date_faults() -> dict[str, Column]:
+    """Whether a silver order line was shipped, and whether it was due, before it was ordered."""
+    ordered, shipped, due = map(F.col, SALES_DATES)
+    return {"shipped_early": is_true(shipped < ordered), "due_early": is_true(due < ordered)}
 
 
 def date_order(layers: Layers) -> DataFrame:
     """Order lines that were shipped or due before they were ordered."""
-    ordered, shipped, due = map(F.col, SALES_DATES)
     lines = computed_once(layers.silver(SALES), {column: column for column in SALES_DATES})
-    flagged = lines.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        *SALES_DATES,
-        is_true(shipped < ordered).alias("shipped_early"),
-        is_true(due < ordered).alias("due_early"),
-    )
-    return flagged.where(F.col("shipped_early") | F.col("due_early"))
+    flagged = lines.select("sls_ord_num", "sls_prd_key", *SALES_DATES).withColumns(date_faults())
+    return flagged.where(any_of(map(F.col, date_faults())))
 
 
-def measure_consistency(layers: Layers) -> DataFrame:
-    """Order lines whose amount, quantity and price still do not fit together after repair."""
+def measure_problem() -> Column:
+    """Why the amount, quantity and price of a silver order line do not fit together, or null."""
     measures = amount, quantity, price = [*map(F.col, SALES_MEASURES)]
-    problem = case_when(
+    return case_when(
         [
             (any_of(measure.isNull() for measure in measures), "missing"),
             (any_of(measure <= 0 for measure in measures), "not_positive"),
             (amount != quantity * price, "mismatch"),
         ]
     )
-    lines = layers.silver(SALES).select("sls_ord_num", "sls_prd_key", *measures)
-    return lines.withColumn("problem", problem).where(F.col("problem").isNotNull())
+
+
+def measure_consistency(layers: Layers) -> DataFrame:
+    """Order lines whose amount, quantity and price still do not fit together after repair."""
+    lines = layers.silver(SALES).select("sls_ord_num", "sls_prd_key", *SALES_MEASURES)
+    return lines.withColumn("problem", measure_problem()).where(F.col("problem").isNotNull())
 
 
 def order_integrity(layers: Layers) -> DataFrame:

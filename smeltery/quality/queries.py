@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import schemas
+from smeltery.loads.bronze import Delivery
 from smeltery.operators.dedupe import dedupe_by_key
 from smeltery.plans.layers import Layers
-from smeltery.quality import checks, previews, profiles, reconciliation, scorecard
+from smeltery.quality import (
+    certification,
+    checks,
+    differences,
+    previews,
+    profiles,
+    reconciliation,
+    scorecard,
+)
 from smeltery.sources.extracts import read_extract
 from smeltery.storage.warehouse import Warehouse
 
@@ -50,6 +59,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.foreign_keys(Layers.of_extracts(spark, data_dir))
 
 
+def check_version_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver product versions that end before they start."""
+    return checks.version_validity(Layers.of_extracts(spark, data_dir))
+
+
 def check_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines shipped or due before they were ordered."""
     return checks.date_order(Layers.of_extracts(spark, data_dir))
@@ -141,3 +155,16 @@ def cleansing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales in bronze, silver and gold, side by side."""
     return reconciliation.monthly_totals(Layers.of_extracts(spark, data_dir))
+
+
+def publish_certified_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line once: published as certified, or quarantined with the reason."""
+    layers = Layers.of_extracts(spark, data_dir)
+    return certification.publish_certified_sales(Warehouse.scratch(spark, in_catalog=True), layers)
+
+
+def diff_full_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that the CSV lines would insert, delete or change if they replaced the extracts."""
+    delivery = Delivery(read_extract(spark, data_dir, schemas.CSV_LINES))
+    old = Layers.of_extracts(spark, data_dir).bronze
+    return differences.diff_deliveries(Warehouse.scratch(spark), delivery, old)

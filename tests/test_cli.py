@@ -2,6 +2,7 @@ import pytest
 
 from smeltery import schemas
 from smeltery.cli import main
+from smeltery.loads.bronze import SOURCE_FILES
 from smeltery.registry import all_queries
 from tests import shop
 from tests.support import assert_as_stated, assert_rows
@@ -29,6 +30,40 @@ def test_a_delivery_is_loaded_checked_queried_and_exported(spark, tmp_path, caps
     assert f"/bronze/{schemas.LOCATIONS}/" in run("superseded")
 
 
+def test_a_folder_by_source_system_loads_and_a_wrong_one_changes_nothing(spark, tmp_path, capsys):
+    def run(command: str, folder: str, *options: str) -> None:
+        main(
+            [
+                command,
+                str(tmp_path / "warehouse"),
+                str(tmp_path / folder),
+                "--name",
+                "safe",
+                *options,
+            ]
+        )
+
+    for table, path in SOURCE_FILES.items():
+        shop.write_csv(tmp_path / "delivery" / path, shop.LINES[table])
+    run("rebuild", "delivery")
+    assert "0 of 6 files were refused" in capsys.readouterr().out
+
+    shop.write_csv(tmp_path / "wrong/notes.csv", ["a,b"])
+    with pytest.raises(SystemExit, match="Nothing was changed"):
+        run("rebuild", "wrong")
+    assert_rows(spark.table("safe_gold.fact_sales"), shop.FACT)
+
+    # More files than are printed, the last of them deliberately garbled.
+    for number in range(120):
+        lines = ["garbled"] * 11 if number == 119 else ["AW-1,US"]
+        shop.write_csv(tmp_path / f"many/{schemas.LOCATIONS}/{number:03d}.csv", lines)
+    run("load-bronze", "many")
+    assert "1 of 120 files were refused" in capsys.readouterr().out
+    assert spark.table(f"safe_bronze.{schemas.SALES}").count() == 4
+    run("load-bronze", "wrong", "--allow-empty")
+    assert spark.table(f"safe_bronze.{schemas.SALES}").count() == 0
+
+
 def test_feeds_are_merged_and_streamed_after_a_full_load(spark, extracts, tmp_path):
     for command, *arguments in [
         ["load-extracts", extracts],

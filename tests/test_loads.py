@@ -9,16 +9,23 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from smeltery import schemas
+from smeltery.loads import queries
+from smeltery.loads.bronze import Delivery, load_bronze, load_source_delivery
 from smeltery.loads.export import export_star, read_export
 from smeltery.loads.gold import published_star
 from smeltery.loads.rebuild import rebuild_warehouse
 from smeltery.loads.silver import load_silver
 from smeltery.plans import gold, silver
 from smeltery.plans.layers import Layers
+from smeltery.quality.certification import publish_certified_sales
+from smeltery.quality.checks import stored_foreign_keys
+from smeltery.quality.differences import diff_deliveries
+from smeltery.quality.profiles import gender_survivorship
+from smeltery.sources.csv_files import read_csv_folder
 from smeltery.sources.extracts import verify_extracts
 from smeltery.storage.warehouse import Warehouse
 from tests import shop
-from tests.support import assert_rows, bag
+from tests.support import assert_as_stated, assert_rows, bag
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +100,59 @@ def test_an_export_replaces_the_last_one_whole_or_not_at_all(spark, built, tmp_p
     assert_rows(read_export(spark, path).customers, shop.CUSTOMERS)
 
 
+@pytest.mark.parametrize("query", [queries.dim_customers, queries.dim_products, queries.fact_sales])
+def test_a_gold_query_replaces_the_earlier_view_of_its_name(spark, extracts, query):
+    view = f"gold_{query.__name__}"
+    spark.range(1).createOrReplaceTempView(view)
+    query(spark, extracts)
+    assert_as_stated(spark.table(view), query.__name__, extracts)
+
+
+def test_keys_that_dangle_in_a_stored_fact_are_found(built):
+    star = Layers.of_warehouse(built).star
+    thinned = gold.Star.from_fact(
+        star.fact, star.customers.where("customer_key != 2"), star.products
+    )
+    expected = [("dim_customers", "SO2"), ("dim_customers", "SO4"), ("dim_products", "SO4")]
+    assert_rows(stored_foreign_keys(thinned).select("missing_from", "order_number"), expected)
+
+
+def test_certifying_again_replaces_the_fact_and_its_quarantine(spark, built):
+    for _ in range(2):
+        publish_certified_sales(built)
+    assert_rows(spark.table("shop_gold.certified_sales"), shop.FACT[:1])
+    held_back = spark.table("shop_ops.uncertified_sales").select("order_number", "verdict")
+    assert_rows(held_back, [("SO2", "bad_date"), ("SO3", "ambiguous_key"), ("SO4", "unknown_key")])
+
+
+def test_a_delivery_is_compared_with_bronze_without_being_loaded(spark, built, tmp_path):
+    shop.deliver(tmp_path)
+    places = shop.LINES[schemas.LOCATIONS]
+    shop.write_csv(tmp_path / schemas.LOCATIONS / "export.csv", [*places[1:], "aw-1,US", "aw-1,US"])
+    changes = diff_deliveries(built, Delivery(read_csv_folder(spark, str(tmp_path))))
+    assert_rows(changes, [(schemas.LOCATIONS, "AW-1", "changed", 1, 2, 1, 2)])
+    stored = spark.table(f"shop_ops.{schemas.LOCATIONS}_changes")
+    assert_rows(stored, [("AW-1", "DE", 1, 0), ("aw-1", "US", 0, 2)])
+    assert built.bronze(schemas.LOCATIONS).read().count() == len(places)
+
+
+def test_missing_and_refused_source_files_leave_their_tables_alone(warehouse, tmp_path):
+    load_bronze(warehouse, shop.deliver(tmp_path / "first"))
+    shop.write_csv(tmp_path / "next/SOURCE_ERP/loc_a101.CSV", ["AW-1,"])
+    # Deliberately garbled lines, made up for the test.
+    shop.write_csv(tmp_path / "next/source_crm/prd_info.csv", ["garbled"] * 11)
+    report = load_source_delivery(warehouse, str(tmp_path / "next")).drop("file_path")
+    outcomes = {table: tuple(rest) for table, *rest in report.collect()}
+    assert outcomes[schemas.LOCATIONS] == ("loaded", 4, 1, 1)
+    assert outcomes[schemas.PRODUCTS][:3] == ("refused", 5, 5)
+    assert outcomes[schemas.CATEGORIES] == ("missing", 2, 2, 0)
+
+
+def test_survivorship_is_listed_in_order(built):
+    pairs = [row[:2] for row in gender_survivorship(Layers.of_warehouse(built)).collect()]
+    assert pairs == [("Male", "Female"), ("N/A", "Female"), ("N/A", "N/A")]
+
+
 def test_an_extract_without_a_declared_column_is_refused(spark, tmp_path):
     spark.range(1).toDF("cst_id").write.parquet(f"{tmp_path}/{schemas.CUSTOMERS}.parquet")
     with pytest.raises(ValueError, match="lacks the columns .*cst_key"):

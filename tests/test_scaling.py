@@ -8,12 +8,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery import schemas
+from smeltery.loads.gold import publish_gold
+from smeltery.loads.silver import load_silver
+from smeltery.operators import fuzzy
 from smeltery.operators.baskets import Baskets
 from smeltery.operators.joins import Lookup, count_matches, left_enrich
-from smeltery.operators.numbering import assign_surrogate_key
-from smeltery.operators.skew import join_summary
+from smeltery.operators.numbering import assign_surrogate_key, surrogate_key_sql
+from smeltery.operators.skew import MIN_HOT_ROWS_SETTING, find_hot_keys, join_summary
+from smeltery.plans.layers import Layers
 from smeltery.registry import all_queries
-from tests.support import assert_as_stated, assert_rows, final_plan, land, run_sql, settings
+from smeltery.sources.extracts import EXTRACT_LOAD_TIME
+from smeltery.storage.scratch import materialize
+from tests.support import (
+    assert_as_stated,
+    assert_rows,
+    bag,
+    final_plan,
+    land,
+    plan_metrics,
+    run_sql,
+    settings,
+)
 
 QUERIES = all_queries()
 
@@ -26,6 +41,12 @@ LIKE_A_CLUSTER = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
 }
 
+# Spark's own threshold for skew, which no partition of a test comes near.
+UNASSISTED = {
+    "spark.sql.shuffle.partitions": "30",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+}
+
 HOT_COLUMNS = {
     schemas.CUSTOMERS: ["cst_id", "cst_lastname"],
     schemas.CUSTOMER_FEED: ["cst_id"],
@@ -36,6 +57,10 @@ HOT_COLUMNS = {
 }
 
 
+def largest_task(result) -> int:
+    return max(bag(result.select(F.spark_partition_id())).values())
+
+
 @pytest.fixture(autouse=True)
 def like_a_cluster(spark, small_groups_are_hot):
     with settings(spark, LIKE_A_CLUSTER):
@@ -72,6 +97,7 @@ def skewed(extracts, tmp_path_factory) -> str:
         "customer_history",
         "match_duplicate_customers",
         "customer_report",
+        "stream_fact_sales",
         "product_abc_classes",
         "products_bought_together",
     ],
@@ -80,13 +106,63 @@ def test_hot_keys_do_not_change_results(spark, skewed, name):
     assert_as_stated(QUERIES[name](spark, skewed), name, skewed)
 
 
-def test_the_fact_splits_its_hot_product_and_its_hot_customer(spark, skewed):
-    plan = final_plan(QUERIES["fact_sales"](spark, skewed))
-    split_joins = " ".join(re.findall(r"Join\(skew=true\).*", plan))
-    assert "sls_prd_key" in split_joins and "sls_cust_id" in split_joins
+@pytest.mark.parametrize("name", ["fact_sales", "check_foreign_keys", "rebuild_warehouse"])
+def test_the_fact_is_joined_twice_with_its_hot_product_and_customer_spread(spark, skewed, name):
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "300"}):
+        plan = final_plan(QUERIES[name](spark, skewed))
+    joins = re.findall(r"Join.*", plan)
+    assert len(joins) == 2
+    assert name == "rebuild_warehouse" or all("_piece" in join for join in joins)
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop|Broadcast", plan)
 
 
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+def test_a_third_of_the_rows_being_copies_overloads_no_task(spark, hot):
+    lines = spark.range(60_000, numPartitions=60).selectExpr(f"if(id % 3 = 0, {hot}, id) AS key")
+    dimension = spark.range(60_000).selectExpr("int(id) AS code", "-id AS surrogate")
+    with settings(spark, UNASSISTED):
+        joined = left_enrich(lines, [Lookup(dimension, "key", "code")])
+        assert_rows(joined, bag(lines.withColumn("surrogate", -F.col("key"))))
+        assert largest_task(joined) < 2.5 * 60_000 / 30
+
+
+def test_the_fact_view_spreads_the_keys_that_were_hot_when_it_was_published(
+    spark, skewed, warehouse
+):
+    load_silver(warehouse, EXTRACT_LOAD_TIME, Layers.of_extracts(spark, skewed).bronze)
+    with settings(spark, UNASSISTED):
+        publish_gold(warehouse)
+        fact = warehouse.scan_table("gold", "fact_sales").withColumn("task", F.spark_partition_id())
+        fact = materialize(fact, "fact")
+    assert_as_stated(fact.drop("task"), "fact_sales", skewed)
+    assert max(bag(fact.select("task")).values()) < fact.count() / 6
+
+
+def test_a_view_gathers_only_about_as_many_rows_as_it_has_slices(spark):
+    query = "SELECT id, id AS place, 1 AS copies FROM range(60000)"
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        wrong = spark.sql(surrogate_key_sql(query, "key", ["id"], 400)).where("key != id + 1")
+        gathered = plan_metrics(wrong, r"Filter .*xxhash64", "numOutputRows")
+        assert gathered and all(300 < rows < 500 for rows in gathered)
+        assert wrong.isEmpty()
+
+
+def test_long_unrelated_names_of_one_block_are_not_compared(spark):
+    names = spark.range(3_000).select(
+        F.substring(F.sha2(F.col("id").cast("string"), 512), 1, 70).alias("name")
+    )
+    keys = names.select(F.explode(fuzzy._probes(F.col("name"), 2)))
+    assert max(bag(keys).values()) == 1
+    everyone = names.selectExpr("name AS id", "1 AS block", "name")
+    assert_rows(fuzzy.near_matches(everyone, "id", ["block"], "name", 2), [])
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark):
+    copies = materialize(spark.range(100_000).select(F.lit(1).alias("key")), "copies")
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "20000"}):
+        assert find_hot_keys(copies, ["key"])
+
+
 def test_joining_an_aggregate_back_splits_the_hot_key(spark, rows):
     assert "skew=true" in final_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))
 
@@ -98,8 +174,10 @@ def test_a_key_that_is_hot_in_the_lookup_is_split(spark, rows):
 
 def test_joins_in_a_row_on_one_hot_column_are_all_split(spark, rows):
     lookups = {name: Lookup(spark.range(1000).toDF(name), "key", name) for name in "ab"}
-    for joined in (left_enrich(rows, lookups.values()), count_matches(rows, lookups)):
-        assert final_plan(joined).count("skew=true") == 2
+    with settings(spark, UNASSISTED):
+        for joined in (left_enrich(rows, lookups.values()), count_matches(rows, lookups)):
+            assert len(re.findall(r"Join.*_piece", final_plan(joined))) == 2
+            assert largest_task(joined) < 5_000
 
 
 def test_a_mass_of_identical_rows_is_numbered_by_several_tasks(spark):
