@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.layers import Layers
-from smeltery.reports import customers, products, sales, sketches
+from smeltery.reports import backlog, customers, products, sales, sketches
 from smeltery.schemas import PRODUCTS, SALES
 from smeltery.storage.warehouse import Warehouse
 
@@ -13,6 +13,11 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_sales_trend(Layers.of_extracts(spark, data_dir).unsorted_star)
 
 
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines, orders and amount that are ordered but not yet shipped, day by day."""
+    return backlog.daily_order_backlog(Layers.of_extracts(spark, data_dir).silver(SALES))
+
+
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by category and subcategory, with subtotals and shares."""
     return sales.category_sales_rollup(Layers.of_extracts(spark, data_dir).unsorted_star)

@@ -16,8 +16,12 @@ from smeltery.plans.gold import Star
 
 def monthly_sales_trend(star: Star) -> DataFrame:
     """Orders, buyers and sales per month, with a running total and the ratio to a year before."""
+    # Each distinct count makes Spark copy every row, so the lines are first summed by order.
+    orders = star.fact.groupBy("order_date", "order_number", "customer_key").agg(
+        F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount")
+    )
     months = (
-        star.fact.where(F.col("order_date").isNotNull())
+        orders.where(F.col("order_date").isNotNull())
         .groupBy(month_start("order_date").alias("order_month"))
         .agg(
             F.count_distinct(match_key("order_number")).alias("order_count"),
