@@ -37,6 +37,9 @@ _FULL_STOPS = byte_class(b".!?")
 _SIEVE_BITS = 20
 # Texts with a cue must be clean this much less often than all texts. That rules out common words.
 _MIN_EFFECT = 0.05
+# Priors for the bias and the leak. The bias is held low, so that length alone makes no text toxic.
+_PRIOR_LOGITS = np.array([-10.0, -4.0])
+_PRIOR_STRENGTHS = np.array([5.0, 0.1])
 
 
 @dataclass(frozen=True)
@@ -54,8 +57,8 @@ def fit_toxicity_model(
     labels: DataFrame,
     label_column: str = "toxic",
     *,
-    max_cues: int = 4_096,
-    penalty: float = 0.1,
+    max_cues: int = 1_024,
+    penalty: float = 0.3,
     max_rows: int = 20_000,
     max_bytes: int = 128 << 20,
     id_column: str = "doc_id",
@@ -241,7 +244,6 @@ def _fit(rows: pa.Table, n_cues: int, penalty: float) -> tuple[np.ndarray, float
     cued, holders = np.unique(sentence_bounds[owners_of(bounds)] + in_text, return_inverse=True)
     owners = np.searchsorted(sentence_bounds, cued, "right") - 1
     n_plain = n_sentences - np.bincount(owners, minlength=len(toxic))
-    prior = np.array([-8.0, -4.0])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         roots, (bias, leak) = point[:-2], point[-2:]
@@ -254,13 +256,13 @@ def _fit(rows: pa.Table, n_cues: int, penalty: float) -> tuple[np.ndarray, float
         by_root = 2 * roots * (np.bincount(cues, by_logit[holders], n_cues) + penalty)
         by_bias = by_logit.sum() + by_hazard @ n_plain * sigmoid(bias)
         by_leak = by_hazard.sum() * sigmoid(leak)
-        drift = point[-2:] - prior
+        drift = point[-2:] - _PRIOR_LOGITS
         loss = hazards[~toxic].sum() - np.log(chances[toxic]).sum()
-        loss += penalty * (roots @ roots) + 0.05 * (drift @ drift)
-        return loss, np.concatenate([by_root, [by_bias, by_leak] + 0.1 * drift])
+        loss += penalty * (roots @ roots) + _PRIOR_STRENGTHS @ drift**2 / 2
+        return loss, np.concatenate([by_root, [by_bias, by_leak] + _PRIOR_STRENGTHS * drift])
 
     start = np.sqrt(0.1 + 3 * _excess_share(toxic, owners_of(bounds), cues, n_cues))
-    best = minimize(objective, np.concatenate([start, prior]), 400)
+    best = minimize(objective, np.concatenate([start, _PRIOR_LOGITS]), 400)
     return best[:-2] ** 2, float(best[-2]), float(sigmoid(best[-1]))
 
 
