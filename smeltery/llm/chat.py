@@ -188,9 +188,8 @@ def _format(
     tokenizer: TextTokenizer, template: ChatTemplate, render: Callable, conversations: pa.ListArray
 ) -> pa.StructArray:
     rendered = [
-        render(
-            (turn["role"], turn["text"]) for turn in turns
-        ) for turns in conversations.to_pylist()
+        render((turn["role"], turn["text"]) for turn in turns)
+        for turns in conversations.to_pylist()
     ]
     formatted = pa.array([string for string, _ in rendered], pa.binary())
     strings = Texts.of(formatted)

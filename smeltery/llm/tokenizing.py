@@ -81,10 +81,9 @@ class TextTokenizer:
         """Many pieces go to the library as one sequence, and their sizes tell where each ends."""
         words, found = [piece.decode(errors="replace") for piece in pieces], []
         for start in range(0, len(words), _PIECES_PER_CALL):
+            sequence = words[start : start + _PIECES_PER_CALL]
             (encoding,) = self.library.encode_batch_fast(
-                [
-                    words[start : start + _PIECES_PER_CALL]
-                ], is_pretokenized=True, add_special_tokens=False
+                [sequence], is_pretokenized=True, add_special_tokens=False
             )
             found += encoding.ids
         ids, ends = np.array(found, np.int32), bounds_of([len(word.encode()) for word in words])

@@ -225,9 +225,8 @@ def _calibrate(moments: dict[bool, list[float]]) -> tuple[float, float] | None:
     """The log-odds line of two normal distributions with a common variance."""
     if len(moments) < 2:
         return None
-    (n_accepted, low, low_variance), (
-        n_rejected, high, high_variance
-    ) = moments[False], moments[True]
+    n_accepted, low, low_variance = moments[False]
+    n_rejected, high, high_variance = moments[True]
     if high <= low:
         return None
     pooled = (n_accepted * low_variance + n_rejected * high_variance) / (n_accepted + n_rejected)

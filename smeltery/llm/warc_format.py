@@ -20,6 +20,8 @@ _RUN_LENGTH_BLOCK = 1
 
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+# With any of these, the bytes in a record are not those that its payload digest covers.
+_PARTIAL_PAYLOAD_FIELDS = {"warc-truncated", "warc-segment-number", "transfer-encoding"}
 _BLANK_LINE = b"\r\n\r\n"
 
 
@@ -88,9 +90,7 @@ def parse_record(content: bytes) -> dict[str, object]:
     size = len(payload)
     if fields["warc-type"] == "revisit":
         payload, size = None, _number(http_fields.get("content-length", ""))
-    elif not {
-        "warc-truncated", "warc-segment-number", "transfer-encoding"
-    } & {*fields, *http_fields}:
+    elif _PARTIAL_PAYLOAD_FIELDS.isdisjoint([*fields, *http_fields]):
         _check_digest(fields, "warc-payload-digest", payload)
     return {
         "record_type": fields["warc-type"],

@@ -103,6 +103,5 @@ def test_the_optimizer_follows_a_curved_valley():
         gradient = [2 * (x - 1) - 400 * x * (y - x * x), 200 * (y - x * x)]
         return (x - 1) ** 2 + 100 * (y - x * x) ** 2, np.array(gradient)
 
-    assert minimize(
-        valley, np.array([-1.2, 1.0]), tolerance=1e-14
-    ) == pytest.approx([1, 1], abs=1e-4)
+    lowest = minimize(valley, np.array([-1.2, 1.0]), tolerance=1e-14)
+    assert lowest == pytest.approx([1, 1], abs=1e-4)

@@ -43,9 +43,8 @@ def test_files_hold_all_ids_in_the_order_of_the_documents(spark, dataset, expect
     assert sorted(read_token_files(spark, dataset).collect()) == expected
     files = sorted(Path(dataset).glob("*.parquet"))
     assert len(files) > 1
-    assert [
-        ids for file in files for ids in pq.read_table(file)["token_ids"].to_pylist()
-    ] == expected_ids
+    stored = [ids for file in files for ids in pq.read_table(file)["token_ids"].to_pylist()]
+    assert stored == expected_ids
 
 
 def test_files_have_small_row_groups_page_indexes_and_the_chosen_encodings(dataset):

@@ -33,9 +33,9 @@ def witten_bell(urls: set[str]):
 
     def probability(context: str, symbol: str) -> float:
         shorter, seen = probability(context[1:], symbol) if context else 1 / 37, following[context]
-        return (seen[symbol] + len(seen) * shorter) / (
-            seen.total() + len(seen)
-        ) if seen else shorter
+        if not seen:
+            return shorter
+        return (seen[symbol] + len(seen) * shorter) / (seen.total() + len(seen))
 
     return lambda url: sum(math.log(probability(*step)) for step in steps(url)) / len(steps(url))
 
