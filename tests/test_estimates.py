@@ -64,6 +64,22 @@ def test_heavy_keys_are_told_from_many_light_ones(spark):
         assert total_lines == 200_000 and abs(estimate - exact[key]) <= 0.005 * total_lines
 
 
+def test_the_heavy_keys_of_the_sample_are_reported_with_close_counts(spark):
+    lines = cleansed_lines(sample_dir("sf0.01"))
+    exact = Counter(
+        (column, str(line[column]).rstrip(" ").upper())
+        for line in lines
+        for column in ("sls_cust_id", "sls_prd_key")
+        if line[column] is not None
+    )
+    reported = queries.approx_heavy_keys(spark, sample_dir("sf0.01")).collect()
+    heavy = {key for key, count in exact.items() if count >= 0.01 * len(lines)}
+    assert heavy and heavy <= {row[:2] for row in reported}
+    for row in reported:
+        assert row.total_lines == len(lines) and exact[row[:2]] >= 0.005 * len(lines)
+        assert abs(row.line_estimate - exact[row[:2]]) <= 0.005 * len(lines)
+
+
 def test_the_repair_sample_draws_real_lines_of_every_kind(spark, extracts):
     kinds = {(True, True): "both", (True, False): "amount", (False, True): "price"}
     audit = bag(run_sql(plain_sql.statement("audit_measure_repair"), extracts))
