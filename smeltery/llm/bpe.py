@@ -19,8 +19,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.llm.frames import with_fields
 from smeltery.llm.pieces import ENCODING_SLICE_BYTES, SPLIT_PATTERN, PieceCache
-from smeltery.llm.tasks import batch_udf
+from smeltery.llm.tasks import batch_udf, structs
 from smeltery.llm.words import Texts, bounds_of, lists
 
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
@@ -207,5 +208,21 @@ def decode_ids(
     return rows.withColumn(bytes_column, decode(F.col(ids_column)))
 
 
+def round_trip(docs: DataFrame, codec: BytePairCodec, text_column: str = "text") -> DataFrame:
+    """Every row with the `token_ids` of `encode_texts` and the `decoded` bytes of `decode_ids`.
+
+    Calling those two in turn gives the same, but keeps two Python processes busy per task.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(BytePairCodec(codec.ranks))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        return structs(token_ids=ids, decoded=shared.value.decode(ids))
+
+    returns = "token_ids array<int>, decoded binary"
+    both = batch_udf(docs.sparkSession, there_and_back, returns, ENCODING_SLICE_BYTES)
+    return with_fields(docs, both(F.col(text_column)))
+
+
 def _first_set(word: int) -> int:
     return (word & -word).bit_length() - 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.logic import any_of, is_true
 from smeltery.llm import digests
-from smeltery.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from smeltery.llm.bpe import BytePairCodec, round_trip
 from smeltery.llm.chat import format_conversations
 from smeltery.llm.decontamination import flag_contaminated
 from smeltery.llm.frames import read_table
@@ -79,7 +79,7 @@ def token_round_trip(
     """Each document encoded and decoded again, with digests of the ids and of the decoded bytes."""
     codec = BytePairCodec.from_file(tokenizer_file(RANK_FILE, tokenizer_dir))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_ids(encode_texts(documents, codec), codec).select(
+    return round_trip(documents, codec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         digests.ids_sha256(F.col("token_ids")).alias("ids_sha256"),

@@ -35,8 +35,8 @@ def batch_udf(
     """A column function that computes one value per row from slices of one Arrow column."""
     _ship_library(spark)
 
-    def in_slices(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(column, slice_bytes)])
+    def in_slices(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(part) for column in columns for part in slices(column, slice_bytes))
 
     return F.arrow_udf(in_slices, returns)
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from smeltery.llm.bpe import BytePairCodec, RankQueue, decode_ids, encode_texts
+from smeltery.llm.bpe import BytePairCodec, RankQueue, decode_ids, encode_texts, round_trip
 from smeltery.llm.pieces import PieceCache, tokenizer_file
 from smeltery.llm.tokenizing import TextTokenizer
 from smeltery.llm.words import Texts
@@ -87,6 +87,7 @@ def test_odd_rows_and_a_huge_pre_token_survive_the_round_trip(spark, rng, codec,
     decoded = decode_ids(encode_texts(docs, codec), codec)
     expected = [(encoding.encode_ordinary(text or ""), (text or "").encode()) for text in texts]
     assert [(row.token_ids, row.decoded) for row in decoded.collect()] == expected
+    assert round_trip(docs, codec).collect() == decoded.collect()
     assert "Exchange" not in final_plan(decoded)
     assert_rows(decode_ids(encode_texts(documents(spark, []), codec), codec), [])
 
