@@ -13,7 +13,7 @@ other, and makes an empty table of an empty one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from smeltery.llm.bpe import BytePairCodec, round_trip
 from smeltery.llm.decontamination import drop_contaminated
 from smeltery.llm.frames import read_table
 from smeltery.llm.near_duplicates import drop_near_duplicates
@@ -51,7 +51,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `token_ids` and `n_tokens`, and whether it `round_trips` to its text."""
     codec = BytePairCodec.from_file(tokenizer_file(RANK_FILE))
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), codec), codec)
+    decoded = round_trip(docs.select("doc_id", "text"), codec)
     original = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return decoded.select(
         "doc_id",
