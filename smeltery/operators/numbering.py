@@ -71,6 +71,8 @@ def surrogate_key_sql(query: str, name: str, columns: Sequence[str], slices: int
     is a repeatable sample of about `slices` rows in all, however many partitions there are. Each
     row finds its slice by binary search. Copies travel as one counted row until the end. Every
     branch uses that count, so all of them share one shuffle and `query` runs only once.
+
+    Only the key depends on the numbering, so Spark skips that for a reader who does not need it.
     """
     steps = ", ".join(str(1 << bit) for bit in reversed(range((2 * slices - 1).bit_length())))
     listed = ", ".join(columns)
@@ -94,20 +96,18 @@ def surrogate_key_sql(query: str, name: str, columns: Sequence[str], slices: int
             SELECT slice, sum(sum(copies)) OVER (ORDER BY slice) - sum(copies) AS earlier
             FROM sliced GROUP BY slice
         ), spans AS (
-            SELECT /*+ BROADCAST(offsets) */ {listed}, copies, earlier + sum(copies) OVER (
+            SELECT /*+ BROADCAST(offsets) */ {listed}, place, copies, earlier + sum(copies) OVER (
                 PARTITION BY slice ORDER BY place, {listed} ROWS UNBOUNDED PRECEDING
             ) AS last_key
             FROM sliced LEFT JOIN offsets USING (slice)
         ), runs AS (
-            SELECT /*+ REBALANCE(first_key) */ {listed}, last_key,
-                explode(sequence(last_key - copies + 1, last_key, {_COPIES_PER_RUN})) AS first_key
-            FROM spans
+            SELECT /*+ REBALANCE(spread) */ {listed}, copies, last_key, run,
+                hash(place, run) AS spread
+            FROM spans LATERAL VIEW explode(sequence(0, copies - 1, {_COPIES_PER_RUN})) AS run
         )
-        SELECT
-            explode(sequence(first_key, least(first_key + {_COPIES_PER_RUN - 1}, last_key)))
-                AS {name},
-            {listed}
+        SELECT last_key - copy AS {name}, {listed}
         FROM runs
+        LATERAL VIEW explode(sequence(run, least(run + {_COPIES_PER_RUN}, copies) - 1)) AS copy
     """
 
 
