@@ -1,8 +1,8 @@
 """Applying change feeds to stored tables between full loads.
 
-Every feed goes into bronze and into silver, so reloading silver keeps what was merged, and only the
-next full extract replaces it. Bronze remembers when each merged row was extracted, so deliveries
-may come in any order and more than once.
+Every merge goes into bronze and into silver, so reloading silver keeps what was merged, and only
+the next full extract replaces it. Bronze remembers when each merged row was extracted, so
+deliveries may come in any order and more than once.
 
 Only the rows that a feed touches are cleansed again. Order lines are appended; for customers and
 products, the other rows are copied into the table's next version.
