@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.logic import all_of
 from smeltery.llm.bloom import BloomFilter
+from smeltery.operators.skew import find_hot_keys, will_be_broadcast
+from smeltery.storage.scratch import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -33,6 +35,26 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def with_summary(df: DataFrame, key: Column, summary: DataFrame) -> DataFrame:
+    """Add the other columns of `summary`, which has one row per `key`; null where none matches.
+
+    Unless the summary measures small enough to broadcast, the rows of a hot key, or of a mass of
+    nulls, are salted with their input partition, and that key's summary is repeated for each salt.
+    Columns of the same names are replaced.
+    """
+    helpers = [unused_name(df, name) for name in ("_own", "_other", "_piece", "_copy", "_found")]
+    own, other, piece, copy, found = helpers
+    packed = materialize(summary, "summary").select("key", F.struct(*summary.drop("key").columns))
+    keyed, packed = df.withColumn(own, key), packed.toDF(other, found)
+    matches = F.col(own) == F.col(other)
+    if not will_be_broadcast(packed) and (hot := find_hot_keys(keyed, [own])):
+        keyed = keyed.withColumn(piece, F.spark_partition_id() % F.expr(hot.pieces_sql(own)))
+        salts = F.sequence(F.lit(0), F.expr(hot.pieces_sql(other)) - 1)
+        packed = packed.withColumn(copy, F.explode(salts))
+        matches &= F.col(piece) == F.col(copy)
+    return with_fields(keyed.join(packed, matches, "left"), F.col(found)).drop(*helpers)
+
+
 def document_key(id_column: str, text_column: str) -> dict[str, Column]:
     """The id and a hash of the text, which tell documents apart even if ids repeat."""
     return {"doc_id": F.col(id_column), "text_hash": F.xxhash64(text_column)}

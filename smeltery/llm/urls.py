@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.logic import case_when
-from smeltery.llm.frames import unused_name, with_fields
+from smeltery.llm.frames import with_fields, with_summary
 from smeltery.storage.scratch import materialize
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -138,7 +138,8 @@ def fit_url_model(
 def score_urls(pages: DataFrame, model: UrlModel, url_column: str = "url") -> DataFrame:
     """Every row with its `score` in nats per symbol, and its `reject_probability`.
 
-    A positive score means that the URL looks more like the rejected ones.
+    A positive score means that the URL looks more like the rejected ones. Each spelling is scored
+    once, and the pages that share a frequent one are spread over many tasks.
     """
     spelling = _spelling(F.col(url_column))
     distinct = pages.select(spelling.alias("spelling")).dropna().distinct()
@@ -147,10 +148,7 @@ def score_urls(pages: DataFrame, model: UrlModel, url_column: str = "url") -> Da
     if model.calibration:
         slope, intercept = model.calibration
         probability = 1 / (1 + F.exp(-(slope * F.col("score") + intercept)))
-    key, found = unused_name(pages, "_url_key"), unused_name(pages, "_url_score")
-    results = scores.select("key", F.struct("score", probability.alias("reject_probability")))
-    joined = pages.join(results.toDF(key, found), _key(spelling).eqNullSafe(F.col(key)), "left")
-    return with_fields(joined, F.col(found)).drop(key, found)
+    return with_summary(pages, _key(spelling), scores.withColumn("reject_probability", probability))
 
 
 def _lower(text: Column) -> Column:

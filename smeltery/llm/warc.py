@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from smeltery.llm.frames import with_summary
 from smeltery.llm.tasks import map_batches
 from smeltery.llm.warc_format import (
     WarcError,
@@ -147,8 +148,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _revisits(rows: DataFrame) -> DataFrame:
     """The `id` and `digest` of each page that repeats another, and that one's id as `original`."""
     digests = materialize(rows.select("id", "digest"), "digests")
-    originals = digests.groupBy("digest").agg(F.min("id").alias("original"))
-    repeats = join_summary(digests, originals, ["digest"]).where("NOT id <=> original")
+    payloads = digests.groupBy(F.col("digest").alias("key")).agg(
+        F.min("id").alias("original"), F.count("*").alias("pages")
+    )
+    traced = with_summary(digests, F.col("digest"), payloads.where("pages > 1").drop("pages"))
+    repeats = traced.where("original IS NOT NULL AND NOT id <=> original")
     return materialize(repeats.distinct(), "revisits")
 
 
