@@ -114,25 +114,32 @@ def fit_url_model(
 ) -> UrlModel:
     """Count the grams of all examples, whose boolean label says whether they were rejected.
 
-    Examples without a label or a URL are ignored, and equal spellings count once per label. A fifth
-    is scored by a model of the rest for the calibration. If that fifth lacks one of the labels, or
-    the model does not tell them apart, there is no calibration and hence no probability.
+    Examples without a label or a URL are ignored; all others count, however many share a spelling.
+    A fifth of the spellings is scored by a model of the rest for the calibration, whose prior is
+    the share of rejections among all examples. If that fifth lacks one of the labels, or the model
+    does not tell them apart, there is no calibration and hence no probability.
     """
     spelled = examples.select(
         _spelling(F.col(url_column)).alias("spelling"), F.col(label_column).alias("label")
     )
     is_held_out = F.pmod(F.xxhash64("spelling"), F.lit(_CALIBRATION_FOLDS)) == 0
-    spelled = materialize(spelled.dropna().distinct().withColumn("held_out", is_held_out), "urls")
-    grams = spelled.select("held_out", "label", _grams(order))
-    counts = grams.groupBy("gram", "held_out").agg(
-        F.count_if(~F.col("label")).alias("accepted"), F.count_if("label").alias("rejected")
-    )
-    counts = materialize(counts, "grams")
-
-    held_out = spelled.where("held_out").select(_key(F.col("spelling")), "label", "spelling")
+    spelled = spelled.dropna().groupBy("spelling", "label").agg(F.count("*").alias("urls"))
+    spelled = materialize(spelled.withColumn("held_out", is_held_out), "urls")
+    urls, label, score = F.col("urls"), F.col("label"), F.col("score")
+    by_class = [
+        F.sum(F.when(is_member, urls).otherwise(0)).alias(name)
+        for name, is_member in zip(_CLASSES, (~label, label), strict=True)
+    ]
+    grams = spelled.select("held_out", label, urls, _grams(order))
+    counts = materialize(grams.groupBy("gram", "held_out").agg(*by_class), "grams")
+
+    held_out = spelled.where("held_out").select(_key(F.col("spelling")), label, urls, "spelling")
     scores = _scores(held_out, UrlModel(counts.where("NOT held_out"), order))
-    moments = scores.groupBy("label").agg(F.count("*"), F.avg("score"), F.var_pop("score"))
-    return UrlModel(counts, order, _calibrate({label: rest for label, *rest in moments.collect()}))
+    mean = F.sum(urls * score) / F.sum(urls)
+    variance = F.sum(urls * score * score) / F.sum(urls) - mean * mean
+    by_label = scores.groupBy(label).agg(F.sum(urls), mean, variance).collect()
+    moments = {rejected: rest for rejected, *rest in by_label}
+    return UrlModel(counts, order, _calibrate(moments, *spelled.agg(*by_class).first()))
 
 
 def score_urls(pages: DataFrame, model: UrlModel, url_column: str = "url") -> DataFrame:
@@ -219,8 +226,13 @@ def _bounded(by_gram: DataFrame, order: int) -> DataFrame:
     return F.broadcast(by_gram) if _N_SYMBOLS ** (order + 1) <= _MAX_BROADCAST_GRAMS else by_gram
 
 
-def _calibrate(moments: dict[bool, list[float]]) -> tuple[float, float] | None:
-    """The log-odds line of two normal distributions with a common variance."""
+def _calibrate(
+    moments: dict[bool, list[float]], all_accepted: int, all_rejected: int
+) -> tuple[float, float] | None:
+    """The log-odds line of two normal distributions with a common variance.
+
+    The prior comes from all examples: one frequent spelling can tip the held-out shares.
+    """
     if len(moments) < 2:
         return None
     n_accepted, low, low_variance = moments[False]
@@ -229,4 +241,4 @@ def _calibrate(moments: dict[bool, list[float]]) -> tuple[float, float] | None:
         return None
     pooled = (n_accepted * low_variance + n_rejected * high_variance) / (n_accepted + n_rejected)
     slope = (high - low) / max(pooled, 1e-4)
-    return slope, math.log(n_rejected / n_accepted) - slope * (high + low) / 2
+    return slope, math.log(all_rejected / all_accepted) - slope * (high + low) / 2

@@ -3,8 +3,10 @@
 import math
 import re
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.llm.queries import URL_RULES
 from smeltery.llm.urls import UrlRule, apply_url_rules, fit_url_model, judge_urls, score_urls
@@ -18,7 +20,7 @@ def site(rng, names: list[str], ending: str) -> str:
     return f"https://{'-'.join(rng.choices(names, k=3))}.{ending}/{rng.randrange(9999)}"
 
 
-def witten_bell(urls: set[str]):
+def witten_bell(urls: list[str]):
     """The log-likelihood per symbol under a plainly written model of order 3."""
 
     def steps(url: str) -> list[tuple[str, str]]:
@@ -26,7 +28,7 @@ def witten_bell(urls: set[str]):
         return [(padded[at - 3 : at], padded[at]) for at in range(3, len(padded))]
 
     following = defaultdict(Counter)
-    for url in {re.sub(r"\d", "0", url) for url in urls}:
+    for url in urls:
         for context, symbol in steps(url):
             for start in range(4):
                 following[context[start:]][symbol] += 1
@@ -63,11 +65,40 @@ def test_scores_are_those_of_two_plain_markov_models(spark, rng):
     model = fit_url_model(frame(spark, "url string, rejected boolean", examples))
     probes = [site(rng, GOOD + BAD, "invalid") for _ in range(20)] + ["a://", "a://q"]
     scored = score_urls(frame(spark, "url string", [(url,) for url in probes]), model)
-    accepted, rejected = witten_bell(good), witten_bell(bad)
+    accepted, rejected = witten_bell([*good]), witten_bell([*bad] * 2)
     expected = {url: rejected(url) - accepted(url) for url in probes}
     assert dict(scored.select("url", "score").collect()) == pytest.approx(expected)
 
 
+def test_urls_that_differ_only_in_a_number_all_count(spark):
+    examples = [(f"https://a.test/{1000 + n}.html", n == 0) for n in range(16)]
+    model = fit_url_model(frame(spark, "url string, rejected boolean", examples))
+    assert_rows(model.counts.select("accepted", "rejected").distinct(), [(15, 1)])
+
+
+def test_the_calibration_weighs_every_url(spark, rng):
+    rows = [
+        (f"{page}/{n}", rejected)
+        for names, rejected, most in ((GOOD, False, 9), (BAD, True, 3))
+        for page in [site(rng, names, "test") for _ in range(40)]
+        for n in range(rng.randint(1, most))
+    ]
+    examples = frame(spark, "url string, rejected boolean", rows)
+    spelling = F.regexp_replace(F.substring_index("url", "://", -1), r"\d", "0")
+    held_out = {row.url for row in examples.where(F.xxhash64(spelling) % 5 == 0).collect()}
+    good, bad = ([url for url, label in rows if label == wanted] for wanted in (False, True))
+    accepted, rejected = (
+        witten_bell([url for url in urls if url not in held_out]) for urls in (good, bad)
+    )
+    low, high = (
+        [rejected(url) - accepted(url) for url in urls if url in held_out] for urls in (good, bad)
+    )
+    pooled = fmean((score - fmean(scores)) ** 2 for scores in (low, high) for score in scores)
+    slope = (fmean(high) - fmean(low)) / pooled
+    intercept = math.log(len(bad) / len(good)) - slope * (fmean(high) + fmean(low)) / 2
+    assert fit_url_model(examples).calibration == pytest.approx((slope, intercept))
+
+
 def test_the_models_judge_unseen_hosts_without_python(spark, rng):
     rules = [UrlRule("allow", "a.test", "/"), UrlRule("block", "b.test", "/")]
     sites = [(GOOD, "a.test", "allow"), (BAD, "b.test", "block")]
