@@ -20,7 +20,7 @@ from smeltery.plans.layers import Layers
 from smeltery.plans.silver import cleanse_sales
 from smeltery.schemas import PRODUCTS, SALES
 from tests import awkward
-from tests.support import assert_rows, bag, extract, frame, sample_dir
+from tests.support import assert_rows, bag, extract, frame, sample_dir, settings
 
 TODAY, CUTOFF, QUARTER = date(2026, 1, 1), date(2025, 7, 1), date(2025, 10, 1)
 
@@ -213,3 +213,18 @@ def test_a_short_list_is_the_top_of_scoring_every_product(spark):
     unbought = {(customer, product) for customer, _ in rows for product in catalogue} - set(rows)
     assert_rows(everything.select("customer_id", "product_number"), list(unbought))
     assert_rows(recommend_products(sales, per_customer=3), bag(everything.where("rank_no <= 3")))
+
+
+def recommendation_scores(spark, histories: list[list[int]], customer: int) -> dict[int, float]:
+    rows = [(buyer, f"P{product}") for buyer, bought in enumerate(histories) for product in bought]
+    sales = frame(spark, "sls_cust_id bigint, sls_prd_key string", rows)
+    ranked = recommend_products(sales, len(rows)).where(F.col("customer_id") == customer)
+    return {int(row.product_number[1:]): row.score for row in ranked.collect()}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_every_companion_of_a_product_adds_to_the_score(spark, broadcast_limit):
+    histories = [[0], *[list(range(31)), list(range(100, 200))] * 6]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        scores = recommendation_scores(spark, histories, 0)
+    assert {product for product in scores if scores[product] > scores[100]} == set(range(1, 31))
