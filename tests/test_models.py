@@ -228,3 +228,26 @@ def test_every_companion_of_a_product_adds_to_the_score(spark, broadcast_limit):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         scores = recommendation_scores(spark, histories, 0)
     assert {product for product in scores if scores[product] > scores[100]} == set(range(1, 31))
+
+
+@pytest.mark.parametrize("length", [100, 300])
+def test_all_pairs_of_long_histories_are_counted(spark, length):
+    histories = [[0], *[list(range(n * length, (n + 1) * length)) for n in range(6)] * 3]
+    scores = recommendation_scores(spark, histories, 0)
+    own = 3 * (length - 1)
+    expected = own / (6 * length)
+    affinity = (3 - expected - 1.5 * (expected + 1) ** 0.5) / (own + 1_000)
+    gains = [scores[product] - scores[length] for product in range(1, length)]
+    assert gains == pytest.approx([10 * affinity / 11] * (length - 1))
+
+
+def test_a_catch_all_account_is_not_a_shared_buyer(spark):
+    couples = [[10 + 2 * n, 11 + 2 * n] for n in range(25)] * 2
+    histories = [[0], [0, 1], [2, 3], [0, 4], [0, 4], *couples, list(range(60))]
+    scores = recommendation_scores(spark, histories, 0)
+    assert scores[4] > scores[10] > scores[1] == scores[2] > scores[5] > 0
+
+
+def test_the_regulars_of_a_small_shop_are_shared_buyers(spark):
+    scores = recommendation_scores(spark, [[0], *[[0, 1, 2], [3, 4]] * 20], 0)
+    assert scores[1] == scores[2] > scores[3]
