@@ -15,6 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ class SpacedSeeds:
     """What counts as an overlap, and the masks that find it.
 
     Two texts overlap where `window` consecutive words agree but for at most `substitutions`. Words
-    are runs of letters and digits, with A-Z in lower case, so punctuation and spacing do not count.
+    are runs of letters and digits in Unicode lower case, so punctuation and spacing do not count.
     A benchmark item that is shorter than the window must occur whole and unchanged, and one that is
     shorter than the shortest mask is too common to mean anything and is ignored.
 
@@ -159,7 +160,7 @@ def _passages(
 def _cut_passages(
     seeds: SpacedSeeds, wanted: Callable[[np.ndarray], np.ndarray], texts: pa.Array
 ) -> pa.ListArray:
-    words = Texts.of(texts).lower().words(LETTERS_AND_DIGITS)
+    words = _lower(texts).words(LETTERS_AND_DIGITS)
     found = []
     for number, offsets in enumerate(seeds.offsets):
         first, hashes = words.windows(offsets)
@@ -186,6 +187,18 @@ def _cut_passages(
     return lists(np.searchsorted(owners, np.arange(len(texts) + 1)), passages)
 
 
+def _lower(texts: pa.Array) -> Texts:
+    """The texts in lower case. Going through capitals unites forms such as the two small sigmas."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        # Spark lets strings hold bytes that are not UTF-8, which Arrow's case functions refuse.
+        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        texts = pa.array([text.decode(errors="replace") for text in raw], pa.large_string())
+    # A sharp s is written SS in capitals.
+    return Texts.of(pc.replace_substring(pc.utf8_lower(pc.utf8_upper(texts)), "ß", "ss"))
+
+
 def _seeds_of(passages: DataFrame) -> DataFrame:
     return passages.select("passage", F.inline("seeds"))
 

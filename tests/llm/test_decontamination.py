@@ -63,6 +63,24 @@ def test_odd_rows_and_short_items(spark, rng):
     assert_rows(drop_contaminated(docs, items), [(*row, *["extra"] * 4) for row in clean])
 
 
+def test_case_does_not_count_outside_ascii(spark):
+    words = ["tüzé", "слово", "λόγος", "straße"]
+    items = [" ".join(f"{n}{word}" for n in range(20)) for word in words]
+    texts = [item.upper() for item in items]
+    expected = [(n, True, 1, 20) for n in range(len(items))]
+    for corpus, known in ((texts, items), (items, texts)):
+        docs = documents(spark, list(enumerate(corpus)))
+        assert_rows(flag_contaminated(docs, benchmark(spark, known)), expected)
+
+
+def test_broken_bytes_do_not_hide_a_passage(spark):
+    item = " ".join(f"zé{n}" for n in range(20))
+    # The corrupted text is made up for the test.
+    raw = frame(spark, "doc_id bigint, text binary", [(1, b"\xff\xc3 " + item.upper().encode())])
+    docs = raw.selectExpr("doc_id", "string(text) AS text")
+    assert_rows(flag_contaminated(docs, benchmark(spark, [item])), [(1, True, 1, 20)])
+
+
 def test_empty_tables_overlap_nothing(spark, rng):
     text = prose(rng, 20)
     assert_rows(flag_contaminated(documents(spark, []), benchmark(spark, [text])), [])
