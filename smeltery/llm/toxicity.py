@@ -11,7 +11,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.frames import with_fields
@@ -57,7 +57,6 @@ def fit_toxicity_model(
     labels: DataFrame,
     label_column: str = "toxic",
     *,
-    max_cues: int = 1_024,
     penalty: float = 0.3,
     max_rows: int = 20_000,
     max_bytes: int = 128 << 20,
@@ -67,7 +66,7 @@ def fit_toxicity_model(
     """Fit the model to labels of some documents, which are toxic where the label is above 0.
 
     It learns from at most `max_rows` labelled documents and `max_bytes` of text; see
-    `labelled_sample` for odd labels. Spark picks the `max_cues` cues that go most with toxic
+    `labelled_sample` for odd labels. Spark picks all cues that repeatedly go with toxic
     documents, and only their occurrences are collected. Weights are never negative, so padding a
     sentence cannot hide an insult, and an L1 `penalty` sets those of chance cues to zero. Without
     toxic examples the model has no cues and finds every text harmless.
@@ -76,7 +75,7 @@ def fit_toxicity_model(
         docs, labels, label_column, max_rows, max_bytes, id_column, text_column
     )
     sample = sample.withColumn("label", F.col("label").cast("double") > 0)
-    cues = _telling_cues(sample, max_cues)
+    cues = _telling_cues(sample)
     occurrences = batch_udf(
         docs.sparkSession,
         partial(_occurrences, cues),
@@ -179,8 +178,8 @@ def _score(model: ToxicityModel, threshold: float, texts: pa.Array) -> pa.Struct
     )
 
 
-def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The cues whose presence says most for the toxic label, by the likelihood-ratio statistic."""
+def _telling_cues(sample: DataFrame) -> np.ndarray:
+    """All cues whose presence speaks for the toxic label. The sample's size bounds their number."""
     totals = dict(sample.groupBy("label").count().collect())
     n_toxic, n_all = totals.get(True, 0), sum(totals.values())
     if not 0 < n_toxic < n_all:
@@ -188,18 +187,9 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
     counts = map_batches(sample, _count_cues, "cue long, toxic long, seen long", 2 << 20)
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
     toxic, seen = F.col("toxic"), F.col("seen")
-    evidence = _log_likelihood(toxic, seen) + _log_likelihood(n_toxic - toxic, n_all - seen)
     clean_share = (1 - _MIN_EFFECT) * (1 - n_toxic / n_all)
     telling = counts.where((toxic >= 2) & (seen - toxic < clean_share * seen))
-    best = telling.orderBy(evidence.desc(), "cue").select("cue").take(max_cues)
-    return np.sort(np.array([cue for (cue,) in best], np.int64).view(np.uint64))
-
-
-def _log_likelihood(successes: Column, trials: Column) -> Column:
-    def x_log_x(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
-
-    return x_log_x(successes) + x_log_x(trials - successes) - x_log_x(trials)
+    return np.sort(telling.select("cue").toArrow()["cue"].to_numpy().view(np.uint64))
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

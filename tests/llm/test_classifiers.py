@@ -81,6 +81,15 @@ def test_document_labels_teach_which_sentences_offend(spark, rng):
     assert_rows(score_toxicity(docs.limit(0), model), [])
 
 
+def test_a_large_vocabulary_of_insults_is_learnt_whole(spark):
+    insults = [f"{n:04d}grobnik" for n in range(1_200)]
+    texts = [f"you {word}" for word in insults * 6 + ["there"] * 12_000]
+    known = labels(spark, "toxic", ((n, int(text != "you there")) for n, text in enumerate(texts)))
+    model = fit_toxicity_model(documents(spark, list(enumerate(texts))), known)
+    scored = score_toxicity(documents(spark, list(enumerate([*insults, "there"]))), model)
+    assert_rows(scored.where("score >= 0.5").select("text"), [(word,) for word in insults])
+
+
 @pytest.mark.parametrize("known", [[], [(1, 0), (2, None), (None, 1)]])
 def test_without_toxic_examples_every_text_is_harmless(spark, known):
     docs = documents(spark, [(1, "some text"), (2, "more"), (None, None)])
