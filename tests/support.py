@@ -110,6 +110,11 @@ def plan_metrics(result: DataFrame, node_pattern: str, metric: str) -> list[int]
     return [node.metrics().apply(metric).value() for node in matching]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run the query and return how many rows it wrote to shuffles."""
+    return sum(plan_metrics(result, "Exchange", "shuffleRecordsWritten"))
+
+
 def scanned_rows(result: DataFrame) -> int:
     """Run the query and return how many rows it took from files."""
     return sum(plan_metrics(result, "FileScan", "numOutputRows"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import match_key
+from smeltery.models import recommendations
 from smeltery.models.costs import impute_product_cost
 from smeltery.models.demand import forecast_category_demand
 from smeltery.models.recommendations import recommend_products
@@ -20,7 +21,7 @@ from smeltery.plans.layers import Layers
 from smeltery.plans.silver import cleanse_sales
 from smeltery.schemas import PRODUCTS, SALES
 from tests import awkward
-from tests.support import assert_rows, bag, extract, frame, sample_dir, settings
+from tests.support import assert_rows, bag, extract, frame, sample_dir, settings, shuffled_rows
 
 TODAY, CUTOFF, QUARTER = date(2026, 1, 1), date(2025, 7, 1), date(2025, 10, 1)
 
@@ -241,6 +242,24 @@ def test_all_pairs_of_long_histories_are_counted(spark, length):
     assert gains == pytest.approx([10 * affinity / 11] * (length - 1))
 
 
+def test_links_are_added_up_block_by_block_without_being_shuffled(spark, monkeypatch):
+    rng = Random(7)
+    rows = [(n, f"S{p % 3}-{n % 4}-{p}") for n in range(200) for p in rng.sample(range(100), 40)]
+    sales = frame(spark, "sls_cust_id bigint, sls_prd_key string", rows)
+    expected = bag(recommend_products(sales, per_customer=400).where("rank_no <= 3"))
+    monkeypatch.setattr(recommendations, "_GROUP_PURCHASES", 3_000, raising=False)
+    monkeypatch.setattr(recommendations, "_BLOCK_LINKS", 15_000, raising=False)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        best = recommend_products(sales, per_customer=3)
+        assert_rows(best, expected)
+        links = 4 * 100 * 99
+        assert shuffled_rows(best) < 2 * links
+
+
+def test_nothing_is_recommended_without_purchases(spark):
+    assert_rows(recommend_products(extract(spark, SALES, [])), [])
+
+
 def test_a_catch_all_account_is_not_a_shared_buyer(spark):
     couples = [[10 + 2 * n, 11 + 2 * n] for n in range(25)] * 2
     histories = [[0], [0, 1], [2, 3], [0, 4], [0, 4], *couples, list(range(60))]

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery import schemas
 from smeltery.loads.gold import publish_gold
 from smeltery.loads.silver import load_silver
-from smeltery.operators import fuzzy
+from smeltery.operators import baskets, fuzzy
 from smeltery.operators.baskets import Baskets
 from smeltery.operators.joins import Lookup, count_matches, left_enrich
 from smeltery.operators.numbering import assign_surrogate_key, surrogate_key_sql
@@ -24,10 +25,12 @@ from tests.support import (
     assert_rows,
     bag,
     final_plan,
+    frame,
     land,
     plan_metrics,
     run_sql,
     settings,
+    shuffled_rows,
 )
 
 QUERIES = all_queries()
@@ -195,6 +198,18 @@ def test_catch_all_baskets_do_not_emit_their_pairs(spark):
     assert_rows(Baskets.of(catch_all.union(ordinary), "basket", "item").pair_counts(3), [(0, 1, 3)])
 
 
+def test_the_pairs_of_many_long_baskets_are_counted_without_being_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "_PAIRS_PER_TILE", 50_000, raising=False)
+    rng = Random(3)
+    contents = [sorted(map(str, rng.sample(range(2_000), size))) for size in [150] * 20 + [300] * 2]
+    pairs = Counter(pair for items in contents for pair in combinations(items, 2))
+    members = [(basket, item) for basket, items in enumerate(contents) for item in items]
+    df = frame(spark, "basket int, item string", members)
+    counted = Baskets.of(df, "basket", "item").pair_counts(2)
+    assert_rows(counted, [(*pair, count) for pair, count in pairs.items() if count > 1])
+    assert shuffled_rows(counted) < len(members)
+
+
 def test_a_chart_is_cut_to_its_top_before_the_shuffle(spark, skewed):
     plan = final_plan(QUERIES["top_products_by_country"](spark, skewed))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
