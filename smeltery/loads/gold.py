@@ -66,7 +66,8 @@ def published_star(warehouse: Warehouse) -> Star:
         return materialize(warehouse.scan_table("gold", model.name), model.name)
 
     dimensions = in_parallel(warehouse.spark, read, DIMENSIONS)
-    return Star.from_lines(warehouse.scan_table("silver", FACT_SALES.source), *dimensions)
+    lines = warehouse.scan_table("silver", FACT_SALES.source)
+    return Star.from_lines(lines, *dimensions, wide=True)
 
 
 def describe_views(warehouse: Warehouse) -> DataFrame:

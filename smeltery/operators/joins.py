@@ -1,12 +1,13 @@
 """Equi-joins with the sources' semantics.
 
-Text keys match when folded, null matches nothing and repeated keys multiply rows. No join is
-hinted: Spark broadcasts a side that it measures to be small, and shuffles otherwise.
+Text keys match when folded, null matches nothing and repeated keys multiply rows. No broadcast is
+forced: Spark broadcasts a side that it measures to be small, and shuffles otherwise.
 
 Before a join that shuffles, the keys of the left side are counted. The rows of a hot key, or of a
 mass of nulls, are then salted with the number of their input partition, and the few matching rows
 of the lookup are repeated for each salt. Adaptive execution goes by compressed bytes, and would
-miss a key whose rows are copies of each other.
+miss a key whose rows are copies of each other. The count also tells into how many tasks to cut the
+join, so that none of them has to sort on disk.
 """
 
 from collections.abc import Iterable, Mapping
@@ -15,11 +16,21 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.logic import all_of
 from smeltery.operators.relational import comparable
-from smeltery.operators.skew import HotKeys, find_hot_keys, join_summary, will_be_broadcast
+from smeltery.operators.skew import (
+    HotKeys,
+    dealt_out,
+    find_hot_keys,
+    join_summary,
+    tasks_for,
+    will_be_broadcast,
+)
 from smeltery.session import in_parallel
 from smeltery.storage.scratch import materialize
 
+_SALTS = ("_key", "_piece", "_copy")
+
 
 class Lookup(NamedTuple):
     """Rows to attach where their column `key` matches the column `on` of the other side."""
@@ -52,11 +63,17 @@ def inner_join_sources(df: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     return df
 
 
-def left_enrich(df: DataFrame, lookups: Iterable[Lookup], keep_keys: bool = False) -> DataFrame:
+def left_enrich(
+    df: DataFrame, lookups: Iterable[Lookup], keep_keys: bool = False, wide: bool = False
+) -> DataFrame:
     """All rows with the lookups' other columns, which are null where nothing matches.
 
     Spark cannot split the right side of a left join. So a key that is hot in a lookup, such as a
     placeholder id, is taken out and matched by an inner join, in which it can.
+
+    Say `wide` if the rows will be written with all they have gained, rather than grouped. The last
+    join then holds the lookup in memory, share by share, and lets them pass without a sort. That
+    takes fewer tasks, so the values that earlier joins repeated travel together and compress well.
     """
     lookups = in_parallel(df.sparkSession, Lookup.measured, lookups)
     for lookup, crowded in zip(lookups, _crowded_keys(df, lookups), strict=True):
@@ -66,7 +83,8 @@ def left_enrich(df: DataFrame, lookups: Iterable[Lookup], keep_keys: bool = Fals
             others = _join(_without_match(df, lookup.on, hot), lookup.on, ordinary, crowded, "left")
             df = others.union(_join(df, lookup.on, hot, crowded, "inner"))
         else:
-            df = _join(df, lookup.on, keyed, crowded, "left")
+            held = lookup.hot_keys.rows if wide and lookup is lookups[-1] else 0
+            df = _join(df, lookup.on, keyed, crowded, "left", held)
     return df
 
 
@@ -114,16 +132,30 @@ def _crowded_keys(df: DataFrame, lookups: list[Lookup]) -> list[HotKeys]:
     return in_parallel(df.sparkSession, measure, lookups)
 
 
-def _join(df: DataFrame, on: str, keyed: DataFrame, crowded: HotKeys, how: str) -> DataFrame:
-    if not crowded:
-        return df.join(keyed, comparable(df, on) == F.col("_match"), how).drop("_match")
-    piece = F.expr(f"pmod(spark_partition_id(), {crowded.pieces_sql('_key')})")
-    salted = df.withColumn("_key", comparable(df, on)).withColumn("_piece", piece)
-    # Equal numbers hash alike only if they have the same type.
-    pieces = crowded.pieces_sql(f"try_cast(_match AS {df.schema[on].dataType.simpleString()})")
-    repeated = keyed.withColumn("_copy", F.expr(f"explode(sequence(0, {pieces} - 1))"))
-    joined = salted.join(repeated, F.expr("_key = _match AND _piece = _copy"), how)
-    return joined.drop("_key", "_piece", "_match", "_copy")
+def _join(
+    df: DataFrame, on: str, keyed: DataFrame, crowded: HotKeys, how: str, held_rows: int = 0
+) -> DataFrame:
+    """Given the number of rows of `keyed`, tasks hold their share of those instead of sorting."""
+    spark = df.sparkSession
+    own, other = [comparable(df, on)], [F.col("_match")]
+    if crowded:
+        piece = F.expr(f"pmod(spark_partition_id(), {crowded.pieces_sql('_key')})")
+        df = df.withColumn("_key", comparable(df, on)).withColumn("_piece", piece)
+        # Equal numbers hash alike only if they have the same type.
+        pieces = crowded.pieces_sql(f"try_cast(_match AS {df.schema[on].dataType.simpleString()})")
+        keyed = keyed.withColumn("_copy", F.expr(f"explode(sequence(0, {pieces} - 1))"))
+        own, other = [F.col("_key"), F.col("_piece")], [*other, F.col("_copy")]
+    if held_rows and tasks_for(spark, crowded.rows) > 1:
+        tasks = max(tasks_for(spark, held_rows), spark.sparkContext.defaultParallelism)
+        df = df.repartition(tasks, *own)
+        # Spark would raise two bare shuffles to the session's partitions. The renaming stops that.
+        keyed = keyed.repartition(tasks, *other).withColumnRenamed("_match", "_held")
+        keyed, other[0] = keyed.hint("shuffle_hash"), F.col("_held")
+    elif how == "left":
+        # An inner join keeps Spark's own shuffle, in which a key that is hot in `keyed` is split.
+        df, keyed = dealt_out(df, crowded.rows, *own), dealt_out(keyed, crowded.rows, *other)
+    matches = all_of(left == right for left, right in zip(own, other, strict=True))
+    return df.join(keyed, matches, how).drop("_match", "_held", *(_SALTS if crowded else ()))
 
 
 def _keyed(lookup: Lookup, keep_key: bool = False) -> DataFrame:

@@ -13,6 +13,9 @@ from smeltery.storage.scratch import materialize
 # Session setting for the size up to which a group is never worth spreading.
 MIN_HOT_ROWS_SETTING = "spark.smeltery.minHotRows"
 MIN_HOT_ROWS = 20_000
+# Session setting for how many rows a task should have to sort, group or hold at most.
+TASK_ROWS_SETTING = "spark.smeltery.taskRows"
+TASK_ROWS = 500_000
 
 _BUCKETS_PER_TASK = 8
 _MIN_BUCKETS = 256
@@ -25,11 +28,12 @@ class HotKeys:
     """The hash buckets that hold an oversized group, and into how many pieces to cut each.
 
     False if there are none. Ordinary keys that share such a bucket count as hot too, which costs a
-    little time and never changes a result.
+    little time and never changes a result. `rows` counts all rows, hot or not.
     """
 
     pieces: Mapping[int, int] = field(default_factory=dict)
     bucket_count: int = _MIN_BUCKETS
+    rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -50,17 +54,24 @@ class HotKeys:
 def find_hot_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> HotKeys:
     """Measure which keys hold more than a shuffle task's fair share of the rows. Null is a key.
 
-    Only the keys are read, and they are counted in a fixed number of hash buckets. So neither
-    the shuffle nor the collected counts grow with the data.
+    Only the keys are read, and they are counted in a few hash buckets for each task. So neither
+    the shuffle nor the collected counts grow with the number of keys.
     """
+
+    def count(buckets: int) -> dict[int, int]:
+        return dict(sorted(df.groupBy(_bucket(keys, buckets)).count().collect()))
+
     spark = df.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     bucket_count = max(_MIN_BUCKETS, _BUCKETS_PER_TASK * shuffle_partitions(spark))
-    sizes = dict(sorted(df.groupBy(_bucket(keys, bucket_count)).count().collect()))
-    limit = max(_BUCKETS_PER_TASK * sum(sizes.values()) / bucket_count, min_rows)
+    sizes = count(bucket_count)
+    rows = sum(sizes.values())
+    if (finer := _BUCKETS_PER_TASK * tasks_for(spark, rows)) > 2 * bucket_count:
+        bucket_count, sizes = finer, count(finer)
+    limit = max(_BUCKETS_PER_TASK * rows / bucket_count, min_rows)
     hot = {bucket: size for bucket, size in sizes.items() if size > limit}
     pieces = {bucket: ceil(_PIECES_PER_SHARE * size / limit) for bucket, size in hot.items()}
-    return HotKeys(pieces, bucket_count)
+    return HotKeys(pieces, bucket_count, rows)
 
 
 def will_be_broadcast(df: DataFrame) -> bool:
@@ -103,5 +114,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The fewest tasks that can share so many rows without any of them being overloaded."""
+    return ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+
+
+def dealt_out(df: DataFrame, rows: int, *keys: ColumnOrName) -> DataFrame:
+    """Partition by `keys` into enough tasks for so many `rows`, ahead of a join or aggregate.
+
+    Adaptive execution merges small partitions, but never adds any when all of them are too large.
+    """
+    tasks = tasks_for(df.sparkSession, rows)
+    if tasks <= 1:
+        return df
+    return df.repartition(max(tasks, shuffle_partitions(df.sparkSession)), *keys)
+
+
 def _bucket(keys: Sequence[ColumnOrName], bucket_count: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(bucket_count))

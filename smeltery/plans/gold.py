@@ -112,9 +112,14 @@ class Star:
     sales: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, customers: DataFrame, products: DataFrame) -> Self:
-        """The star around silver order lines. The joins that find keys also bring attributes."""
-        joined = FACT_SALES.joined(lines, products, customers, keep_keys=True)
+    def from_lines(
+        cls, lines: DataFrame, customers: DataFrame, products: DataFrame, wide: bool = False
+    ) -> Self:
+        """The star around silver order lines. The joins that find keys also bring attributes.
+
+        `wide` gives the same rows, laid out for writing `sales` whole rather than for grouping it.
+        """
+        joined = FACT_SALES.joined(lines, products, customers, keep_keys=True, wide=wide)
         sales = project_rename(joined, FACT_COLUMNS, keep=[*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS])
         return cls(customers, products, sales.select(*FACT_COLUMNS), sales)
 

@@ -69,10 +69,12 @@ class Model:
             for link, table in zip(self.links, linked, strict=True)
         ]
 
-    def joined(self, source: DataFrame, *linked: DataFrame, keep_keys: bool = False) -> DataFrame:
+    def joined(
+        self, source: DataFrame, *linked: DataFrame, keep_keys: bool = False, wide: bool = False
+    ) -> DataFrame:
         """The table's rows before they are numbered and renamed."""
         return left_enrich(
-            self.source_rows(source).drop(LOADED_AT), self.lookups(*linked), keep_keys
+            self.source_rows(source).drop(LOADED_AT), self.lookups(*linked), keep_keys, wide
         )
 
     def build(self, source: DataFrame, *linked: DataFrame, gap_free: bool = True) -> DataFrame:

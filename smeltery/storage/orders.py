@@ -3,6 +3,9 @@
 A delivery is only appended, beside the table's current version, and readers leave out what it has
 replaced. While there are such deliveries, the table's name in the catalog is a view that does the
 same. A full refresh starts a version without any.
+
+Most loaded orders are never sent again. A bitmap of the delivered order numbers' hashes lets their
+lines pass unshuffled; only the others are compared with the numbers themselves.
 """
 
 from dataclasses import dataclass
@@ -16,6 +19,9 @@ from smeltery.storage import catalog
 from smeltery.storage.folders import Folder
 from smeltery.storage.tables import StoredTable
 
+# The bitmap is broadcast, and has at most this many words of 64 bits however much was delivered.
+_BITMAP_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class OrderTable(StoredTable):
@@ -75,6 +81,8 @@ class OrderTable(StoredTable):
     def _current_lines_sql(self, loaded: str, delivered: str, columns: list[str]) -> str:
         shown, number = ", ".join(columns), match_key_sql("sls_ord_num")
         content = ", ".join(name for name in self._loaded.schema.names if name != LOADED_AT)
+        word = f"pmod(shiftright(xxhash64({number}), 6), {_BITMAP_WORDS})"
+        bit = f"shiftleft(1L, int(xxhash64({number}) & 63))"
         return f"""
             WITH sent AS (
                 SELECT *, {number} AS number, struct(extracted_at, delivery) AS turn,
@@ -85,12 +93,21 @@ class OrderTable(StoredTable):
                 )
             ), latest AS (
                 SELECT number, loose, max(turn) AS turn FROM sent GROUP BY number, loose
+            ), bitmap AS (
+                SELECT {word} AS word, bit_or({bit}) AS bits
+                FROM sent WHERE number IS NOT NULL GROUP BY ALL
+            ), screened AS (
+                SELECT /*+ BROADCAST(bitmap) */ {shown}, coalesce(bits, 0) & {bit} != 0 AS suspect
+                FROM {loaded} LEFT JOIN bitmap ON {word} = word
+                WHERE extracted_at IS NULL
             )
+            SELECT {shown} FROM screened WHERE NOT suspect
+            UNION ALL
             SELECT {shown}
-            FROM {loaded} LEFT ANTI JOIN (
+            FROM screened LEFT ANTI JOIN (
                 SELECT DISTINCT number FROM sent WHERE number IS NOT NULL
             ) ON {number} <=> number
-            WHERE extracted_at IS NULL
+            WHERE suspect
             UNION ALL
             SELECT {shown}
             FROM sent LEFT SEMI JOIN latest

@@ -70,7 +70,7 @@ class StoredTable:
     def full_refresh(self, rows: DataFrame, label: str = "full") -> None:
         """Replace all rows. `rows` may be derived from this very table."""
         with self._versions.writing() as version:
-            self._conform(rows).write.parquet(_part(version, label).path)
+            self._write(rows, _part(version, label))
         self._register(version)
 
     def append_rows(self, rows: DataFrame, label: str | None = None) -> None:
@@ -80,7 +80,7 @@ class StoredTable:
         if not part.exists():
             # Spark's readers skip names that start with an underscore.
             pending = version / f"_pending-{uuid4().hex}"
-            self._conform(rows).write.parquet(pending.path)
+            self._write(rows, pending)
             pending.rename(part)
         self._register(version)
 
@@ -92,6 +92,10 @@ class StoredTable:
     def _stored_schema(self) -> StructType:
         return extended(self.schema, **self.bookkeeping)
 
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        # Every version stays on disk until it is expired, so the denser codec pays off.
+        self._conform(rows).write.parquet(folder.path, compression="zstd")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         declared = {column.simpleString() for column in self._stored_schema}
         given = {column.simpleString() for column in rows.schema}
