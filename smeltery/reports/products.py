@@ -10,6 +10,7 @@ from smeltery.operators.asof import asof_join
 from smeltery.operators.baskets import Baskets
 from smeltery.operators.joins import Lookup
 from smeltery.operators.numbering import running_total
+from smeltery.operators.summaries import summarize
 from smeltery.plans.gold import Star
 from smeltery.storage.scratch import materialize
 
@@ -19,21 +20,15 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 def product_report(star: Star) -> DataFrame:
     """Orders, buyers, revenue, margin and realized price of every current product, sold or not."""
-    counts = {
-        "order_count": F.count_distinct(match_key("order_number")),
-        "customer_count": F.count_distinct("customer_key"),
-        "total_quantity": total("quantity"),
-        "total_amount": total("sales_amount"),
-    }
-    sold = (
-        star.fact.where(F.col("product_key").isNotNull())
-        .groupBy("product_key")
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.max("order_date").alias("last_order_date"),
-        )
+    distinct = {"order_count": match_key("order_number"), "customer_count": "customer_key"}
+    sums = {"total_quantity": (total, "quantity"), "total_amount": (total, "sales_amount")}
+    counts = [*distinct, *sums]
+    lines = star.fact.where(F.col("product_key").isNotNull()).select(
+        "product_key", "order_number", "customer_key", "quantity", "sales_amount", "order_date"
     )
-    products = star.products.join(sold, "product_key", "left").fillna(0, list(counts))
+    measures = {**sums, "last_order_date": (F.max, "order_date")}
+    sold = summarize(materialize(lines, "sold"), "product_key", measures, distinct)
+    products = star.products.join(sold, "product_key", "left").fillna(0, counts)
     return products.select(
         "product_key",
         "product_number",

@@ -1,17 +1,23 @@
 """Larger tables mean more tasks rather than larger ones, and no needless shuffles."""
 
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.numbers import total
 from smeltery.operators.joins import Lookup, left_enrich
+from smeltery.plans.gold import Star
+from smeltery.reports.products import product_report
 from smeltery.schemas import SALES, SALES_FEED
 from smeltery.storage import orders
 from tests.support import (
     assert_rows,
     bag,
     extract,
+    final_plan,
     settings,
     shuffled_rows,
 )
@@ -50,3 +56,36 @@ def test_a_join_takes_as_many_tasks_as_its_rows_need(spark):
     joined = left_enrich(lines, [Lookup(dimension, "key", "code")])
     assert_rows(joined, bag(lines.withColumn("surrogate", -F.col("key"))))
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 2 * TASK_ROWS
+
+
+@pytest.fixture
+def star(spark) -> Star:
+    """A star in which one product and one customer are on a third of the lines."""
+    fact = spark.range(LINES, numPartitions=4).selectExpr(
+        "nullif(string(id div 2), '5') AS order_number",
+        "if(id % 3 = 0, 0, nullif(id % 500, 1)) AS product_key",
+        "if(id % 3 = 1, 0, nullif(id % 700, 1)) AS customer_key",
+        "date_add(date'2025-01-01', int(id % 90)) AS order_date",
+        "nullif(id % 7, 0) AS sales_amount",
+        "1 AS quantity",
+    )
+    customers = spark.range(700).selectExpr("id AS customer_key", "id AS customer_id")
+    products = spark.range(500).selectExpr(
+        "id AS product_key", "string(id) AS product_number", "'Tents' AS category", "1 AS cost"
+    )
+    return Star(customers, products, fact, fact)
+
+
+def grouping_tasks(result: DataFrame) -> int:
+    """Among how many tasks the rows are dealt out before any is grouped; 0 if they are not."""
+    after_grouping = final_plan(result).rpartition("Aggregate")[2]
+    return int(next(iter(re.findall(r"(\d+)\), REPARTITION_BY_NUM", after_grouping)), 0))
+
+
+def test_products_are_summed_up_in_as_many_tasks_as_their_lines_need(star):
+    report = product_report(star)
+    counts = [*map(F.count_distinct, ["order_number", "customer_key"]), total("sales_amount")]
+    expected = star.fact.dropna(subset="product_key").groupBy("product_key").agg(*counts)
+    shown = report.select("product_key", "order_count", "customer_count", "total_amount")
+    assert_rows(shown, [*bag(expected), (1, 0, 0, 0)])
+    assert grouping_tasks(report) >= LINES / TASK_ROWS
