@@ -112,7 +112,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with all attributes of its customer and product."""
-    return Layers.of_extracts(spark, data_dir).star.sales
+    return Layers.of_extracts(spark, data_dir).wide_star.sales
 
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ class Layers:
         """The whole gold layer."""
         return Star.from_lines(self.silver(schemas.SALES), *self.dimensions)
 
+    @cached_property
+    def wide_star(self) -> Star:
+        """The same rows, joined in the way that is cheaper for writing `sales` whole."""
+        return Star.from_lines(self.silver(schemas.SALES), *self.dimensions, wide=True)
+
     @cached_property
     def unsorted_star(self) -> Star:
         """The same rows under arbitrary keys, which is cheaper for reports that show no key."""

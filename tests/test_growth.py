@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from smeltery.functions.numbers import total
 from smeltery.operators.joins import Lookup, left_enrich
 from smeltery.plans.gold import Star
+from smeltery.registry import all_queries
 from smeltery.reports.products import product_report
 from smeltery.schemas import SALES, SALES_FEED
 from smeltery.storage import orders
 from tests.support import (
+    assert_as_stated,
     assert_rows,
     bag,
     extract,
@@ -58,6 +60,14 @@ def test_a_join_takes_as_many_tasks_as_its_rows_need(spark):
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 2 * TASK_ROWS
 
 
+def test_wide_sales_are_neither_sorted_nor_scattered_for_their_last_join(spark, extracts):
+    with settings(spark, {"spark.sql.shuffle.partitions": "97"}):
+        sales = all_queries()["star_sales"](spark, extracts)
+        assert_as_stated(sales, "star_sales", extracts)
+        assert re.findall(r"\w+Join", final_plan(sales)) == ["ShuffledHashJoin", "SortMergeJoin"]
+        assert sales.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 @pytest.fixture
 def star(spark) -> Star:
     """A star in which one product and one customer are on a third of the lines."""
