@@ -9,22 +9,23 @@ from smeltery.functions.dates import month_number, month_start
 from smeltery.functions.numbers import total
 from smeltery.functions.text import match_key
 from smeltery.operators.numbering import rank_descending
+from smeltery.operators.summaries import summarize
 from smeltery.plans.gold import Star
+from smeltery.storage.scratch import materialize
 
 
 def customer_report(star: Star, today: date) -> DataFrame:
     """Orders, products, spending, recency and spending rank of every customer, buyer or not."""
-    activity = (
-        star.fact.where(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct(match_key("order_number")).alias("order_count"),
-            F.count_distinct("product_key").alias("product_count"),
-            total("sales_amount").alias("total_amount"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    lines = star.fact.where(F.col("customer_key").isNotNull()).select(
+        "customer_key", "order_number", "product_key", "sales_amount", "order_date"
     )
+    distinct = {"order_count": match_key("order_number"), "product_count": "product_key"}
+    measures = {
+        "total_amount": (total, "sales_amount"),
+        "first_order_date": (F.min, "order_date"),
+        "last_order_date": (F.max, "order_date"),
+    }
+    activity = summarize(materialize(lines, "bought"), "customer_key", measures, distinct)
     report = (
         star.customers.select("customer_key", "customer_id")
         .join(activity, "customer_key", "left")

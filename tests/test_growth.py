@@ -11,6 +11,7 @@ from smeltery.functions.numbers import total
 from smeltery.operators.joins import Lookup, left_enrich
 from smeltery.plans.gold import Star
 from smeltery.registry import all_queries
+from smeltery.reports.customers import customer_report
 from smeltery.reports.products import product_report
 from smeltery.schemas import SALES, SALES_FEED
 from smeltery.storage import orders
@@ -99,3 +100,13 @@ def test_products_are_summed_up_in_as_many_tasks_as_their_lines_need(star):
     shown = report.select("product_key", "order_count", "customer_count", "total_amount")
     assert_rows(shown, [*bag(expected), (1, 0, 0, 0)])
     assert grouping_tasks(report) >= LINES / TASK_ROWS
+
+
+def test_customers_are_summed_up_in_as_many_tasks_as_their_lines_need(star, monkeypatch):
+    report = customer_report(star, date(2026, 1, 1))
+    counts = [*map(F.count_distinct, ["order_number", "product_key"]), total("sales_amount")]
+    expected = star.fact.dropna(subset="customer_key").groupBy("customer_key").agg(*counts)
+    shown = report.select("customer_key", "order_count", "product_count", "total_amount")
+    assert_rows(shown, [*bag(expected), (1, 0, 0, 0)])
+    monkeypatch.setattr("smeltery.reports.customers.rank_descending", lambda rows, *_: rows)
+    assert grouping_tasks(customer_report(star, date(2026, 1, 1))) >= LINES / TASK_ROWS
