@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.logic import differs
+from smeltery.functions.numbers import total
 from smeltery.functions.text import match_key
 from smeltery.operators.cleansing import with_load_timestamp
 from smeltery.operators.dedupe import dedupe_by_key
 from smeltery.operators.sequences import Neighbour, sequence_rows
 from smeltery.operators.skew import find_hot_keys
+from smeltery.operators.summaries import summarize
 from smeltery.plans.silver import cleanse_customers, latest_customer_records
 from smeltery.schemas import BIGINT, CUSTOMERS, DATE, TEXT, TIMESTAMP, schema_of
 from smeltery.session import in_parallel
@@ -103,18 +105,22 @@ def store_customer_history(
 
 def store_placeholders(warehouse: Warehouse, sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Store an unresolved stand-in for each buyer in the silver `sales` who has no record."""
-    buyers = (
-        sales.where(F.col("sls_cust_id").isNotNull())
-        .groupBy(F.col("sls_cust_id").alias("customer_id"))
-        .agg(F.count("*").alias("line_count"), F.min("sls_order_dt").alias("first_order_date"))
-    )
-    known = customers.select(F.col("cst_id").alias("customer_id")).distinct()
+    # Lines and records are grouped together, so no task holds all known customers for a join.
+    lines = sales.select(F.col("sls_cust_id").alias("customer_id"), "sls_order_dt")
+    records = customers.select(F.col("cst_id").alias("customer_id"), F.lit(True).alias("known"))
+    mentions = lines.unionByName(records, allowMissingColumns=True)
+    measures = {
+        "line_count": (total, F.lit(1)),
+        "first_order_date": (F.min, "sls_order_dt"),
+        "known": (F.max, "known"),
+    }
+    buyers = summarize(mentions.where(F.col("customer_id").isNotNull()), "customer_id", measures)
     unresolved = {
         "resolved_at": F.lit(None).cast(TIMESTAMP),
         "customer_number": F.lit(None).cast(TEXT),
     }
     table = _placeholders(warehouse)
-    table.full_refresh(buyers.join(known, "customer_id", "left_anti").withColumns(unresolved))
+    table.full_refresh(buyers.where(F.isnull("known")).drop("known").withColumns(unresolved))
     return table.read()
 
 

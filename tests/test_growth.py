@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import total
+from smeltery.incremental.customers import store_placeholders
 from smeltery.operators.joins import Lookup, left_enrich
 from smeltery.plans.gold import Star
 from smeltery.registry import all_queries
@@ -15,6 +16,7 @@ from smeltery.reports.customers import customer_report
 from smeltery.reports.products import product_report
 from smeltery.schemas import SALES, SALES_FEED
 from smeltery.storage import orders
+from smeltery.storage.tables import StoredTable
 from tests.support import (
     assert_as_stated,
     assert_rows,
@@ -110,3 +112,18 @@ def test_customers_are_summed_up_in_as_many_tasks_as_their_lines_need(star, monk
     assert_rows(shown, [*bag(expected), (1, 0, 0, 0)])
     monkeypatch.setattr("smeltery.reports.customers.rank_descending", lambda rows, *_: rows)
     assert grouping_tasks(customer_report(star, date(2026, 1, 1))) >= LINES / TASK_ROWS
+
+
+def test_unknown_buyers_are_found_in_as_many_tasks_as_the_lines_need(
+    spark, star, warehouse, monkeypatch
+):
+    written = []
+    monkeypatch.setattr(StoredTable, "full_refresh", lambda _, rows: written.append(rows))
+    sales = star.fact.selectExpr("customer_key AS sls_cust_id", "order_date AS sls_order_dt")
+    records = spark.range(2_000).selectExpr("nullif(10 + id div 2, 900) AS cst_id")
+    store_placeholders(warehouse, sales, records)
+    unknown = sales.where("sls_cust_id < 10").groupBy("sls_cust_id")
+    expected = bag(unknown.agg(F.count("*"), F.min("sls_order_dt")))
+    assert_rows(written[0], [(*buyer, None, None) for buyer in expected])
+    assert grouping_tasks(written[0]) >= LINES / TASK_ROWS
+    assert "Join" not in final_plan(written[0])
