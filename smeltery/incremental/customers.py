refresh_warehouse: stop rereading the stored tables

Symptom: refreshing a warehouse of 4 million order lines read 113.8 million rows in 184 stages.
Evidence: the view that resolves resent orders ran three times with six scans of the lines each (76.8 million rows); an unused size report read 9.5 million more, and each merge built its changes twice.
Fix: a plain full load is no longer searched for dated lines, join keys are counted in one pass over the stored lines, the unused report is skipped, and the customer and product merges build their changes once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2641 -> 2278 s, shuffle 6.01 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 4.09 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 679 -> 679 MB; at 6 GB of input CPU 12162 -> 7170 s, shuffle 43.25 -> 36.13 GB, spill 7.36 -> 7.36 GB, read 66.97 -> 27.60 GB, longest task 60 -> 56 s, peak JVM execution memory of a task 847 -> 914 MB; with hot keys, at 1 GB of input CPU 2602 -> 2200 s, shuffle 5.80 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 3.98 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 679 -> 679 MB.

@@ -46,24 +46,27 @@ def upsert_customers(
     # Earlier winners compete again in their raw form, on which ties are decided.
     candidates = feed.unionByName(raw.where(F.col("extracted_at").isNotNull()))
     latest = materialize(latest_customer_records(candidates), "customer-records")
-    record = F.struct(*TRACKED_COLUMNS, "cst_create_date")
-    outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    changes = (
-        with_load_timestamp(cleanse_customers(latest), as_of)
-        .join(stored.select("cst_id", record.alias("stored")), "cst_id", "left")
-        .where(differs(record, "stored"))
-        .withColumn("outcome", outcome)
-        .drop("stored", "extracted_at")
+    merged_raw = raw.join(latest, "cst_id", "left_anti").unionByName(latest)
+
+    # Both sides have one row per id, so a single join both finds the changes and applies them.
+    cleansed = with_load_timestamp(cleanse_customers(latest), as_of).alias("new")
+    old_id, new_id = F.col("old.cst_id"), F.col("new.cst_id")
+    paired = stored.alias("old").join(cleansed, old_id == new_id, "full")
+    compared = [*TRACKED_COLUMNS, "cst_id", "cst_create_date"]
+    old, new = (F.struct(*(f"{side}.{name}" for name in compared)) for side in ("old", "new"))
+    is_changed = new_id.isNotNull() & differs(new, old)
+    merged = paired.select(
+        *(
+            F.when(is_changed, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+            for name in stored.columns
+        )
     )
 
-    def replace(merge: tuple[StoredTable, DataFrame, DataFrame]) -> None:
-        table, old, new = merge
-        table.full_refresh(old.join(new, "cst_id", "left_anti").unionByName(new))
-
-    merges = [(bronze, raw, latest), (silver, stored, changes.drop("outcome"))]
-    in_parallel(warehouse.spark, replace, merges)
-    outcomes = silver.read().join(changes.select("cst_id", "outcome"), "cst_id", "left")
-    return outcomes.fillna("unchanged", "outcome")
+    tables = [(bronze, merged_raw), (silver, merged)]
+    in_parallel(warehouse.spark, lambda pair: StoredTable.full_refresh(*pair), tables)
+    outcome = F.when(old_id.isNull(), "inserted").otherwise("updated")
+    changes = paired.where(is_changed).select(new_id, outcome.alias("outcome"))
+    return silver.read().join(changes, "cst_id", "left").fillna("unchanged", "outcome")
 
 
 def customer_history(customers: DataFrame, feed: DataFrame) -> DataFrame:

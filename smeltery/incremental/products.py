@@ -40,7 +40,7 @@ def merge_product_versions(
     is_touched = F.col("touched")
     kept = silver.read().join(touched, _history("cat_id", "prd_key") == is_touched, "left_anti")
     affected = after.drop("extracted_at").join(touched, raw_history == is_touched, "left_semi")
-    derived = silver_products(affected, as_of)
+    derived = silver_products(materialize(affected, "affected"), as_of)
 
     # Silver goes first: as long as bronze is unchanged, a rerun finds the same histories touched.
     silver.full_refresh(kept.unionByName(derived))

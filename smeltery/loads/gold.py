@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery import schemas
-from smeltery.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
+from smeltery.operators.skew import find_hot_keys_of_each, shuffle_partitions
 from smeltery.plans.gold import DIMENSIONS, FACT_SALES, MODELS, Star
-from smeltery.plans.model import Link, Model
+from smeltery.plans.model import Model
 from smeltery.schemas import BIGINT, INT, TEXT, schema_of
 from smeltery.session import in_parallel, literal_rows
 from smeltery.storage import catalog
@@ -35,12 +35,9 @@ def publish_gold(warehouse: Warehouse) -> None:
     def catalog_name(table: str) -> str:
         return warehouse.catalog_name("silver" if table in schemas.SILVER else "gold", table)
 
-    def measure(link: Link) -> HotKeys:
-        lines = warehouse.silver(FACT_SALES.source).read()
-        return find_hot_keys(lines, [F.expr(link.comparable_sql(link.on))])
-
-    links = FACT_SALES.links
-    hot_keys = dict(zip(links, in_parallel(warehouse.spark, measure, links), strict=True))
+    lines, links = warehouse.silver(FACT_SALES.source).read(), FACT_SALES.links
+    keys = [F.expr(link.comparable_sql(link.on)) for link in links]
+    hot_keys = dict(zip(links, find_hot_keys_of_each(lines, keys), strict=True))
     in_parallel(warehouse.spark, StoredTable.attach, map(warehouse.silver, schemas.SILVER))
     slices = min(_SLICES_PER_TASK * shuffle_partitions(warehouse.spark), _MAX_SLICES)
     for model in MODELS:
@@ -67,7 +64,8 @@ def published_star(warehouse: Warehouse) -> Star:
 
     dimensions = in_parallel(warehouse.spark, read, DIMENSIONS)
     lines = warehouse.scan_table("silver", FACT_SALES.source)
-    return Star.from_lines(lines, *dimensions, wide=True)
+    stored = warehouse.silver(FACT_SALES.source).stored_lines()
+    return Star.from_lines(lines, *dimensions, wide=True, drawn_from=stored)
 
 
 def describe_views(warehouse: Warehouse) -> DataFrame:

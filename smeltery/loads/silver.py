@@ -33,8 +33,9 @@ def load_silver(
     warehouse: Warehouse,
     as_of: datetime | None = None,
     bronze: Callable[[str], DataFrame] | None = None,
-) -> DataFrame:
-    """Replace all six silver tables under one load time, and report their sizes.
+    report: bool = True,
+) -> DataFrame | None:
+    """Replace all six silver tables under one load time, and `report` their sizes if wanted.
 
     `bronze` gives the raw rows by table name and defaults to the warehouse's own bronze layer.
     Each table switches over only once it is complete, so after a failure just run the load again.
@@ -48,12 +49,16 @@ def load_silver(
         log.info("loaded silver %s", table)
         return {("bronze", table): raw, ("silver", table): stored}
 
-    sizes = row_counts(ChainMap(*in_parallel(warehouse.spark, load, TRANSFORMS)))
-    report = [(name, sizes["bronze", name], sizes["silver", name], as_of) for name in TRANSFORMS]
-    return literal_rows(warehouse.spark, report, _REPORT)
+    tables = ChainMap(*in_parallel(warehouse.spark, load, TRANSFORMS))
+    if not report:
+        return None
+    sizes = row_counts(tables)
+    rows = [(name, sizes["bronze", name], sizes["silver", name], as_of) for name in TRANSFORMS]
+    return literal_rows(warehouse.spark, rows, _REPORT)
 
 
 def _own_bronze(warehouse: Warehouse, table: str) -> DataFrame:
     """Merged order lines stay dated, so that an older delivery still cannot replace them."""
     stored = warehouse.bronze(table)
-    return (stored.with_bookkeeping(**_DATED) if table == SALES else stored).read()
+    is_dated = table == SALES and not stored.is_undated()
+    return (stored.with_bookkeeping(**_DATED) if is_dated else stored).read()

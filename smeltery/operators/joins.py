@@ -22,6 +22,7 @@ from smeltery.operators.skew import (
     HotKeys,
     dealt_out,
     find_hot_keys,
+    find_hot_keys_of_each,
     join_summary,
     tasks_for,
     will_be_broadcast,
@@ -64,7 +65,11 @@ def inner_join_sources(df: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
 
 
 def left_enrich(
-    df: DataFrame, lookups: Iterable[Lookup], keep_keys: bool = False, wide: bool = False
+    df: DataFrame,
+    lookups: Iterable[Lookup],
+    keep_keys: bool = False,
+    wide: bool = False,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """All rows with the lookups' other columns, which are null where nothing matches.
 
@@ -74,9 +79,12 @@ def left_enrich(
     Say `wide` if the rows will be written with all they have gained, rather than grouped. The last
     join then holds the lookup in memory, share by share, and lets them pass without a sort. That
     takes fewer tasks, so the values that earlier joins repeated travel together and compress well.
+
+    If `df` is a costly selection `drawn_from` stored rows, its keys are counted in those instead.
     """
     lookups = in_parallel(df.sparkSession, Lookup.measured, lookups)
-    for lookup, crowded in zip(lookups, _crowded_keys(df, lookups), strict=True):
+    counted = df if drawn_from is None else drawn_from
+    for lookup, crowded in zip(lookups, _crowded_keys(counted, lookups), strict=True):
         keyed = _keyed(lookup, keep_keys)
         if lookup.hot_keys:
             ordinary, hot = lookup.hot_keys.split(keyed, ["_match"])
@@ -123,13 +131,13 @@ def unique(rows: DataFrame, on: str, key: str) -> Lookup:
 
 def _crowded_keys(df: DataFrame, lookups: list[Lookup]) -> list[HotKeys]:
     """For each lookup, the keys of `df` that would overload a task of their join."""
-
-    def measure(lookup: Lookup) -> HotKeys:
-        if will_be_broadcast(_keyed(lookup, keep_key=True)):
-            return HotKeys()
-        return find_hot_keys(df, [comparable(df, lookup.on)])
-
-    return in_parallel(df.sparkSession, measure, lookups)
+    shuffled_on = [
+        None if will_be_broadcast(_keyed(lookup, keep_key=True)) else lookup.on
+        for lookup in lookups
+    ]
+    keys = {on: comparable(df, on) for on in shuffled_on if on}
+    found = dict(zip(keys, find_hot_keys_of_each(df, list(keys.values())), strict=True))
+    return [found.get(on, HotKeys()) for on in shuffled_on]
 
 
 def _join(

@@ -1,6 +1,6 @@
 """Finding the groups that are too large for one task, and joining so that they can be split."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from math import ceil
 
@@ -58,20 +58,25 @@ def find_hot_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> HotKeys:
     the shuffle nor the collected counts grow with the number of keys.
     """
 
-    def count(buckets: int) -> dict[int, int]:
-        return dict(sorted(df.groupBy(_bucket(keys, buckets)).count().collect()))
+    def count(buckets: int) -> list[dict[int, int]]:
+        return [dict(sorted(df.groupBy(_bucket(keys, buckets)).count().collect()))]
 
-    spark = df.sparkSession
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    bucket_count = max(_MIN_BUCKETS, _BUCKETS_PER_TASK * shuffle_partitions(spark))
-    sizes = count(bucket_count)
-    rows = sum(sizes.values())
-    if (finer := _BUCKETS_PER_TASK * tasks_for(spark, rows)) > 2 * bucket_count:
-        bucket_count, sizes = finer, count(finer)
-    limit = max(_BUCKETS_PER_TASK * rows / bucket_count, min_rows)
-    hot = {bucket: size for bucket, size in sizes.items() if size > limit}
-    pieces = {bucket: ceil(_PIECES_PER_SHARE * size / limit) for bucket, size in hot.items()}
-    return HotKeys(pieces, bucket_count, rows)
+    return _hot_keys(df.sparkSession, count)[0]
+
+
+def find_hot_keys_of_each(df: DataFrame, keys: Sequence[ColumnOrName]) -> list[HotKeys]:
+    """`find_hot_keys` for each of several separate keys, all counted in the same pass."""
+    if len(keys) < 2:
+        return [find_hot_keys(df, [key]) for key in keys]
+
+    def count(buckets: int) -> list[dict[int, int]]:
+        placed = df.select(F.posexplode(F.array(*(_bucket([key], buckets) for key in keys))))
+        sizes = [{} for _ in keys]
+        for position, bucket, size in sorted(placed.groupBy(*placed.columns).count().collect()):
+            sizes[position][bucket] = size
+        return sizes
+
+    return _hot_keys(df.sparkSession, count)
 
 
 def will_be_broadcast(df: DataFrame) -> bool:
@@ -130,5 +135,22 @@ def dealt_out(df: DataFrame, rows: int, *keys: ColumnOrName) -> DataFrame:
     return df.repartition(max(tasks, shuffle_partitions(df.sparkSession)), *keys)
 
 
+def _hot_keys(spark: SparkSession, count: Callable[[int], list[dict[int, int]]]) -> list[HotKeys]:
+    """`count` takes a number of buckets, and gives the rows in each of them for every key."""
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    bucket_count = max(_MIN_BUCKETS, _BUCKETS_PER_TASK * shuffle_partitions(spark))
+    counted = count(bucket_count)
+    rows = sum(counted[0].values())
+    if (finer := _BUCKETS_PER_TASK * tasks_for(spark, rows)) > 2 * bucket_count:
+        bucket_count, counted = finer, count(finer)
+    limit = max(_BUCKETS_PER_TASK * rows / bucket_count, min_rows)
+
+    def pieces(sizes: dict[int, int]) -> dict[int, int]:
+        hot = {bucket: size for bucket, size in sizes.items() if size > limit}
+        return {bucket: ceil(_PIECES_PER_SHARE * size / limit) for bucket, size in hot.items()}
+
+    return [HotKeys(pieces(sizes), bucket_count, rows) for sizes in counted]
+
+
 def _bucket(keys: Sequence[ColumnOrName], bucket_count: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(bucket_count))

@@ -113,13 +113,21 @@ class Star:
 
     @classmethod
     def from_lines(
-        cls, lines: DataFrame, customers: DataFrame, products: DataFrame, wide: bool = False
+        cls,
+        lines: DataFrame,
+        customers: DataFrame,
+        products: DataFrame,
+        wide: bool = False,
+        drawn_from: DataFrame | None = None,
     ) -> Self:
         """The star around silver order lines. The joins that find keys also bring attributes.
 
         `wide` gives the same rows, laid out for writing `sales` whole rather than for grouping it.
+        `drawn_from` are stored lines that include all `lines`, and in which keys are counted.
         """
-        joined = FACT_SALES.joined(lines, products, customers, keep_keys=True, wide=wide)
+        joined = FACT_SALES.joined(
+            lines, products, customers, keep_keys=True, wide=wide, drawn_from=drawn_from
+        )
         sales = project_rename(joined, FACT_COLUMNS, keep=[*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS])
         return cls(customers, products, sales.select(*FACT_COLUMNS), sales)
 

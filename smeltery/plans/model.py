@@ -70,12 +70,16 @@ class Model:
         ]
 
     def joined(
-        self, source: DataFrame, *linked: DataFrame, keep_keys: bool = False, wide: bool = False
+        self,
+        source: DataFrame,
+        *linked: DataFrame,
+        keep_keys: bool = False,
+        wide: bool = False,
+        drawn_from: DataFrame | None = None,
     ) -> DataFrame:
         """The table's rows before they are numbered and renamed."""
-        return left_enrich(
-            self.source_rows(source).drop(LOADED_AT), self.lookups(*linked), keep_keys, wide
-        )
+        rows = self.source_rows(source).drop(LOADED_AT)
+        return left_enrich(rows, self.lookups(*linked), keep_keys, wide, drawn_from)
 
     def build(self, source: DataFrame, *linked: DataFrame, gap_free: bool = True) -> DataFrame:
         """The table as a DataFrame. Without `gap_free`, keys are merely unique, saving a sort."""

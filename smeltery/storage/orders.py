@@ -21,12 +21,19 @@ from smeltery.storage.tables import StoredTable
 
 # The bitmap is broadcast, and has at most this many words of 64 bits however much was delivered.
 _BITMAP_WORDS = 1 << 20
+# The label of a full load without `extracted_at`, in which no line can outrank a delivery.
+_UNDATED = "full-undated"
 
 
 @dataclass(frozen=True)
 class OrderTable(StoredTable):
     """Stored order lines. The bookkeeping column `extracted_at` dates a delivered line."""
 
+    def full_refresh(self, rows: DataFrame, label: str | None = None) -> None:
+        """Replace all lines. The default label tells readers whether any of them can be dated."""
+        default = "full" if "extracted_at" in rows.columns else _UNDATED
+        super().full_refresh(rows, default if label is None else label)
+
     def deliver(self, lines: DataFrame) -> None:
         """Replace each order of `lines` with its latest lines there, unless later ones are stored.
 
@@ -54,6 +61,17 @@ class OrderTable(StoredTable):
         delivered = self._deliveries(version).read()
         return self.spark.sql(query, loaded=self._loaded.read(), delivered=delivered)
 
+    def is_undated(self) -> bool:
+        """Whether the table holds nothing but a full load that came without `extracted_at`."""
+        return self.parts() == [_UNDATED] and not self._has_deliveries(self._versions.current())
+
+    def stored_lines(self) -> DataFrame:
+        """All loaded and delivered lines, replaced ones too. Unlike `read`, always a plain scan."""
+        lines, version = self._loaded.read(), self._versions.current()
+        if self._has_deliveries(version):
+            lines = lines.unionByName(self._deliveries(version).read().drop("delivery"))
+        return lines
+
     def _register(self, version: Folder) -> None:
         if not (self.catalog_name and self._has_deliveries(version)):
             return super()._register(version)
@@ -83,14 +101,14 @@ class OrderTable(StoredTable):
         content = ", ".join(name for name in self._loaded.schema.names if name != LOADED_AT)
         word = f"pmod(shiftright(xxhash64({number}), 6), {_BITMAP_WORDS})"
         bit = f"shiftleft(1L, int(xxhash64({number}) & 63))"
+        dated = f"SELECT * FROM {delivered}"
+        if self.parts() != [_UNDATED]:
+            dated += f" UNION ALL SELECT *, 0 FROM {loaded} WHERE extracted_at IS NOT NULL"
         return f"""
             WITH sent AS (
                 SELECT *, {number} AS number, struct(extracted_at, delivery) AS turn,
                     if(sls_ord_num IS NULL, struct({content}), NULL) AS loose
-                FROM (
-                    SELECT *, 0 AS delivery FROM {loaded} WHERE extracted_at IS NOT NULL
-                    UNION ALL SELECT * FROM {delivered}
-                )
+                FROM ({dated})
             ), latest AS (
                 SELECT number, loose, max(turn) AS turn FROM sent GROUP BY number, loose
             ), bitmap AS (

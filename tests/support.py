@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -120,6 +121,20 @@ def scanned_rows(result: DataFrame) -> int:
     return sum(plan_metrics(result, "FileScan", "numOutputRows"))
 
 
+@contextmanager
+def collected(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """The DataFrames that are collected during one block, such as counts taken ahead of a join."""
+    kind, frames = type(spark.range(0)), []
+    collect = kind.collect
+
+    def recorded(df: DataFrame) -> list:
+        frames.append(df)
+        return collect(df)
+
+    with patch.object(kind, "collect", recorded):
+        yield frames
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings that last for one block."""
