demographic_sales_cube: sum up lines before they are shuffled

Symptom: ten times the data took 18 times the CPU seconds and 58 times the shuffle.
Evidence: once the dimensions outgrew a broadcast, every line went through two shuffled joins, and did so twice (201 of 294 MB); the cube then shuffled each buyer eight times (32 MB).
Fix: lines are summed by customer before the same joins, keeping their product only where it may multiply them; the totals are stored once, and only buyers with several profiles need a distinct count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1070 -> 697 s, shuffle 2.72 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.63 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 168 -> 104 MB; at 6 GB of input CPU 3768 -> 1535 s, shuffle 16.07 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 3.74 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 173 MB; with hot keys, at 1 GB of input CPU 1054 -> 704 s, shuffle 2.53 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.62 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 104 MB.

@@ -1,7 +1,7 @@
 """Equi-joins with the sources' semantics.
 
-Text keys match when folded, null matches nothing and repeated keys multiply rows. No broadcast is
-forced: Spark broadcasts a side that it measures to be small, and shuffles otherwise.
+Text keys match when folded, null matches nothing and repeated keys multiply rows. No whole lookup
+is broadcast by hint: Spark broadcasts a side that it measures to be small, and shuffles otherwise.
 
 Before a join that shuffles, the keys of the left side are counted. The rows of a hot key, or of a
 mass of nulls, are then salted with the number of their input partition, and the few matching rows
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.logic import all_of
+from smeltery.functions.numbers import or_zero
 from smeltery.operators.relational import comparable
 from smeltery.operators.skew import (
     HotKeys,
@@ -31,6 +32,8 @@ from smeltery.session import in_parallel
 from smeltery.storage.scratch import materialize
 
 _SALTS = ("_key", "_piece", "_copy")
+# The bitmap of repeated keys is broadcast, and has at most this many words of 64 bits.
+_BITMAP_WORDS = 1 << 18
 
 
 class Lookup(NamedTuple):
@@ -110,6 +113,26 @@ def count_matches(df: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
     return left_enrich(df, counts).fillna(0, list(lookups))
 
 
+def flag_repeated_keys(df: DataFrame, lookup: Lookup, name: str) -> DataFrame:
+    """Add a column that is false only for rows with at most one match in the lookup.
+
+    `df` is not shuffled. Its keys are tested against a bitmap of the repeated keys' hashes, so a
+    few other rows are flagged as well. Both keys must have the same type.
+    """
+    word = F.expr(f"pmod(shiftright(_hash, 6), {_BITMAP_WORDS})")
+    bit = F.expr("shiftleft(1L, int(_hash & 63))")
+    repeated = _keyed(lookup).groupBy(F.xxhash64("_match").alias("_hash")).count()
+    bitmap = (
+        repeated.where("count > 1").groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    )
+    return (
+        df.withColumn("_hash", F.xxhash64(comparable(df, lookup.on)))
+        .join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        .withColumn(name, or_zero("_bits").bitwiseAND(bit) != 0)
+        .drop("_hash", "_word", "_bits")
+    )
+
+
 def lookup_surrogate_keys(fact: DataFrame, dimensions: Mapping[str, Lookup]) -> DataFrame:
     """Swap natural keys for the named surrogate keys. Orphans stay, with a null key."""
     key_maps = [

@@ -4,17 +4,22 @@ Unmatched rows stay and repeated keys multiply rows. Gold shows what the sources
 quality checks report where that goes wrong.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery import schemas
+from smeltery.functions.numbers import total
 from smeltery.functions.rules import prefer_source_sql
 from smeltery.functions.text import match_key_sql
-from smeltery.operators.joins import star_join
+from smeltery.operators.joins import flag_repeated_keys, star_join
 from smeltery.operators.relational import project_rename
 from smeltery.plans.model import Link, Model
+from smeltery.storage.scratch import materialize
 
 # Business names of the gold columns, and the silver columns behind them.
 CUSTOMER_COLUMNS = {
@@ -102,7 +107,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     return FACT_SALES.build(sales, products, customers)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Star:
     """Both dimensions and the fact, and `sales`: the fact with all attributes of both."""
 
@@ -119,20 +124,66 @@ class Star:
         products: DataFrame,
         wide: bool = False,
         drawn_from: DataFrame | None = None,
+        columns: Mapping[str, str] = FACT_COLUMNS,
     ) -> Self:
         """The star around silver order lines. The joins that find keys also bring attributes.
 
         `wide` gives the same rows, laid out for writing `sales` whole rather than for grouping it.
         `drawn_from` are stored lines that include all `lines`, and in which keys are counted.
+        `columns` are those of the fact, for lines that have been summed up and so have others.
         """
         joined = FACT_SALES.joined(
             lines, products, customers, keep_keys=True, wide=wide, drawn_from=drawn_from
         )
-        sales = project_rename(joined, FACT_COLUMNS, keep=[*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS])
-        return cls(customers, products, sales.select(*FACT_COLUMNS), sales)
+        sales = project_rename(joined, columns, keep=[*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS])
+        return cls(customers, products, sales.select(*columns), sales)
 
     @classmethod
     def from_fact(cls, fact: DataFrame, customers: DataFrame, products: DataFrame) -> Self:
         """The star around a fact that already has its keys, such as a view or an export."""
         sales = star_join(fact, {DIM_CUSTOMERS.key: customers, DIM_PRODUCTS.key: products})
         return cls(customers, products, fact, sales)
+
+    def customer_totals(self) -> DataFrame:
+        """For each customer_key of the fact, null included, its `lines` and their `amount`."""
+        return self.fact.groupBy("customer_key").agg(
+            F.count("*").alias("lines"), total("sales_amount").alias("amount")
+        )
+
+
+class DeferredStar(Star):
+    """The star around silver order lines, joined on first use. Totals are taken before joining."""
+
+    def __init__(self, lines: DataFrame, customers: DataFrame, products: DataFrame):
+        self.lines, self.customers, self.products = lines, customers, products
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The fact with all attributes of both dimensions."""
+        return Star.from_lines(self.lines, self.customers, self.products).sales
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        """The lines with the keys of both dimensions."""
+        return self.sales.select(*FACT_COLUMNS)
+
+    def customer_totals(self) -> DataFrame:
+        """The same totals, from joining about one row per customer rather than every line.
+
+        A line's product matters only if it has several current rows, which multiply the line.
+        Other lines are summed up without their product: matched or not, they count once.
+        """
+        by_product, _ = FACT_SALES.lookups(self.products, self.customers)
+        product = F.when(F.col("may_multiply"), F.col("sls_prd_key")).alias("sls_prd_key")
+        sums = (
+            flag_repeated_keys(self.lines, by_product, "may_multiply")
+            .groupBy("sls_cust_id", product)
+            .agg(F.count("*").alias("lines"), total("sls_sales").alias("amount"))
+        )
+        columns = {name: name for name in ("customer_key", "lines", "amount")}
+        summed = Star.from_lines(
+            materialize(sums, "line-sums"), self.customers, self.products, columns=columns
+        )
+        return summed.fact.groupBy("customer_key").agg(
+            total("lines").alias("lines"), total("amount").alias("amount")
+        )

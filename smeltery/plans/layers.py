@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import schemas
-from smeltery.plans.gold import DIMENSIONS, Star
+from smeltery.plans.gold import DIMENSIONS, DeferredStar, Star
 from smeltery.plans.model import Model
 from smeltery.plans.silver import TRANSFORMS
 from smeltery.session import in_parallel
@@ -65,4 +65,4 @@ class Layers:
     def unsorted_star(self) -> Star:
         """The same rows under arbitrary keys, which is cheaper for reports that show no key."""
         dimensions = in_parallel(self.spark, partial(self.dimension, gap_free=False), DIMENSIONS)
-        return Star.from_lines(self.silver(schemas.SALES), *dimensions)
+        return DeferredStar(self.silver(schemas.SALES), *dimensions)

@@ -12,6 +12,7 @@ from smeltery.functions.numbers import total
 from smeltery.functions.text import match_key
 from smeltery.operators.joins import star_join
 from smeltery.plans.gold import Star
+from smeltery.storage.scratch import materialize
 
 
 def monthly_sales_trend(star: Star) -> DataFrame:
@@ -73,22 +74,28 @@ def demographic_sales_cube(star: Star) -> DataFrame:
     rolled_up tells which attributes a row sums over: 4 for country, 2 for gender, 1 for decade.
     """
     # The cube repeats each input row eight times, so it gets buyers rather than order lines.
-    buyers = star.fact.groupBy("customer_key").agg(
-        F.count("*").alias("lines"), total("sales_amount").alias("amount")
-    )
+    buyers = materialize(star.customer_totals(), "buyers")
     attributes = {
         "country": match_key("country"),
         "gender": match_key("gender"),
         "birth_decade": (F.floor(F.year("birthdate") / 10) * 10).cast("int"),
     }
-    return (
+    profiles = (
         star_join(buyers, {"customer_key": star.customers})
         .withColumns(attributes)
-        .cube(*attributes)
+        .groupBy("customer_id", *attributes)
+        .agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
+        .withColumn("is_sole", F.count("*").over(Window.partitionBy("customer_id")) == 1)
+    )
+    # Only a customer with several profiles can enter a cell twice, so only those ids are shuffled.
+    is_sole, buyer = F.col("is_sole"), F.col("customer_id")
+    buyer_count = F.count(F.when(is_sole, buyer)) + F.count_distinct(F.when(~is_sole, buyer))
+    return (
+        profiles.cube(*attributes)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("lines").alias("row_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
+            buyer_count.alias("customer_count"),
             F.sum("amount").alias("total_amount"),
         )
         .select("rolled_up", *attributes, "row_count", "customer_count", "total_amount")
