@@ -13,7 +13,7 @@ join, so that none of them has to sort on disk.
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.logic import all_of
@@ -25,6 +25,7 @@ from smeltery.operators.skew import (
     find_hot_keys,
     find_hot_keys_of_each,
     join_summary,
+    may_broadcast,
     tasks_for,
     will_be_broadcast,
 )
@@ -34,6 +35,8 @@ from smeltery.storage.scratch import materialize
 _SALTS = ("_key", "_piece", "_copy")
 # The bitmap of repeated keys is broadcast, and has at most this many words of 64 bits.
 _BITMAP_WORDS = 1 << 18
+# At most this many rows of a large lookup are broadcast: some 10 MB, as in Spark's default limit.
+_POPULAR_ROWS = 50_000
 
 
 class Lookup(NamedTuple):
@@ -82,21 +85,30 @@ def left_enrich(
     Say `wide` if the rows will be written with all they have gained, rather than grouped. The last
     join then holds the lookup in memory, share by share, and lets them pass without a sort. That
     takes fewer tasks, so the values that earlier joins repeated travel together and compress well.
+    Rows with a popular key also skip the first join's shuffle, and are matched by a small broadcast
+    after the last one. That reads `df` twice.
 
-    If `df` is a costly selection `drawn_from` stored rows, its keys are counted in those instead.
+    If `df` is a costly selection `drawn_from` stored rows, its keys are counted in those instead,
+    and popular keys take no shortcut.
     """
     lookups = in_parallel(df.sparkSession, Lookup.measured, lookups)
     counted = df if drawn_from is None else drawn_from
-    for lookup, crowded in zip(lookups, _crowded_keys(counted, lookups), strict=True):
+    crowded_keys, popular = _crowded_keys(counted, lookups), None
+    can_wait = len(lookups) > 1 and all(lookup.on in df.columns for lookup in lookups)
+    if wide and can_wait and drawn_from is None:
+        popular = _popular_rows(df, crowded_keys[0].rows, lookups[0], keep_keys)
+    for lookup, crowded in zip(lookups, crowded_keys, strict=True):
         keyed = _keyed(lookup, keep_keys)
         if lookup.hot_keys:
             ordinary, hot = lookup.hot_keys.split(keyed, ["_match"])
             others = _join(_without_match(df, lookup.on, hot), lookup.on, ordinary, crowded, "left")
             df = others.union(_join(df, lookup.on, hot, crowded, "inner"))
+        elif popular is not None and lookup is lookups[0]:
+            df = _join_unpopular(df, lookup.on, keyed, crowded, popular)
         else:
             held = lookup.hot_keys.rows if wide and lookup is lookups[-1] else 0
             df = _join(df, lookup.on, keyed, crowded, "left", held)
-    return df
+    return df if popular is None else _join_popular(df, popular)
 
 
 def count_matches(df: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
@@ -189,6 +201,47 @@ def _join(
     return df.join(keyed, matches, how).drop("_match", "_held", *(_SALTS if crowded else ()))
 
 
+def _popular_rows(df: DataFrame, rows: int, lookup: Lookup, keep_key: bool) -> DataFrame | None:
+    """The lookup's rows for the keys that most of the `rows` of `df` ask for, if any stand out.
+
+    A key needs a fixed share of `df` for each row it has, which bounds their number at any size.
+    """
+    if rows <= _POPULAR_ROWS or lookup.hot_keys or not may_broadcast(df.sparkSession):
+        return None
+    share = rows / _POPULAR_ROWS
+    uses = df.groupBy(comparable(df, lookup.on).alias("_match")).agg(F.count("*").alias("_uses"))
+    chosen = (
+        _keyed(lookup, keep_key)
+        .join(F.broadcast(uses.where(F.col("_uses") > share)), "_match")
+        .withColumn("_matches", F.count("*").over(Window.partitionBy("_match")))
+        .where(F.col("_uses") > share * F.col("_matches"))
+    )
+    popular = materialize(chosen.drop("_uses", "_matches"), "popular")
+    return None if popular.isEmpty() else popular
+
+
+def _join_unpopular(
+    df: DataFrame, on: str, keyed: DataFrame, crowded: HotKeys, popular: DataFrame
+) -> DataFrame:
+    """A left join that the rows of `popular` keys pass by, with their key in `_postponed`."""
+    keys = F.broadcast(popular.select("_match"))
+    is_popular = comparable(df, on) == F.col("_match")
+    joined = _join(df.join(keys, is_popular, "left_anti"), on, keyed, crowded, "left")
+    postponed = df.join(keys, is_popular, "left_semi").withColumn("_postponed", comparable(df, on))
+    return joined.unionByName(postponed, allowMissingColumns=True)
+
+
+def _join_popular(df: DataFrame, popular: DataFrame) -> DataFrame:
+    """Fill in the rows that `_join_unpopular` has postponed."""
+    late = {name: f"_late_{name}" for name in popular.columns if name != "_match"}
+    renamed = F.broadcast(popular.withColumnsRenamed(late))
+    return (
+        df.join(renamed, F.col("_postponed") == F.col("_match"), "left")
+        .withColumns({name: F.coalesce(name, other) for name, other in late.items()})
+        .drop("_postponed", "_match", *late.values())
+    )
+
+
 def _keyed(lookup: Lookup, keep_key: bool = False) -> DataFrame:
     rows = lookup.rows.where(F.col(lookup.key).isNotNull())
     keyed = rows.withColumn("_match", comparable(rows, lookup.key))

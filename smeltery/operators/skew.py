@@ -79,6 +79,11 @@ def find_hot_keys_of_each(df: DataFrame, keys: Sequence[ColumnOrName]) -> list[H
     return _hot_keys(df.sparkSession, count)
 
 
+def may_broadcast(spark: SparkSession) -> bool:
+    """Whether the session allows broadcast joins at all."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() >= 0
+
+
 def will_be_broadcast(df: DataFrame) -> bool:
     """Whether Spark sends these rows to all tasks of a join, rather than shuffle the other side."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
